@@ -15,7 +15,9 @@ from cellscope import schemas
 from cellscope.functions.timecols import hour_of_day_fixed, local_wallclock
 from cellscope.operators.ordering import global_rank, nth, top_k
 
-RANK_ORDER = [F.desc("n_conn"), F.asc("station_id")]
+def rank_order() -> list[Column]:
+    """Busiest first; equal counts by station id, so every rank is distinct."""
+    return [F.desc("n_conn"), F.asc("station_id")]
 
 
 def _share(cond: Column) -> Column:
@@ -95,21 +97,21 @@ def station_hour_map(hour_kpi: DataFrame, order_by: str = "line_no") -> DataFram
 def rank_stations(kpi: DataFrame) -> DataFrame:
     """All stations of a daily summary by first-row connection count, busiest first, ranks 1..n."""
     counts = first_per_station(kpi)
-    return global_rank(counts, RANK_ORDER, "station_rank")
+    return global_rank(counts, rank_order(), "station_rank")
 
 
 def top_stations(counts: DataFrame, k: int = 9) -> DataFrame:
     """The ``k`` busiest stations of (station_id, n_conn) with their rank."""
-    return top_k(counts, RANK_ORDER, k, "station_rank")
+    return top_k(counts, rank_order(), k, "station_rank")
 
 
 def busiest_station(counts: DataFrame) -> DataFrame:
-    return top_k(counts, RANK_ORDER, 1)
+    return top_k(counts, rank_order(), 1)
 
 
 def nth_station(counts: DataFrame, rank: int = 12) -> DataFrame:
     """The station at 1-based ``rank``; empty when there are fewer stations."""
-    return nth(counts, RANK_ORDER, rank)
+    return nth(counts, rank_order(), rank)
 
 
 def ranked_station_profile(hour_kpi: DataFrame, kpi: DataFrame, rank: int = 12) -> DataFrame:
