@@ -24,6 +24,8 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -58,6 +58,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("sep", "\t")
         .option("header", "false")
         .option("mode", "FAILFAST")
+        .option("quote", "\u0000")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)

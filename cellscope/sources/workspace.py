@@ -47,12 +47,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark_complete(spark: SparkSession, folder: str, marker: str = "_COMPLETE") -> None:
+    """Create an empty marker file that declares a multi-part generation complete."""
+    fs, jpath = _fs(spark, f"{folder.rstrip('/')}/{marker}")
+    fs.create(jpath, True).close()
+
+
 def new_generation(base: str) -> str:
     """A fresh, time-ordered sub-folder name for one run's output under ``base``."""
     return f"{base.rstrip('/')}/gen={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_generation(spark: SparkSession, base: str) -> str | None:
+def subfolders(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Names after ``prefix`` of the sub-folders of ``base`` that start with it, sorted."""
+    fs, jpath = _fs(spark, base)
+    if not fs.exists(jpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
+def latest_generation(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
     """The newest complete generation under ``base``: the last one holding ``_SUCCESS``.
 
     A run that stopped before its commit leaves a generation without the
@@ -70,8 +85,8 @@ def latest_generation(spark: SparkSession, base: str) -> str | None:
         if not name.startswith("gen="):
             continue
         candidate = f"{base.rstrip('/')}/{name}"
-        fs2, marker = _fs(spark, f"{candidate}/_SUCCESS")
-        if fs2.exists(marker):
+        fs2, done = _fs(spark, f"{candidate}/{marker}")
+        if fs2.exists(done):
             return candidate
     return None
 
