@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SECONDS_RE = r"^([+-]?)([0-9]*)(\.([0-9]*))?$"
 
 
 def _col(c) -> Column:
@@ -20,8 +19,16 @@ def _col(c) -> Column:
 
 def split_line(line) -> Column:
     """Array of the tab-separated fields of a line after trimming white space."""
-    trimmed = F.regexp_replace(_col(line), r"^\s+|\s+$", "")
-    return F.split(trimmed, "\t", -1)
+    return F.split(trim_space(line), "\t", -1)
+
+
+# White space trimmed around a line: space, tab, line feed, vertical tab, form feed, carriage return.
+SPACE_CHARS = " \t\n\x0b\f\r"
+
+
+def trim_space(line) -> Column:
+    """The line without surrounding white space (a plain character trim, no regular expression)."""
+    return F.trim(_col(line), F.lit(SPACE_CHARS))
 
 
 def field(fields, i: int) -> Column:
@@ -45,15 +52,9 @@ def decimal_field(v) -> Column:
 def seconds_text_to_ms(v) -> Column:
     """Epoch seconds as decimal text to whole milliseconds, truncated toward zero.
 
-    Works digit by digit so that no rounding of a binary or decimal cast can
-    carry into the next millisecond.
+    The text is read as an exact decimal (up to 9 fraction digits; more are
+    rounded at the 9th), multiplied by 1000 and truncated by the cast.
     """
     v = _col(v)
-    sign = F.regexp_extract(v, _SECONDS_RE, 1)
-    whole = F.regexp_extract(v, _SECONDS_RE, 2)
-    frac = F.regexp_extract(v, _SECONDS_RE, 4)
-    whole_n = F.when(whole == F.lit(""), F.lit(0)).otherwise(whole.try_cast("long"))
-    frac_ms = F.rpad(F.substring(frac, 1, 3), 3, "0").try_cast("long")
-    ms = F.try_add(F.try_multiply(whole_n, F.lit(1000)), frac_ms)
-    signed = F.when(sign == F.lit("-"), -ms).otherwise(ms)
-    return F.when(is_decimal(v), signed)
+    seconds = v.try_cast("decimal(38,9)")
+    return F.when(is_decimal(v), (seconds * F.lit(1000)).cast("long"))

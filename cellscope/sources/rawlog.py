@@ -10,10 +10,12 @@ the job on the first unusable line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.text import decimal_field, field, is_decimal, seconds_text_to_ms, split_line
+from cellscope.functions.text import decimal_field, field, is_decimal, seconds_text_to_ms, split_line, trim_space
 
 MIN_FIELDS = 27
 START, END, STATION, IMSI, LON, LAT = 0, 1, 2, 3, 25, 26
@@ -40,7 +42,9 @@ def parse_sessions(lines: DataFrame, strict: bool = False, line_col: str = "line
     spaces included.
     """
     keep = [c for c in lines.columns if c != line_col]
-    parsed = lines.select(*keep, *_typed_fields(split_line(line_col)))
+    # Split each line once; the typed fields then read the array.
+    split = lines.select(*keep, split_line(line_col).alias("_fields"))
+    parsed = _observed(split.select(*keep, *_typed_fields(F.col("_fields"))))
     if strict:
         bad = F.lit(False)
         for c in SESSION_FIELDS:
@@ -51,6 +55,19 @@ def parse_sessions(lines: DataFrame, strict: bool = False, line_col: str = "line
     return parsed
 
 
+def _observed(parsed: DataFrame) -> DataFrame:
+    """Count parsed lines and lines missing each field as observable metrics of the query.
+
+    Besides reporting parse quality, the observation point keeps later
+    filters on the typed columns from being pushed below it, so each line is
+    split and parsed once instead of once per predicate.
+    """
+    metrics = [F.count(F.lit(1)).alias("lines")] + [
+        F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in SESSION_FIELDS
+    ]
+    return parsed.observe(f"parsed_log_lines_{uuid.uuid4().hex[:12]}", *metrics)
+
+
 def rejection_reason(line) -> Column:
     """First reason a line is unusable, or NULL.
 
@@ -58,7 +75,7 @@ def rejection_reason(line) -> Column:
     bad_end, bad_position (field 25 or 26), missing_id (field 2 or 3 empty).
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = trim_space(line)
     fields = F.split(trimmed, "\t", -1)
 
     def raw(i):
@@ -85,7 +102,7 @@ def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def ingest_reason(line) -> Column:
     """Why a line is quarantined at ingest, or NULL when it is loaded."""
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = trim_space(line)
     fields = F.split(trimmed, "\t", -1)
     return (
         F.when(trimmed == F.lit(""), F.lit("blank"))
@@ -100,14 +117,14 @@ def typed_log_rows(lines: DataFrame, log_set: str, line_col: str = "line") -> Da
     Outcome, retransmission flag and response time are not in the raw log
     and stay NULL.
     """
-    fields = split_line(line_col)
-    return lines.where(ingest_reason(line_col).isNull()).select(
-        *_typed_fields(fields),
+    usable = lines.where(ingest_reason(line_col).isNull()).select(split_line(line_col).alias("_fields"))
+    return _observed(usable.select(
+        *_typed_fields(F.col("_fields")),
         F.lit(None).cast("string").alias("outcome"),
         F.lit(None).cast("boolean").alias("retransmitted"),
         F.lit(None).cast("int").alias("response_ms"),
         F.lit(log_set).alias("log_set"),
-    )
+    ))
 
 
 def quarantined_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
