@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cellscope import schemas
+
 
 @pytest.fixture(scope="session")
 def data_root():
@@ -27,3 +29,14 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def conn_rows(spark):
+    """Build a typed session log from partial rows (missing columns are NULL)."""
+
+    def build(rows):
+        full = [tuple(r.get(c) for c in schemas.CONN_LOG_COLUMNS) for r in rows]
+        return spark.createDataFrame(full, schemas.CONN_LOG)
+
+    return build
