@@ -3,8 +3,9 @@
 Vertices are stations and edges come from hops, so the graph is small next
 to the log, but nothing here assumes it fits one machine: each iteration is
 a join and an aggregate over the edge list, and a reliable checkpoint in the
-shared folder cuts the lineage every iteration so a lost executor costs at
-most one iteration.  Only scalars (a change count, a probability mass) go to
+shared folder cuts the lineage every iteration (each iterate refers to the
+previous one more than once, so an uncut plan would grow geometrically) and
+bounds the work lost with an executor to one iteration.  Only scalars (a change count, a probability mass) go to
 the driver.
 """
 
@@ -42,6 +43,19 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
+def _next_labels(new: DataFrame, old: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint the next labels and tell whether any vertex changed label."""
+    new = checkpointed(new)
+    changed = (
+        new.join(old.withColumnRenamed("label", "_old"), "v")
+        .where(F.col("label") != F.col("_old"))
+        .limit(1)
+        .count()
+        > 0
+    )
+    return new, changed
+
+
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Component of every vertex of an undirected edge list ``a, b``: the smallest vertex id reachable.
 
@@ -50,22 +64,15 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     """
     adj = checkpointed(_both_directions(edges.select("a", "b")))
     labels = checkpointed(adj.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_iterations):
+    for i in range(1, max_iterations + 1):
         from_neighbours = adj.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
         best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("_via"))
         jumped = best.join(hop, "label", "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
         )
-        new = checkpointed(jumped)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "v")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        labels, changed = _next_labels(jumped, labels)
+        if not changed:
             return labels
     raise RuntimeError("connected components did not converge")
 
@@ -74,20 +81,23 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iterations: int = 500,
-    check_every: int = 5,
+    rel_tol: float = 1e-7,
+    max_iterations: int = 1000,
+    check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport; ranks sum to 1.
 
     ``nodes`` has column ``v``; ``edges`` has ``src, dst, weight``.  A vertex
     passes ``damping`` of its rank along its out-edges in proportion to
     weight; the rank of vertices without out-edges is spread over all
-    vertices.  Stops when the L1 change of an iteration is below ``tol``.
+    vertices.  Iterates until every rank is within relative ``rel_tol`` of
+    the fixed point: the remaining L1 error is at most d/(1-d) times the last
+    change, and no rank is below (1-d)/n.
     """
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = checkpointed(
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
@@ -95,29 +105,31 @@ def pagerank(
     sources = checkpointed(out.select(F.col("src").alias("v")))
     ranks = checkpointed(nodes.select("v").distinct().withColumn("rank", F.lit(1.0 / n)))
     for i in range(1, max_iterations + 1):
-        dangling = ranks.join(sources, "v", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
+        # Mass of vertices without out-edges, as a scalar subquery of the same job.
+        dangling = ranks.join(sources, "v", "left_anti").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         passed = (
             transitions.join(ranks.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        new = checkpointed(
-            ranks.select("v")
-            .join(passed, "v", "left")
-            .select("v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"))
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
+        new = ranks.select("v").join(passed, "v", "left").select(
+            "v", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
-        if i % check_every == 0:
-            change = (
-                new.join(ranks.withColumnRenamed("rank", "_old"), "v")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-            )
-            ranks = new
-            if change < tol:
-                return ranks
-        else:
+        # Each iterate refers to the previous one three times, so the lineage
+        # is cut every iteration to keep the plan from growing.
+        new = checkpointed(new)
+        if i % check_every:
             ranks = new
+            continue
+        change = (
+            new.join(ranks.withColumnRenamed("rank", "_old"), "v")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
+            .first()[0]
+        )
+        ranks = new
+        if change < tol:
+            return ranks
     return ranks
 
 
@@ -148,15 +160,8 @@ def label_propagation(edges: DataFrame, max_iterations: int = 30) -> DataFrame:
         best = with_current.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
         allowed = F.col("label") < F.col("_current") if i % 2 == 0 else F.col("label") > F.col("_current")
         chosen = best.select("v", F.when(allowed, F.col("label")).otherwise(F.col("_current")).alias("label"))
-        new = checkpointed(chosen)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "v")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        quiet = quiet + 1 if changed == 0 else 0
+        labels, changed = _next_labels(chosen, labels)
+        quiet = 0 if changed else quiet + 1
         if quiet >= 2:
             break
     return labels

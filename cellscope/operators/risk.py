@@ -16,6 +16,7 @@ column expression, so the whole log is scored without leaving the JVM.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -47,16 +48,6 @@ def failure_features(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ, holdout_
     )
 
 
-def station_failure_rates(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Per station, its failure rate shrunk toward the overall rate by ``prior_weight`` pseudo-connections."""
-    overall = train.select(F.avg("failed")).scalar()
-    return train.groupBy("station_id").agg(
-        ((F.sum("failed") + F.lit(prior_weight) * overall) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias(
-            "station_rate"
-        )
-    )
-
-
 def failure_risk(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
     """Every connection with its predicted failure probability ``p_failure``.
 
@@ -64,19 +55,28 @@ def failure_risk(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame
     """
     rows = failure_features(sessions, tz)
     train = rows.where(F.col("split") == F.lit("train"))
-    rates = station_failure_rates(train)
-    overall = train.select(F.avg("failed")).scalar()
+    overall = train.agg(F.avg("failed")).first()[0]
+    # Each station's failure rate, shrunk toward the overall rate by PRIOR_WEIGHT pseudo-connections.
+    rates = train.groupBy("station_id").agg(
+        ((F.sum("failed") + F.lit(PRIOR_WEIGHT * overall)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))).alias(
+            "station_rate"
+        )
+    )
     encoded = rows.join(rates, "station_id", "left").withColumn(
         "station_logit",
-        F.log(F.coalesce("station_rate", overall) / (F.lit(1.0) - F.coalesce("station_rate", overall))),
+        F.log(F.coalesce("station_rate", F.lit(overall)) / (F.lit(1.0) - F.coalesce("station_rate", F.lit(overall)))),
     )
+    # The optimiser passes over the training rows once per iteration: keep
+    # them materialised (memory, spilling to disk) for the fit only.
+    training = encoded.where(F.col("split") == F.lit("train")).persist(StorageLevel.MEMORY_AND_DISK)
     model = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], dropLast=True, handleInvalid="keep"),
             VectorAssembler(inputCols=["station_logit", "hour_vec", "log_load"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="failed", maxIter=50, regParam=1e-4),
         ]
-    ).fit(encoded.where(F.col("split") == F.lit("train")))
+    ).fit(training)
+    training.unpersist()
     scored = model.transform(encoded)
     return scored.select(
         "station_id",

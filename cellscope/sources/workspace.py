@@ -12,6 +12,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -92,6 +93,14 @@ def latest_generation(spark: SparkSession, base: str, marker: str = "_SUCCESS")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder: cuts lineage and fixes the rows."""
+    """Reliable checkpoint in the shared folder: cuts lineage and fixes the rows.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once to count and again to write.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
