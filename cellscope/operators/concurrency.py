@@ -1,13 +1,14 @@
 """Concurrency: subscribers present per station and 10-second slot, rolled up per hour.
 
-Plan shape.  Sessions are expanded to the slots they cover with
-``explode(sequence(...))``, one row per slot (never one per second).  Presence
-is de-duplicated on (station, imsi, slot) with a partial aggregate on the map
-side, so repeated rows and overlapping sessions of a subscriber collapse
-before the shuffle, and the shuffle key includes the slot, so a hot station or
-subscriber spreads over all reducers.  The hourly roll-up then aggregates
-per quarter-hour of UTC and converts only those few rows to local time, which
-is exact for every zone whose offset is a whole number of quarter hours.
+Plan shape.  Slot-level operators expand sessions to the slots they cover
+with ``explode(sequence(...))``, one row per slot (never one per second), and
+de-duplicate (station, imsi, slot) with a partial aggregate on the map side;
+the shuffle key includes the slot, so a hot station or subscriber spreads
+over all reducers.  Hourly load skips the slot rows altogether: a session
+becomes one row per quarter hour with a bit mask of its slots, merged with
+``bit_or`` (``presence_masks``).  Roll-ups aggregate per UTC quarter hour and
+convert only those few rows to local time, which is exact for every zone
+whose offset is a whole number of quarter hours.
 """
 
 from __future__ import annotations
@@ -166,6 +167,102 @@ def hourly_load(
     )
 
 
+SLOTS_PER_QUARTER = QUARTER_MS // schemas.SLOT_MS  # 90 ten-second slots, held in two 64-bit words
+
+
+def _word_mask(lo: str, hi: str, first_bit: int) -> Column:
+    """Bits of slots ``lo..hi`` (0-based in the quarter) that fall in the word starting at ``first_bit``."""
+    a = f"greatest({lo}, {first_bit}) - {first_bit}"
+    b = f"least({hi}, {first_bit + 63}) - {first_bit}"
+    return F.expr(
+        f"CASE WHEN {a} <= {b} THEN shiftleft(-1L, {a}) & shiftrightunsigned(-1L, 63 - ({b})) ELSE 0L END"
+    )
+
+
+def presence_masks(
+    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per (station, imsi, UTC quarter hour): the set of 10-second slots present, as two bit words.
+
+    Each session becomes one row per quarter hour it touches instead of one
+    row per slot.  ``bit_or`` merges a subscriber's sessions exactly (a
+    subscriber counts once per slot however many sessions overlap), and it is
+    a fixed-width partial aggregate, so repeated rows and hot keys collapse
+    on the map side before the shuffle.
+    """
+    slot_ms = schemas.SLOT_MS
+    valid = usable_sessions(sessions)
+    first = floor_div("start_ms", slot_ms)
+    last = floor_div(_last_covered_ms(coverage), slot_ms)
+    per_quarter = valid.select(
+        *keep,
+        "station_id",
+        "imsi",
+        first.alias("_first"),
+        last.alias("_last"),
+        F.explode(F.sequence(floor_div(first, SLOTS_PER_QUARTER), floor_div(last, SLOTS_PER_QUARTER))).alias(
+            "quarter"
+        ),
+    )
+    base = F.col("quarter") * F.lit(SLOTS_PER_QUARTER)
+    bounded = per_quarter.select(
+        *keep,
+        "station_id",
+        "imsi",
+        "quarter",
+        (F.greatest(F.col("_first"), base) - base).alias("_lo"),
+        (F.least(F.col("_last"), base + F.lit(SLOTS_PER_QUARTER - 1)) - base).alias("_hi"),
+    )
+    words = bounded.select(
+        *keep, "station_id", "imsi", "quarter", _word_mask("_lo", "_hi", 0).alias("w0"), _word_mask("_lo", "_hi", 64).alias("w1")
+    )
+    return words.groupBy(*keep, "station_id", "imsi", "quarter").agg(
+        F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1")
+    )
+
+
+def hourly_load_of_sessions(
+    sessions: DataFrame,
+    coverage: str = "sampled",
+    tz: str = schemas.DEFAULT_TZ,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Hourly load straight from sessions, through per-quarter presence masks.
+
+    Gives exactly ``hourly_load(session_slots(sessions, coverage=coverage))``
+    while shuffling one row per subscriber and quarter hour rather than one
+    per slot.
+    """
+    masks = presence_masks(sessions, coverage, keep)
+    present = (F.bit_count("w0") + F.bit_count("w1")).cast("long")
+    per_quarter = masks.groupBy(*keep, "station_id", "quarter").agg(F.sum(present).alias("user_slots"))
+    located = _with_local_day_hour(per_quarter, F.col("quarter") * F.lit(QUARTER_MS), tz)
+    return located.groupBy(*keep, "station_id", "day", "hour").agg(
+        F.sum("user_slots").cast("long").alias("user_slots")
+    )
+
+
+def hourly_load_stats_of_sessions(
+    sessions: DataFrame, coverage: str = "sampled", tz: str = schemas.DEFAULT_TZ
+) -> DataFrame:
+    """Hourly load with active slots and mean subscribers per active slot, through presence masks.
+
+    A slot is active when any subscriber is present, so the active slots of
+    a quarter are the bits of the OR of its subscribers' masks.
+    """
+    masks = presence_masks(sessions, coverage)
+    present = (F.bit_count("w0") + F.bit_count("w1")).cast("long")
+    per_quarter = masks.groupBy("station_id", "quarter").agg(
+        F.sum(present).alias("user_slots"), F.bit_or("w0").alias("a0"), F.bit_or("w1").alias("a1")
+    )
+    located = _with_local_day_hour(per_quarter, F.col("quarter") * F.lit(QUARTER_MS), tz)
+    counts = located.groupBy("station_id", "day", "hour").agg(
+        F.sum("user_slots").cast("long").alias("user_slots"),
+        F.sum(F.bit_count("a0") + F.bit_count("a1")).cast("long").alias("active_slots"),
+    )
+    return counts.withColumn("mean_users", F.col("user_slots") / F.col("active_slots"))
+
+
 def hourly_load_stats(
     slots: DataFrame, slot_ms: int = schemas.SLOT_MS, tz: str = schemas.DEFAULT_TZ
 ) -> DataFrame:

@@ -121,23 +121,22 @@ def site_slots(spark: SparkSession, data_dir: str, coverage: str = "sampled") ->
 
 def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site-box station, local day and hour: the sum over 10-second slots of subscribers present."""
-    return cc.hourly_load(site_slots(spark, data_dir))
+    return cc.hourly_load_of_sessions(site_sessions(spark, data_dir))
 
 
 def hourly_load_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load where a session counts in every slot its interval overlaps."""
-    return cc.hourly_load(site_slots(spark, data_dir, coverage="overlap"))
+    return cc.hourly_load_of_sessions(site_sessions(spark, data_dir), coverage="overlap")
 
 
 def hourly_load_per_log_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load computed separately within each log set, as one run per set would."""
-    slots = cc.session_slots(site_sessions(spark, data_dir), keep=("log_set",))
-    return cc.hourly_load(slots, keep=("log_set",))
+    return cc.hourly_load_of_sessions(site_sessions(spark, data_dir), keep=("log_set",))
 
 
 def hourly_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load with active slots and mean subscribers per active slot."""
-    return cc.hourly_load_stats(site_slots(spark, data_dir))
+    return cc.hourly_load_stats_of_sessions(site_sessions(spark, data_dir))
 
 
 def hourly_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def _complete(df: DataFrame, columns: list[str]) -> DataFrame:
 def concurrency_from_lines(lines: DataFrame) -> DataFrame:
     """Hourly site-box load from raw log lines (lines missing any of the six fields are skipped)."""
     sessions = _complete(rawlog.parse_sessions(lines), CONCURRENCY_FIELDS)
-    return cc.hourly_load(cc.session_slots(cc.region_sessions(sessions, schemas.SITE_BOX)))
+    return cc.hourly_load_of_sessions(cc.region_sessions(sessions, schemas.SITE_BOX))
 
 
 def mobility_from_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from cellscope.operators import concurrency as cc
 
 T0 = 1345478400  # 2012-08-21 00:00:00 at UTC+8, in epoch seconds
@@ -118,3 +120,25 @@ def test_local_hours_ignore_the_session_time_zone(spark, conn_rows):
     # The session zone in tests is America/New_York; the result must still be UTC+8 hours.
     got = _hourly(cc.hourly_load(cc.session_slots(cc.region_sessions(conn_rows(CASES)))))
     assert got[0][2] == 0 and spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
+@pytest.mark.parametrize("coverage", ["sampled", "overlap"])
+def test_masks_equal_slot_expansion_on_quarter_edges(conn_rows, coverage):
+    q = 900.0  # seconds in a quarter hour
+    edge_cases = CASES + [
+        _session(q - 10.0, q + 0.0, A, "A", "e1"),  # ends exactly on a quarter boundary
+        _session(q - 0.5, q + 0.4, A, "A", "e2"),  # sub-second across the boundary
+        _session(639.9, 640.0, A, "A", "e3"),  # bit 63 and bit 64 of the quarter
+        _session(629.0, 650.0, A, "A", "e3"),
+        _session(100.0, 3 * 3600.0 + 7.0, B, "B", "e4"),  # many quarters
+        _session(100.0, 3 * 3600.0 + 7.0, B, "B", "e4"),  # an exact repeat
+        _session(-5000.0, -4000.5, B, "B", "e5"),  # the previous day
+    ]
+    site = cc.region_sessions(conn_rows(edge_cases))
+    want = _hourly(cc.hourly_load(cc.session_slots(site, coverage=coverage)))
+    assert _hourly(cc.hourly_load_of_sessions(site, coverage=coverage)) == want
+    stats = {(r.station_id, r.day, r.hour): (r.user_slots, r.active_slots)
+             for r in cc.hourly_load_stats_of_sessions(site, coverage=coverage).collect()}
+    expected = {(r.station_id, r.day, r.hour): (r.user_slots, r.active_slots)
+                for r in cc.hourly_load_stats(cc.session_slots(site, coverage=coverage)).collect()}
+    assert stats == expected
