@@ -221,6 +221,56 @@ def presence_masks(
     )
 
 
+def _lowest_bit(w: str) -> str:
+    # Set every bit at and above the lowest set bit; the rest are trailing zeros.
+    smear = w
+    for shift in (1, 2, 4, 8, 16, 32):
+        smear = f"({smear} | shiftleft({smear}, {shift}))"
+    return f"(64 - bit_count({smear}))"
+
+
+def _highest_bit(w: str) -> str:
+    # Set every bit at and below the highest set bit.
+    smear = w
+    for shift in (1, 2, 4, 8, 16, 32):
+        smear = f"({smear} | shiftrightunsigned({smear}, {shift}))"
+    return f"(bit_count({smear}) - 1)"
+
+
+def slot_presence_of_sessions(
+    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Distinct (station, imsi, slot), de-duplicated through presence masks.
+
+    The shuffle moves one merged mask per subscriber and quarter hour; the
+    slots are expanded from its set bits afterwards, without another shuffle:
+    only the range from the lowest to the highest set bit is generated, and
+    a bit test drops the gaps between merged sessions.
+    """
+    masks = presence_masks(sessions, coverage, keep)
+    lo = F.expr(f"CASE WHEN w0 <> 0 THEN {_lowest_bit('w0')} ELSE 64 + {_lowest_bit('w1')} END")
+    hi = F.expr(f"CASE WHEN w1 <> 0 THEN 64 + {_highest_bit('w1')} ELSE {_highest_bit('w0')} END")
+    bits = masks.select(*keep, "station_id", "imsi", "quarter", "w0", "w1", F.explode(F.sequence(lo, hi)).alias("_i"))
+    is_set = F.expr(
+        "CASE WHEN _i < 64 THEN (shiftrightunsigned(w0, _i) & 1L) = 1L"
+        " ELSE (shiftrightunsigned(w1, _i - 64) & 1L) = 1L END"
+    )
+    return bits.where(is_set).select(
+        *keep, "station_id", "imsi", (F.col("quarter") * F.lit(SLOTS_PER_QUARTER) + F.col("_i")).alias("slot")
+    )
+
+
+def slot_concurrency_of_sessions(
+    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Distinct subscribers per station and slot: ``station_id, slot, n_users``."""
+    return (
+        slot_presence_of_sessions(sessions, coverage, keep)
+        .groupBy(*keep, "station_id", "slot")
+        .agg(F.count(F.lit(1)).alias("n_users"))
+    )
+
+
 def hourly_load_of_sessions(
     sessions: DataFrame,
     coverage: str = "sampled",
@@ -279,10 +329,13 @@ def hourly_load_stats(
 
 
 def hourly_peak_concurrency(
-    slots: DataFrame, slot_ms: int = schemas.SLOT_MS, tz: str = schemas.DEFAULT_TZ
+    concurrency: DataFrame, slot_ms: int = schemas.SLOT_MS, tz: str = schemas.DEFAULT_TZ
 ) -> DataFrame:
-    """Per station, local day and hour: the largest slot concurrency and the earliest slot reaching it."""
-    conc = slot_concurrency(slots)
+    """Per station, local day and hour: the largest slot concurrency and the earliest slot reaching it.
+
+    Takes per-slot concurrency (``station_id, slot, n_users``).
+    """
+    conc = concurrency
     conc = _with_local_day_hour(conc, F.col("slot") * F.lit(slot_ms), tz)
     best = F.max_by(F.col("slot"), F.struct(F.col("n_users"), -F.col("slot")))
     return conc.groupBy("station_id", "day", "hour").agg(

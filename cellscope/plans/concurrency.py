@@ -141,7 +141,7 @@ def hourly_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site-box station and local hour, the busiest slot's subscriber count and the earliest such slot."""
-    return cc.hourly_peak_concurrency(site_slots(spark, data_dir))
+    return cc.hourly_peak_concurrency(cc.slot_concurrency_of_sessions(site_sessions(spark, data_dir)))
 
 
 def session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,17 +151,17 @@ def session_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slot_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (station, imsi, slot) over all stations."""
-    return cc.slot_presence(cc.session_slots(conn_log(spark, data_dir)))
+    return cc.slot_presence_of_sessions(conn_log(spark, data_dir))
 
 
 def slot_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subscribers per station and slot over all stations."""
-    return cc.slot_concurrency(cc.session_slots(conn_log(spark, data_dir)))
+    return cc.slot_concurrency_of_sessions(conn_log(spark, data_dir))
 
 
 def top_station_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest (station, slot) pairs of the site box."""
-    return cc.top_station_slots(cc.slot_concurrency(site_slots(spark, data_dir)), 10)
+    return cc.top_station_slots(cc.slot_concurrency_of_sessions(site_sessions(spark, data_dir)), 10)
 
 
 def top_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:

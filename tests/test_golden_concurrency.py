@@ -96,7 +96,7 @@ def test_stats_and_peak(conn_rows):
     a = stats[("A", D21, 0)]
     assert (a.user_slots, a.active_slots) == (7, 4)
     assert abs(a.mean_users - 7 / 4) < 1e-12
-    peak = {(r.station_id, r.day, r.hour): r for r in cc.hourly_peak_concurrency(slots).collect()}
+    peak = {(r.station_id, r.day, r.hour): r for r in cc.hourly_peak_concurrency(cc.slot_concurrency(slots)).collect()}
     # Slots 0 (u1, u3), 1 and 2 (u1, u2) all hold two subscribers: the earliest is slot 0.
     assert peak[("A", D21, 0)].peak_users == 2
     assert peak[("A", D21, 0)].peak_slot == T0 // 10
@@ -142,3 +142,10 @@ def test_masks_equal_slot_expansion_on_quarter_edges(conn_rows, coverage):
     expected = {(r.station_id, r.day, r.hour): (r.user_slots, r.active_slots)
                 for r in cc.hourly_load_stats(cc.session_slots(site, coverage=coverage)).collect()}
     assert stats == expected
+    slots = cc.session_slots(site, coverage=coverage)
+    assert sorted(map(tuple, cc.slot_presence_of_sessions(site, coverage).collect())) == sorted(
+        map(tuple, cc.slot_presence(slots).collect())
+    )
+    assert sorted(map(tuple, cc.slot_concurrency_of_sessions(site, coverage).collect())) == sorted(
+        map(tuple, cc.slot_concurrency(slots).collect())
+    )
