@@ -77,3 +77,20 @@ def test_trajectories_keep_repeats_in_order(conn_rows):
     assert got["u2"] == [(1, "A"), (2, "B"), (3, "A"), (4, "B")]
     assert got["u4"] == [(1, "A"), (1, "B")]
     assert "u5" not in got
+
+
+def test_edges_ignore_repeats_and_row_order(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cellscope.sources.tables import read_conn_log
+
+    log = read_conn_log(spark, os.path.join(data_root, "odd", "conn_log.parquet"))
+    doubled = log.unionByName(log.orderBy(F.xxhash64(*log.columns)))
+
+    def edges(df):
+        hops = mob.station_hops(mob.distinct_sightings(mob.region_sightings(df)))
+        return sorted(map(tuple, mob.edge_weights(mob.edge_traffic(mob.hop_distances(hops))).collect()), key=repr)
+
+    assert edges(doubled) == edges(log)
