@@ -98,6 +98,19 @@ EDGES = T.StructType(
     ]
 )
 
+# The same summaries as tab-separated text exports: no day and no line number,
+# metrics in the export's field order.
+STATION_KPI_TEXT = T.StructType(
+    [T.StructField("station_id", T.StringType())]
+    + _METRIC_FIELDS
+    + [T.StructField("n_conn", T.LongType())]
+)
+STATION_HOUR_KPI_TEXT = T.StructType(
+    [T.StructField("station_id", T.StringType()), T.StructField("hour", T.IntegerType())]
+    + _METRIC_FIELDS
+    + [T.StructField("n_conn", T.LongType())]
+)
+
 WEIGHTED_EDGES = T.StructType(EDGES.fields + [T.StructField("weight", T.DoubleType())])
 
 REGION_SESSIONS_TEXT = T.StructType(

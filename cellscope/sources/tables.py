@@ -9,6 +9,7 @@ summaries and earlier concurrency results were originally delivered as.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope import schemas
@@ -66,3 +67,36 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .csv(path)
     )
 
+
+
+def with_file_order(df: DataFrame, name: str = "file_order") -> DataFrame:
+    """Add the rows' order in their files, taken at the scan.
+
+    A struct of (file path, start of the file split, row id): rows of one
+    file compare by position, files by path.  The row id grows within a scan
+    task, so the order needs no sort and no single-task numbering.  Use it
+    right after a file read, before any shuffle.
+    """
+    return df.withColumn(
+        name,
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+    )
+
+
+def read_station_kpi_export(spark: SparkSession, path: str) -> DataFrame:
+    """The daily station summary as a tab-separated export, with its file order."""
+    return with_file_order(read_tsv(spark, path, schemas.STATION_KPI_TEXT))
+
+
+def read_station_hour_kpi_export(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly station summary as a tab-separated export, with its file order."""
+    return with_file_order(read_tsv(spark, path, schemas.STATION_HOUR_KPI_TEXT))
+
+
+def read_hourly_load_export(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly concurrency results as written by the concurrency job (station, day, HH, total), with file order."""
+    return with_file_order(read_tsv(spark, path, schemas.HOURLY))
