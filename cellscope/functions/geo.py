@@ -39,7 +39,7 @@ def great_circle_km(lon1, lat1, lon2, lat2, radius_km: float = EARTH_RADIUS_KM)
 def hop_distance_km(src, src_lon, src_lat, dst, dst_lon, dst_lat, axis_zero: bool = True) -> Column:
     """Distance of a hop in km, rounded to 6 decimals (1 mm).
 
-    With ``axis_zero=True`` (the job's historical rule) the distance is 0
+    With ``axis_zero=True`` (the default rule) the distance is 0
     unless longitude, latitude and station all differ, so a move due north or
     due east counts as 0.  With ``axis_zero=False`` it is 0 only for the same
     station or the same point.

@@ -74,7 +74,7 @@ def session_slots(
     """One row per slot a session is seen in: ``station_id, imsi, slot`` (plus ``keep``).
 
     ``coverage='sampled'`` samples each second from the start, as the
-    historical job did; ``coverage='overlap'`` counts every slot the interval
+    default rule of the hourly load; ``coverage='overlap'`` counts every slot the interval
     touches.  Sessions ending before they start give no rows.  With
     ``max_duration_ms`` a longer session fails the job instead of expanding
     into millions of rows.

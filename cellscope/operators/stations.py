@@ -164,7 +164,7 @@ def top_station_by_load(hourly: DataFrame, pick: str = "first") -> DataFrame:
     """The station with the largest hourly load value.
 
     ``pick='first'`` takes each station's first row by (day, hour, line_no),
-    as the historical analysis did; ``pick='max'`` takes its peak hour.
+    the default rule; ``pick='max'`` takes its peak hour.
     """
     if pick == "first":
         order = F.struct("day", "hour", "line_no") if "line_no" in hourly.columns else F.struct("day", "hour")

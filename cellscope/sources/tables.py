@@ -3,7 +3,7 @@
 Tables are read with their declared schema, never inferred, so a producer
 that changes a column type fails loudly at the scan.  Parquet folders are the
 storage format; the tab-separated variants read the text exports the station
-summaries and earlier concurrency results were originally delivered as.
+summaries and concurrency results are also exported as.
 """
 
 from __future__ import annotations
