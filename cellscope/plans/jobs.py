@@ -118,13 +118,13 @@ def run_mobility_job(spark: SparkSession, lines: DataFrame, out_base: str) -> st
 
 def concurrency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the concurrency job on ``raw_lines`` and read its output back."""
-    target = run_concurrency_job(spark, raw_lines(spark, data_dir), workspace.job_dir(spark, "concurrency_job"))
+    target = run_concurrency_job(spark, raw_lines(spark, data_dir), workspace.job_dir(spark, "concurrency_job", source=data_dir))
     return sinks.read_hourly_load_text(spark, target)
 
 
 def mobility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the mobility job on ``raw_lines`` and read its output back."""
-    target = run_mobility_job(spark, raw_lines(spark, data_dir), workspace.job_dir(spark, "mobility_job"))
+    target = run_mobility_job(spark, raw_lines(spark, data_dir), workspace.job_dir(spark, "mobility_job", source=data_dir))
     return sinks.read_weighted_edges(spark, target)
 
 
@@ -134,21 +134,21 @@ def mobility_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site-box hourly load as text lines and return the lines."""
-    target = workspace.new_generation(workspace.job_dir(spark, "hourly_load_text"))
+    target = workspace.new_generation(workspace.job_dir(spark, "hourly_load_text", source=data_dir))
     sinks.write_hourly_load(pc.hourly_load(spark, data_dir), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 
 def write_weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weighted edges as five-field text and read them back."""
-    target = workspace.new_generation(workspace.job_dir(spark, "weighted_edges"))
+    target = workspace.new_generation(workspace.job_dir(spark, "weighted_edges", source=data_dir))
     sinks.write_weighted_edges(pm.edge_weights(spark, data_dir), target)
     return sinks.read_weighted_edges(spark, target)
 
 
 def write_edge_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unweighted edges as four-field text and read them back."""
-    target = workspace.new_generation(workspace.job_dir(spark, "edge_traffic"))
+    target = workspace.new_generation(workspace.job_dir(spark, "edge_traffic", source=data_dir))
     sinks.write_edge_traffic(pm.edge_traffic(spark, data_dir), target)
     return sinks.read_edge_traffic(spark, target)
 
@@ -157,14 +157,14 @@ def write_region_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site-box extract (station, subscriber, start and end seconds) and read it back."""
     extract = cc.region_sessions(conn_log(spark, data_dir), schemas.SITE_BOX)
     extract = _complete(extract, ["station_id", "imsi", "start_ms", "end_ms"])
-    target = workspace.new_generation(workspace.job_dir(spark, "region_sessions"))
+    target = workspace.new_generation(workspace.job_dir(spark, "region_sessions", source=data_dir))
     sinks.write_region_sessions(extract, target)
     return sinks.read_region_sessions(spark, target)
 
 
 def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log with repeats and re-deliveries collapsed, and read the cleaned table back."""
-    target = workspace.new_generation(workspace.job_dir(spark, "distinct_sessions"))
+    target = workspace.new_generation(workspace.job_dir(spark, "distinct_sessions", source=data_dir))
     collapse_records(conn_log(spark, data_dir)).write.parquet(target)
     return spark.read.schema(schemas.CONN_LOG).parquet(target)
 
@@ -173,8 +173,9 @@ def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loading a raw log set into the typed session table
 
 
-def sessions_table_dir(spark: SparkSession) -> str:
-    return workspace.job_dir(spark, "sessions")
+def sessions_table_dir(spark: SparkSession, data_dir: str) -> str:
+    """The typed session table that log sets are loaded into, beside the tables of ``data_dir``."""
+    return workspace.job_dir(spark, "sessions", source=data_dir)
 
 
 def load_log_set(spark: SparkSession, lines: DataFrame, log_set: str, table_dir: str) -> str:
@@ -212,7 +213,7 @@ def loaded_log_sets(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def ingest_log_set(spark: SparkSession, data_dir: str, log_set: str = "SET0822") -> DataFrame:
     """Load raw log set SET0822 beside ``conn_log`` and return the typed table after the load."""
-    table_dir = sessions_table_dir(spark)
+    table_dir = sessions_table_dir(spark, data_dir)
     load_log_set(spark, raw_lines(spark, data_dir), log_set, table_dir)
     loaded = loaded_log_sets(spark, table_dir)
     base = conn_log(spark, data_dir)
@@ -248,7 +249,7 @@ def hourly_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The merged table is written as a new generation; the next merge starts
     from it, so merging the same results again gives the same table.
     """
-    base = workspace.job_dir(spark, "hourly_load_history")
+    base = workspace.job_dir(spark, "hourly_load_history", source=data_dir)
     previous = workspace.latest_generation(spark, base)
     history = (
         spark.read.schema(schemas.HOURLY).parquet(previous) if previous else load_history(spark, data_dir)

@@ -8,6 +8,7 @@ that setting (a laptop or a test) gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -32,8 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/cellscope/{name}"
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of a job's outputs; jobs that keep state between runs key it by their ``source`` folder."""
+    if source is None:
+        return f"{shared_dir(spark)}/cellscope/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/cellscope/{name}-{digest}"
 
 
 def _fs(spark: SparkSession, path: str):

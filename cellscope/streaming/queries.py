@@ -10,8 +10,6 @@ keyed by the source folder, so different sources never share a checkpoint.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +38,7 @@ SIGHTING_GROUPS = 256
 
 
 def stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace.job_dir(spark, f"streams/{name}-{digest}")
+    return workspace.job_dir(spark, f"streams/{name}", source=data_dir)
 
 
 def _run_update(stream: DataFrame, base: str, key: list[str]) -> None:

@@ -36,7 +36,7 @@ def test_concurrency_job_text_format(spark, folder):
     from cellscope.sources import workspace
 
     jobs.concurrency_job(spark, folder)
-    latest = workspace.latest_generation(spark, workspace.job_dir(spark, "concurrency_job"))
+    latest = workspace.latest_generation(spark, workspace.job_dir(spark, "concurrency_job", source=folder))
     line = spark.read.text(latest).first().value
     station, day, hour, total = line.split("\t")
     assert len(day) == 10 and len(hour) == 2 and int(total) > 0
