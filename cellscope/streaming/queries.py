@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellscope import schemas
 from cellscope.functions.geo import in_box
@@ -42,8 +43,14 @@ def stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def _run_update(stream: DataFrame, base: str, key: list[str]) -> None:
+    schema = stream.schema
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.sparkSession, f"{base}/changes", batch_id, {"rows": batch})
+        session = batch.sparkSession
+        changelog.write_batch(session, f"{base}/changes", batch_id, {"rows": batch})
+        changelog.compact_if_due(
+            session, f"{base}/changes", batch_id, {"rows": (schema, lambda df: changelog.latest_per_key(df, key))}
+        )
 
     changelog.run_to_end(
         lambda: stream.writeStream.outputMode("update")
@@ -161,6 +168,25 @@ def edge_deltas(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 
+delta_struct = T.StructType(
+    [
+        T.StructField("src", T.StringType()),
+        T.StructField("dst", T.StringType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("n_hops", T.LongType()),
+    ]
+)
+
+
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Net hop count per edge from hop-count changes; edges netting to zero are dropped."""
+    return (
+        deltas.groupBy("src", "dst", "distance_km")
+        .agg(F.sum("n_hops").cast("long").alias("n_hops"))
+        .where(F.col("n_hops") != F.lit(0))
+    )
+
+
 def streaming_edge_traffic(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously maintained weighted movement graph; late sightings re-pair the hops they fall between.
 
@@ -177,7 +203,6 @@ def streaming_edge_traffic(spark: SparkSession, data_dir: str, max_files_per_tri
         .withColumn("grp", group)
     )
     log_schema = sightings.schema
-    delta_schema = "src string, dst string, distance_km double, n_hops long"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -193,6 +218,15 @@ def streaming_edge_traffic(spark: SparkSession, data_dir: str, max_files_per_tri
             {"sightings": new.sortWithinPartitions("grp", "imsi"), "deltas": deltas},
         )
         new.unpersist()
+        changelog.compact_if_due(
+            session,
+            f"{base}/changes",
+            batch_id,
+            {
+                "sightings": (log_schema, lambda df: df.sortWithinPartitions("grp", "imsi")),
+                "deltas": (delta_struct, _sum_deltas),
+            },
+        )
 
     changelog.run_to_end(
         lambda: sightings.writeStream.outputMode("append")
@@ -201,13 +235,8 @@ def streaming_edge_traffic(spark: SparkSession, data_dir: str, max_files_per_tri
         .trigger(availableNow=True)
         .start()
     )
-    deltas = changelog.read_part(spark, f"{base}/changes", "deltas", spark.createDataFrame([], delta_schema).schema)
-    edges = (
-        deltas.groupBy("src", "dst", "distance_km")
-        .agg(F.sum("n_hops").cast("long").alias("n_hops"))
-        .where(F.col("n_hops") > F.lit(0))
-    )
-    return mob.edge_weights(edges)
+    deltas = changelog.read_part(spark, f"{base}/changes", "deltas", delta_struct)
+    return mob.edge_weights(_sum_deltas(deltas).where(F.col("n_hops") > F.lit(0)))
 
 
 # ---------------------------------------------------------------------------

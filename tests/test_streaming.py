@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellscope.plans import concurrency, mobility, stations
+from cellscope.streaming import changelog
 from cellscope.streaming import queries as sq
 from oracle import normalized
 
@@ -44,8 +45,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("compact_every", [2, 50])
 @pytest.mark.parametrize("name,batch", CASES, ids=[c[0] for c in CASES])
-def test_stream_with_restart_equals_batch(spark, data_root, name, batch):
+def test_stream_with_restart_equals_batch(spark, data_root, name, batch, compact_every, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", compact_every)
     src = os.path.join(data_root, "odd", "conn_log.parquet")
     pieces = _pieces(src, 5)
     root = tempfile.mkdtemp(prefix="stream-src-")
