@@ -9,7 +9,8 @@ Skew.  Pairing with one window per subscriber would put a very active
 subscriber (a test probe, say, with a few percent of all rows) into one task.
 Instead sightings are paired inside (subscriber, time bucket) partitions, and
 the hop that crosses from one bucket to the subscriber's next non-empty bucket
-is found from a one-row-per-bucket summary (first and last sighting).  The
+is found from a one-row-per-bucket summary (first and last sighting), taken
+from the same sorted window pass.  The
 result is exactly the per-subscriber pairing, but no task holds more than one
 bucket of one subscriber, and the summary table is at most one row per bucket.
 """
@@ -88,14 +89,15 @@ def station_hops(
     keys = [*keep, "imsi"]
     bucketed = sightings.withColumn("_bucket", floor_div("start_ms", bucket_ms)).withColumn("_p", _point())
     within = Window.partitionBy(*keys, "_bucket").orderBy("start_ms", "station_id", "lon", "lat")
-    inner = (
-        bucketed.withColumn("_next", F.lead("_p").over(within))
-        .where(F.col("_next").isNotNull())
-        .select(*_hop_row("imsi", "_p", "_next", keep))
+    whole_bucket = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One sort per bucket gives each sighting its successor and the bucket's first sighting.
+    paired = bucketed.withColumn("_next", F.lead("_p").over(within)).withColumn(
+        "_first", F.first("_p").over(whole_bucket)
     )
-    # Struct order is (ms, station, lon, lat), the pairing order, so min/max
-    # give a bucket's first and last sighting.
-    ends = bucketed.groupBy(*keys, "_bucket").agg(F.min("_p").alias("_first"), F.max("_p").alias("_last"))
+    inner = paired.where(F.col("_next").isNotNull()).select(*_hop_row("imsi", "_p", "_next", keep))
+    # The last sighting of each bucket (no successor inside it) stands for the bucket:
+    # it carries the bucket's first and last sighting.
+    ends = paired.where(F.col("_next").isNull()).select(*keys, "_bucket", "_first", F.col("_p").alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     boundary = (
         ends.withColumn("_next", F.lead("_first").over(across))
