@@ -351,3 +351,16 @@ def top_station_slots(concurrency: DataFrame, k: int = 10) -> DataFrame:
 def top_station_hours(hourly: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest hourly loads; a station may appear several times."""
     return hourly.orderBy(F.desc("user_slots"), "station_id", "day", "hour").limit(k)
+
+
+def hourly_load_profile(hourly: DataFrame) -> DataFrame:
+    """A station's daily load curve: per local hour of day, over the days with presence in that hour.
+
+    ``n_days`` counts those days; ``mean_user_slots`` and ``max_user_slots``
+    summarise their hourly loads.  Hours never busy have no row.
+    """
+    return hourly.groupBy("station_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("user_slots").alias("mean_user_slots"),
+        F.max("user_slots").alias("max_user_slots"),
+    )

@@ -100,6 +100,12 @@ SELECT * FROM ({_SITE_CONCURRENCY_SQL}) ORDER BY n_users DESC, station_id, slot
 
 TOP_STATION_HOURS_SQL = f"SELECT * FROM ({HOURLY_LOAD_SQL}) ORDER BY user_slots DESC, station_id, day, hour LIMIT 10"
 
+HOURLY_LOAD_PROFILE_SQL = f"""
+SELECT station_id, hour, CAST(count(*) AS BIGINT) AS n_days, avg(user_slots) AS mean_user_slots,
+       max(user_slots) AS max_user_slots
+FROM ({HOURLY_LOAD_SQL}) GROUP BY station_id, hour
+"""
+
 REGION_SESSIONS_SQL = f"SELECT station_id, imsi, start_ms, end_ms FROM conn_log WHERE {_IN_SITE}"
 
 OVERLONG_SESSIONS_SQL = f"""
@@ -124,6 +130,11 @@ def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.hourly_load_of_sessions(site_sessions(spark, data_dir))
 
 
+def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site-box station's daily load curve: per local hour of day, days with presence, mean and peak load."""
+    return cc.hourly_load_profile(hourly_load(spark, data_dir))
+
+
 def hourly_load_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load where a session counts in every slot its interval overlaps."""
     return cc.hourly_load_of_sessions(site_sessions(spark, data_dir), coverage="overlap")
