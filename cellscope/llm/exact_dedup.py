@@ -63,6 +63,8 @@ def digest_groups(
 def drop_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     """``docs`` with one row for each distinct text; rows that repeat the kept id go too."""
     groups = digest_groups(docs, "doc_id", F.col("text"), keep_largest)
-    stay = groups.where(F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("_kept_id")).distinct()
-    found = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    stay = groups.where(F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("_kept_id"), F.col("digest").alias("_kept"))
+    # By digest too, for an id may repeat with another text.
+    same_text = F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary"), 256) == stay["_kept"]
+    found = docs.join(stay, docs["doc_id"].eqNullSafe(stay["_kept_id"]) & same_text, "left_semi")
     return found.dropDuplicates(["doc_id", "text"])

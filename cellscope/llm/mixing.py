@@ -168,5 +168,7 @@ def mixed(
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """``docs``, all rows once, sorted by their slot in the mixture; options as for :func:`mixed`."""
     slots = mixed(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.min("slot").alias("_slot"))
-    placed = docs.join(slots, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return placed.orderBy("_slot", F.xxhash64("doc_id"), "doc_id").drop("_id", "_slot")
+    # The whole row in one column, whatever the names of its own.
+    rows = docs.select(F.struct("*").alias("_row"))
+    placed = rows.join(slots, F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left")
+    return placed.orderBy("_slot", F.xxhash64("_id"), "_id").select("_row.*")

@@ -38,7 +38,7 @@ class UnigramCounter:
         if pieces:
             self.automaton.make_automaton()
         self.has_pieces = bool(pieces)
-        joined = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces)
+        joined = BLANK not in pieces or any(re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces)
         self._parts = (lambda t: [t]) if joined else re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+").findall
         self.memo: dict[str, int] = {}
 
@@ -53,18 +53,20 @@ class UnigramCounter:
         ending: list[list[tuple[int, float]]] = [[] for _ in text]
         for end, match in self.automaton.iter(text) if self.has_pieces else ():
             ending[end].append(match)  # the longest first
-        best, counts = [0.0], [0]
+        best, counts, unknown = [0.0], [0], [False]  # of the best path to each place; whether it ends in an unknown character
         for end, matches in enumerate(ending):
-            top, count = None, 0
+            top, count, strange = None, 0, False
             for length, score in matches:
                 at = end + 1 - length
                 if top is None or best[at] + score > top:
                     top, count = best[at] + score, counts[at] + 1
             if text[end] not in self.single and (top is None or best[end] + self.unknown > top):
-                top = best[end] + self.unknown
-                count = counts[end] + (len(text[end].encode()) if self.byte_fallback else 1)
+                top, strange = best[end] + self.unknown, True
+                # Unknown characters become their bytes, or one token for a run of them.
+                count = counts[end] + (len(text[end].encode()) if self.byte_fallback else not unknown[end])
             best.append(top)
             counts.append(count)
+            unknown.append(strange)
         return counts[-1]
 
     def count(self, text: str | None) -> int:

@@ -31,6 +31,8 @@ TRAINING_ROWS = 12_000
 VOTERS = 400
 #: Evidence for a learned voter: a log-likelihood ratio that chance reaches about once in a million stems.
 LEAST_EVIDENCE = 24.0
+#: How often a given label is right.
+TRUST = 0.95
 
 _words = re.compile(r"[^\W\d_]{4,}").findall
 
@@ -82,14 +84,17 @@ def learned_voters(texts: DataFrame, most: int = VOTERS) -> list[str]:
     return [r.stem for r in best.collect()]
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, tolerance: float = 1e-5) -> np.ndarray:
+def label_model(votes: np.ndarray, given: np.ndarray, trust: float = TRUST, tolerance: float = 1e-5) -> np.ndarray:
     """Posterior probability of the toxic class for each row of a 0/1 vote matrix.
 
-    Expectation maximisation from the probabilities ``start``.  Voters that
+    Expectation maximisation from the ``given`` 0/1 labels, each of which stays
+    as one more vote, right with probability ``trust``; it ties the classes to
+    their meaning, and clear votes outvote a wrong one.  Voters that
     still go together once the class is known tell the same thing twice, so
     each voter's evidence is divided by its correlations with all of them.
     """
-    q = np.clip(start, 0.05, 0.95)
+    q = np.where(given > 0, trust, 1 - trust)
+    label_vote = np.log(q / (1 - q))
     last = None
     while last is None or np.abs(q - last).max() > tolerance:
         rates = [(p @ votes + 0.1) / (p.sum() + 1.0) for p in (q, 1 - q)]
@@ -99,7 +104,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, tolerance: float = 1e-5) -
         repeats = np.maximum(1.0, np.clip(correlation, 0, 1).sum(axis=0))
         spoken = np.log(rates[0] / rates[1]) / repeats
         silent = np.log((1 - rates[0]) / (1 - rates[1])) / repeats
-        new = _sigmoid(np.log(q.mean() / (1 - q.mean())) + votes @ spoken + (1 - votes) @ silent)
+        new = _sigmoid(label_vote + np.log(q.mean() / (1 - q.mean())) + votes @ spoken + (1 - votes) @ silent)
         # Half steps can't swing between two states for ever.
         last, q = q, (q + new) / 2
     return q
