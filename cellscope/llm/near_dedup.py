@@ -7,9 +7,10 @@ similarity of a candidate pair; what passes is confirmed on the full sets.
 
 A bucket of equal bands is never expanded into all of its pairs.  First each
 member meets one member of the bucket picked at random, a different one in
-each band, which links nearly all of a large group.  What is still apart from
-its bucket's largest component is then compared with every other member, so
-no link between two components is lost.
+each band, which links nearly all of a large group.  A document that shares a
+bucket with a large component but is still apart from it then visits that
+component: tasks compare bounded parts of both and return one link at most.
+What is left are pairs between small components, so no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ HASHES = BANDS * ROWS
 BITS = 4
 #: A pair's estimate may lie so far below the threshold; about five standard deviations.
 MARGIN = 0.18
+#: Components of more members are visited; smaller ones are compared by pairs.
+LARGE = 16
+#: Members and visitors of a component that one task compares.
+CELL = 1000
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest string, bands array<long>, sketch array<long>"
 
 _random = np.random.default_rng(20120820)
@@ -106,25 +111,70 @@ def _alike_in_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``_id, _set``: the shingles of the documents in ``ids``, one row for each id."""
 
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t, words).view(np.int64))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    sets = checkpointed(
-        docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string"))
-        .join(wanted, "_id", "left_semi")
-        .dropDuplicates(["_id"])
-        .select("_id", full_set("text").alias("_set"))
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string"))
+    return texts.join(ids.toDF("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"]).select("_id", full_set("text").alias("_set"))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+    sets = checkpointed(full_sets(docs, pairs.select("a").union(pairs.select("b")), words))
     both = pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
     common = F.size(F.array_intersect("_a", "_b"))
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
 
 
+def visited(visits: DataFrame, components: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """A link ``a, b`` for each visit ``id, label`` whose document is similar enough to a member of the component.
+
+    Members and visitors of a component are dealt into parts of bounded size,
+    and each pair of parts is compared in a task of its own by an index from
+    shingles to members.
+    """
+    members = components.join(visits.select("label").distinct(), "label", "left_semi").select("id", "label")
+    sides = []
+    for rows, name in ((members, "_m"), (visits.select("id", "label"), "_v")):
+        counts = rows.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / CELL).alias(name))
+        sides.append((rows, counts))
+    parts = sides[0][1].join(sides[1][1], "label")
+
+    def dealt(rows: DataFrame, own: str, other: str, visitor: bool) -> DataFrame:
+        placed = rows.join(parts, "label").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).select(
+            "label", "_m", "_v", "id", F.lit(visitor).alias("visitor")
+        )
+
+    cells = dealt(members, "_m", "_v", False).unionByName(dealt(visits, "_v", "_m", True))
+    sets = full_sets(docs, cells.select("id"), words).withColumnRenamed("_id", "id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        visitor = cell["visitor"].to_numpy()
+        ids, sets = cell["id"].to_numpy(), [np.asarray(x.values) for x in cell["_set"]]
+        inside = np.flatnonzero(~visitor)
+        sizes = np.array([len(sets[i]) for i in inside])
+        shingles = np.concatenate([sets[i] for i in inside]) if len(inside) else np.zeros(0, np.int64)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], np.repeat(np.arange(len(inside)), sizes)[order]
+        links = []
+        for v in np.flatnonzero(visitor) if len(inside) else ():
+            first, end = np.searchsorted(shingles, sets[v], "left"), np.searchsorted(shingles, sets[v], "right")
+            runs = end - first
+            places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            common = np.bincount(owner[places], minlength=len(inside))
+            similar = np.flatnonzero(100 * common >= percent * (len(sets[v]) + sizes - common))
+            if len(similar):
+                links.append(sorted((int(ids[v]), int(ids[inside[similar[0]]]))))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return cells.join(sets, "id").groupBy("label", "_m", "_v").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -162,20 +212,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first_links = checkpointed(confirmed(checkpointed(first_pairs), docs, words, percent))
     found = connected_components(first_links)
 
-    # Members of buckets in which several components are left.
-    labelled = shared.select("bucket", "id").join(found.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    counts = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("labels"))
-    mixed = checkpointed(
-        labelled.join(largest.where("labels > 1").select("bucket", "largest"), "bucket").join(sketches, "id")
-        .select("bucket", "id", "label", (F.col("label") != F.col("largest")).alias("apart"), "n_shingles", "sketch")
+    # Buckets in which several components are left.
+    sized = found.toDF("id", "label").join(found.groupBy("label").agg(F.count(F.lit(1)).alias("members")), "label")
+    labelled = (
+        shared.select("bucket", "id").join(sized, "id", "left")
+        .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.coalesce("members", F.lit(1)).alias("members"))
+    )
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
+    apart = checkpointed(labelled.join(several.select("bucket"), "bucket", "left_semi"))
+
+    large = apart.where(F.col("members") > LARGE).select("bucket", "label", "members").distinct().toDF("bucket", "_label", "_members")
+    outside = F.struct("_members", "_label") > F.struct("members", "label")  # the smaller component visits the larger
+    visits = checkpointed(apart.join(large, "bucket").where(outside).select("id", F.col("_label").alias("label")).distinct())
+    visit_links = visited(visits, sized, docs, words, percent)
+
+    small = apart.where(F.col("members") <= LARGE).join(sketches, "id")
+    one, two = (
+        small.select(F.col("bucket").alias(f"_k{x}"), F.col("id").alias(x), F.col("label").alias(f"_l{x}"), F.col("n_shingles").alias(f"_n{x}"), F.col("sketch").alias(f"_s{x}"))
+        for x in "ab"
     )
-    apart = mixed.where("apart").select("bucket", *(F.col(c).alias(n) for c, n in (("id", "a"), ("label", "_la"), ("n_shingles", "_na"), ("sketch", "_sa"))))
-    others = mixed.select("bucket", *(F.col(c).alias(n) for c, n in (("id", "b"), ("label", "_lb"), ("n_shingles", "_nb"), ("sketch", "_sb"))), F.col("apart").alias("_both"))
-    once = ~F.col("_both") | (F.col("a") < F.col("b"))
-    joined = apart.join(others, (apart["bucket"] == others["bucket"]) & (F.col("_la") != F.col("_lb")) & once & near)
-    last_pairs = checkpointed(joined.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    last_links = confirmed(last_pairs, docs, words, percent)
+    joined = one.join(two, F.expr("_ka = _kb AND a < b AND _la != _lb") & near)
+    pair_links = confirmed(checkpointed(joined.select("a", "b").distinct()), docs, words, percent)
+    last_links = visit_links.unionByName(pair_links)
     links = checkpointed(first_links.unionByName(last_links))
     components = connected_components(links).toDF("keep_id", "label")
 
@@ -191,4 +249,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
     stay = near_duplicates(docs, words, percent).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_id"]), "left_semi")
