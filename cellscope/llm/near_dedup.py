@@ -9,8 +9,9 @@ A bucket of equal bands is never expanded into all of its pairs.  First each
 member meets one member of the bucket picked at random, a different one in
 each band, which links nearly all of a large group.  A document that shares a
 bucket with a large component but is still apart from it then visits that
-component: tasks compare bounded parts of both and return one link at most.
-What is left are pairs between small components, so no link is lost.
+component: tasks compare bounded parts of both.  Members of small components
+are compared by pairs, or in such parts too where a bucket has many of them, so
+no link between components is lost.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ HASHES = BANDS * ROWS
 BITS = 4
 #: A pair's estimate may lie so far below the threshold; about five standard deviations.
 MARGIN = 0.18
-#: Components of more members are visited; smaller ones are compared by pairs.
+#: Components, and what is apart in a bucket, are compared in parts if they have more members than this, else by pairs.
 LARGE = 16
-#: Members and visitors of a component that one task compares.
+#: Members and visitors that one task compares.
 CELL = 1000
+#: Ids are sent to every task up to this number (some tens of MB); more are joined by a shuffle of the texts.
+BROADCAST_IDS = 2_000_000
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest string, bands array<long>, sketch array<long>"
 
 _random = np.random.default_rng(20120820)
@@ -119,7 +122,10 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         return texts.map(lambda t: shingle_set(t, words).view(np.int64))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("string"))
-    return texts.join(ids.toDF("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"]).select("_id", full_set("text").alias("_set"))
+    wanted = checkpointed(ids.toDF("_id").distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return texts.join(wanted, "_id", "left_semi").dropDuplicates(["_id"]).select("_id", full_set("text").alias("_set"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -130,16 +136,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
 
 
-def visited(visits: DataFrame, components: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """A link ``a, b`` for each visit ``id, label`` whose document is similar enough to a member of the component.
+def compared(members: DataFrame, visitors: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join visitors to similar members of the same group; both have ``label, id``.
 
-    Members and visitors of a component are dealt into parts of bounded size,
-    and each pair of parts is compared in a task of its own by an index from
-    shingles to members.
+    Members and visitors of a group are dealt into parts of bounded size, and
+    each pair of parts is compared in a task of its own by an index from
+    shingles to members.  A task leaves out links between what it has already
+    joined, so it returns fewer links than it has documents.
     """
-    members = components.join(visits.select("label").distinct(), "label", "left_semi").select("id", "label")
     sides = []
-    for rows, name in ((members, "_m"), (visits.select("id", "label"), "_v")):
+    for rows, name in ((members, "_m"), (visitors, "_v")):
         counts = rows.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / CELL).alias(name))
         sides.append((rows, counts))
     parts = sides[0][1].join(sides[1][1], "label")
@@ -150,7 +156,7 @@ def visited(visits: DataFrame, components: DataFrame, docs: DataFrame, words: in
             "label", "_m", "_v", "id", F.lit(visitor).alias("visitor")
         )
 
-    cells = dealt(members, "_m", "_v", False).unionByName(dealt(visits, "_v", "_m", True))
+    cells = dealt(members, "_m", "_v", False).unionByName(dealt(visitors, "_v", "_m", True))
     sets = full_sets(docs, cells.select("id"), words).withColumnRenamed("_id", "id")
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -161,15 +167,24 @@ def visited(visits: DataFrame, components: DataFrame, docs: DataFrame, words: in
         shingles = np.concatenate([sets[i] for i in inside]) if len(inside) else np.zeros(0, np.int64)
         order = np.argsort(shingles, kind="stable")
         shingles, owner = shingles[order], np.repeat(np.arange(len(inside)), sizes)[order]
-        links = []
+        links, root = [], {}
+
+        def find(x: int) -> int:
+            while x in root:
+                x = root[x]
+            return x
+
         for v in np.flatnonzero(visitor) if len(inside) else ():
             first, end = np.searchsorted(shingles, sets[v], "left"), np.searchsorted(shingles, sets[v], "right")
             runs = end - first
             places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
             common = np.bincount(owner[places], minlength=len(inside))
             similar = np.flatnonzero(100 * common >= percent * (len(sets[v]) + sizes - common))
-            if len(similar):
-                links.append(sorted((int(ids[v]), int(ids[inside[similar[0]]]))))
+            for other in ids[inside[similar]].tolist():
+                low, high = sorted((find(int(ids[v])), find(other)))
+                if low != high:
+                    root[high] = low
+                    links.append(sorted((int(ids[v]), other)))
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return cells.join(sets, "id").groupBy("label", "_m", "_v").applyInArrow(compare, "a long, b long")
@@ -224,16 +239,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     large = apart.where(F.col("members") > LARGE).select("bucket", "label", "members").distinct().toDF("bucket", "_label", "_members")
     outside = F.struct("_members", "_label") > F.struct("members", "label")  # the smaller component visits the larger
     visits = checkpointed(apart.join(large, "bucket").where(outside).select("id", F.col("_label").alias("label")).distinct())
-    visit_links = visited(visits, sized, docs, words, percent)
+    visited = sized.join(visits.select("label").distinct(), "label", "left_semi").select("label", "id")
+    visit_links = compared(visited, visits.select("label", "id"), docs, words, percent)
+
+    small = apart.where(F.col("members") <= LARGE)
+    crowded = small.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE).select("bucket")
+    crowd = checkpointed(small.join(crowded, "bucket", "left_semi").select(F.col("bucket").alias("label"), "id"))
+    crowd_links = compared(crowd, crowd, docs, words, percent)
 
-    small = apart.where(F.col("members") <= LARGE).join(sketches, "id")
+    small = small.join(crowded, "bucket", "left_anti").join(sketches, "id")
     one, two = (
         small.select(F.col("bucket").alias(f"_k{x}"), F.col("id").alias(x), F.col("label").alias(f"_l{x}"), F.col("n_shingles").alias(f"_n{x}"), F.col("sketch").alias(f"_s{x}"))
         for x in "ab"
     )
     joined = one.join(two, F.expr("_ka = _kb AND a < b AND _la != _lb") & near)
     pair_links = confirmed(checkpointed(joined.select("a", "b").distinct()), docs, words, percent)
-    last_links = visit_links.unionByName(pair_links)
+    last_links = visit_links.unionByName(crowd_links).unionByName(pair_links)
     links = checkpointed(first_links.unionByName(last_links))
     components = connected_components(links).toDF("keep_id", "label")
 
