@@ -24,6 +24,8 @@ MAGIC = b"S8BTOK01"
 FOOTER = struct.Struct("<5q8s")  # words, blocks, documents, ids, ids per block, magic
 #: Ids encoded or decoded at a time: whole blocks, a few tens of MB of working memory.
 RUN_IDS = 512 * simple8b.BLOCK
+#: Words that a worker remembers while it also sorts texts and codes ids.
+MEMO_WORDS = 500_000
 
 
 def _write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -> dict | None:
@@ -74,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     )
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return write_files(
-        tokenized(ordered, tokenizer, end_id), folder, ".s8b", _write, "first_id long, n_docs long, n_ids long"
+        tokenized(ordered, tokenizer, end_id, MEMO_WORDS), folder, ".s8b", _write, "first_id long, n_docs long, n_ids long"
     )
 
 

@@ -76,11 +76,11 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     """The worker's own encoder of a tokenizer file, kept between tasks."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = WordEncoder(path, memo_words)
     return _encoders[path]
 
 
@@ -97,7 +97,7 @@ def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[list[s
         yield part
 
 
-def tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, path: str, end_id: int, memo_words: int = MEMO_WORDS) -> DataFrame:
     """``doc_id, tokens``: each whole text's ids and ``end_id``, as little-endian unsigned 32-bit binary.
 
     One row per row of ``docs`` in the same order and partitions; a null text
@@ -107,7 +107,7 @@ def tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoder(path, memo_words).encode
         for batch in batches:
             at = 0
             for part in slices(batch.column(1).to_pylist()):
