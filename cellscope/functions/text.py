@@ -53,8 +53,9 @@ def seconds_text_to_ms(v) -> Column:
     """Epoch seconds as decimal text to whole milliseconds, truncated toward zero.
 
     The text is read as an exact decimal (up to 9 fraction digits; more are
-    rounded at the 9th), multiplied by 1000 and truncated by the cast.
+    rounded at the 9th), multiplied by 1000 and truncated by the cast.  A time
+    too large for a LONG is NULL.
     """
     v = _col(v)
     seconds = v.try_cast("decimal(38,9)")
-    return F.when(is_decimal(v), (seconds * F.lit(1000)).cast("long"))
+    return F.when(is_decimal(v), F.try_multiply(seconds, F.lit(1000)).try_cast("long"))

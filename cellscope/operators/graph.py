@@ -1,16 +1,16 @@
-"""Graph algorithms on the station movement graph, as iterative DataFrame jobs.
-
-Vertices are stations and edges come from hops, so the graph is small next
-to the log, but nothing here assumes it fits one machine: each iteration is
-a join and an aggregate over the edge list, and a reliable checkpoint in the
-shared folder cuts the lineage every iteration (each iterate refers to the
-previous one more than once, so an uncut plan would grow geometrically) and
-bounds the work lost with an executor to one iteration.  Only scalars (a change count, a probability mass) go to
-the driver.
+"""Graph algorithms on edge lists, as iterative DataFrame jobs.
+
+Nothing here assumes that a graph fits one machine: each iteration is a join
+and an aggregate over the edge list, and a reliable checkpoint in the shared
+folder cuts the lineage and bounds the work lost with an executor.  Only
+scalars (a change count, a modularity) go to the driver.  No algorithm stops
+at a fixed number of rounds: each ends when its result is reached.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,125 +43,131 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def _next_labels(new: DataFrame, old: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint the next labels and tell whether any vertex changed label."""
-    new = checkpointed(new)
-    changed = (
-        new.join(old.withColumnRenamed("label", "_old"), "v")
-        .where(F.col("label") != F.col("_old"))
-        .limit(1)
-        .count()
-        > 0
-    )
-    return new, changed
-
-
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex of an undirected edge list ``a, b``: the smallest vertex id reachable.
 
     Minimum-label propagation with pointer jumping (a vertex also adopts its
-    label's label), which halves distances each round on long paths.
+    label's label), which halves distances each round on long paths.  Labels
+    only ever fall, so the rounds end when none does.
     """
     adj = checkpointed(_both_directions(edges.select("a", "b")))
-    labels = checkpointed(adj.select("v").distinct().withColumn("label", F.col("v")))
-    for i in range(1, max_iterations + 1):
+    labels = checkpointed(adj.groupBy("v").agg(F.least(F.col("v"), F.min("u")).alias("label")))
+    changed = True
+    while changed:
         from_neighbours = adj.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
         best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("_via"))
-        jumped = best.join(hop, "label", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
-        )
-        labels, changed = _next_labels(jumped, labels)
-        if not changed:
-            return labels
-    raise RuntimeError("connected components did not converge")
+        jumped = best.join(hop, "label", "left").select("v", F.least(F.col("label"), F.col("_via")).alias("label"))
+        old, labels = labels, checkpointed(jumped)
+        fell = labels.join(old.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
+        changed = not fell.isEmpty()
+    return labels
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    rel_tol: float = 1e-7,
-    max_iterations: int = 1000,
-    check_every: int = 10,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, checkpoint_every: int = 10
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport; ranks sum to 1.
 
     ``nodes`` has column ``v``; ``edges`` has ``src, dst, weight``.  A vertex
     passes ``damping`` of its rank along its out-edges in proportion to
     weight; the rank of vertices without out-edges is spread over all
-    vertices.  Iterates until every rank is within relative ``rel_tol`` of
-    the fixed point: the remaining L1 error is at most d/(1-d) times the last
-    change, and no rank is below (1-d)/n.
+    vertices.
+
+    That spread adds the same amount to every vertex, so it only scales the
+    solution of ``x = 1 + damping * (what flows in)``, which is iterated here
+    and scaled to sum 1 at the end.  From ``x = 1`` the part still missing
+    after k rounds is at most ``damping ** k`` of the whole, which gives the
+    number of rounds for a relative error of ``rel_tol`` in the smallest rank.
     """
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
-    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = checkpointed(
         edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
-    sources = checkpointed(out.select(F.col("src").alias("v")))
-    ranks = checkpointed(nodes.select("v").distinct().withColumn("rank", F.lit(1.0 / n)))
-    for i in range(1, max_iterations + 1):
-        # Mass of vertices without out-edges, as a scalar subquery of the same job.
-        dangling = ranks.join(sources, "v", "left_anti").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        passed = (
-            transitions.join(ranks.withColumnRenamed("v", "src"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+    nodes = checkpointed(nodes.select("v").distinct())
+    n = max(nodes.count(), 1)
+    ranks = nodes.withColumn("rank", F.lit(1.0))
+    # Every x is 1 at least and all together n / (1 - damping) at most.
+    rounds = math.ceil(math.log(rel_tol * (1 - damping) / n) / math.log(damping))
+    for i in range(1, rounds + 1):
+        flow = transitions.join(ranks.withColumnRenamed("v", "dst_of"), F.col("src") == F.col("dst_of"))
+        passed = flow.groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+        ranks = nodes.join(passed, "v", "left").select(
+            "v", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")
         )
-        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
-        new = ranks.select("v").join(passed, "v", "left").select(
-            "v", (base + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        # Each iterate refers to the previous one three times, so the lineage
-        # is cut every iteration to keep the plan from growing.
-        new = checkpointed(new)
-        if i % check_every:
-            ranks = new
-            continue
-        change = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), "v")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
-        )
-        ranks = new
-        if change < tol:
-            return ranks
-    return ranks
+        if i % checkpoint_every == 0 or i == rounds:
+            ranks = checkpointed(ranks)
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.withColumn("rank", F.col("rank") / F.lit(total))
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 30) -> DataFrame:
-    """Communities by weighted label propagation on an undirected edge list ``a, b, weight``.
-
-    Every vertex starts with its own id as label.  In each synchronous round
-    a vertex looks for the label carrying the largest total edge weight among
-    its neighbours (the smallest such label on ties) and keeps its current
-    label when that ties for the largest.  Rounds alternate between allowing
-    only moves to a smaller label and only moves to a larger one, so two
-    neighbours can never swap labels forever.  Stops after two quiet rounds.
+def modularity(adj: DataFrame, labels: DataFrame) -> float:
+    """Share of edge weight inside communities, less what the vertices' weights alone would give."""
+    own = adj.join(labels, "v").join(labels.toDF("u", "_other"), "u")
+    per = own.groupBy("label").agg(
+        F.sum("weight").alias("degree"), F.sum(F.when(F.col("label") == F.col("_other"), F.col("weight"))).alias("inside")
+    )
+    total = F.sum("degree")
+    row = per.agg((F.sum("inside") / total - F.sum(F.col("degree") * F.col("degree")) / (total * total))).first()
+    return row[0] or 0.0
+
+
+def _moved(adj: DataFrame, degrees: DataFrame, total: float, labels: DataFrame, part: int, parts: int) -> DataFrame:
+    """Labels after the vertices of one part have gone where their modularity gain is largest, if anywhere."""
+    volumes = labels.join(degrees, "v").groupBy("label").agg(F.sum("degree").alias("volume"))
+    ties = adj.join(labels.toDF("u", "label"), "u").groupBy("v", "label").agg(F.sum("weight").alias("tie"))
+    here = labels.select("v", "label").withColumn("tie", F.lit(0))
+    options = ties.unionByName(here).groupBy("v", "label").agg(F.sum("tie").alias("tie"))
+    scored = (
+        options.join(volumes, "label")
+        .join(degrees, "v")
+        .join(labels.toDF("v", "_now"), "v")
+        .withColumn("_stays", F.col("label") == F.col("_now"))
+        .withColumn("volume", F.col("volume") - F.when(F.col("_stays"), F.col("degree")).otherwise(0))
+        .withColumn("gain", F.col("tie") - F.col("degree") * F.col("volume") / F.lit(total))
+    )
+    pick = Window.partitionBy("v").orderBy(F.desc("gain"), F.desc("_stays"), "label")
+    best = scored.withColumn("_r", F.row_number().over(pick)).where("_r = 1")
+    # The hash takes in the round, so neighbours don't always move at once.
+    moves = F.pmod(F.xxhash64("v", F.lit(part // parts)), F.lit(parts)) == part % parts
+    return best.select("v", F.when(moves, F.col("label")).otherwise(F.col("_now")).alias("label"))
+
+
+def communities(edges: DataFrame, parts: int = 4) -> DataFrame:
+    """Communities of an undirected edge list ``a, b, weight`` by modularity: ``v, label``.
+
+    Every vertex starts on its own.  In each round a quarter of the vertices
+    move to the neighbouring community that raises modularity most.  When
+    no part can raise the total any more, communities become the vertices of a smaller
+    graph and the same moves go on there.  A round counts only if total
+    modularity rises by more than rounding, so the search ends by itself.  A
+    community's label is its smallest vertex.
     """
     adj = checkpointed(_both_directions(edges.select("a", "b", "weight")))
-    labels = checkpointed(adj.select("v").distinct().withColumn("label", F.col("v")))
-    quiet = 0
-    for i in range(max_iterations):
-        scores = (
-            adj.join(labels.withColumnRenamed("v", "u"), "u")
-            .groupBy("v", "label")
-            .agg(F.sum("weight").alias("score"))
-        )
-        with_current = scores.join(labels.withColumnRenamed("label", "_current"), "v")
-        # After the aggregate a vertex has one row per neighbouring label.
-        pick = Window.partitionBy("v").orderBy(
-            F.desc("score"), (F.col("label") != F.col("_current")).asc(), F.asc("label")
+    members = checkpointed(adj.select("v").distinct().withColumn("label", F.col("v")))
+    level = adj
+    while True:
+        degrees = checkpointed(level.groupBy("v").agg(F.sum("weight").alias("degree")))
+        total = degrees.agg(F.sum("degree")).first()[0]
+        if not total:
+            return members
+        labels = checkpointed(degrees.select("v", F.col("v").alias("label")))
+        first = score = modularity(level, labels)
+        step = quiet = 0
+        while quiet < parts:
+            moved = checkpointed(_moved(level, degrees, float(total), labels, step, parts))
+            new = modularity(level, moved)
+            if new > score + 1e-9:
+                labels, score, quiet = moved, new, 0
+            else:
+                quiet += 1
+            step += 1
+        if score <= first + 1e-9:
+            return members
+        smallest = labels.groupBy("label").agg(F.min("v").alias("_name"))
+        labels = checkpointed(labels.join(smallest, "label").select("v", F.col("_name").alias("label")))
+        members = checkpointed(members.toDF("_v", "v").join(labels, "v").select(F.col("_v").alias("v"), "label"))
+        level = checkpointed(
+            level.join(labels, "v").join(labels.toDF("u", "_other"), "u")
+            .groupBy(F.col("label").alias("v"), F.col("_other").alias("u")).agg(F.sum("weight").alias("weight"))
         )
-        best = with_current.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
-        allowed = F.col("label") < F.col("_current") if i % 2 == 0 else F.col("label") > F.col("_current")
-        chosen = best.select("v", F.when(allowed, F.col("label")).otherwise(F.col("_current")).alias("label"))
-        labels, changed = _next_labels(chosen, labels)
-        quiet = 0 if changed else quiet + 1
-        if quiet >= 2:
-            break
-    return labels

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.geo import hop_distance_km, in_box
 from cellscope.functions.timecols import floor_div, local_wallclock
+from cellscope.sources.workspace import checkpointed
 
 SIGHTING_COLUMNS = ["imsi", "start_ms", "station_id", "lon", "lat"]
 HOP_COLUMNS = ["imsi", "src_ms", "src", "src_lon", "src_lat", "dst_ms", "dst", "dst_lon", "dst_lat"]
@@ -194,5 +195,7 @@ def heavy_hitter_edges(hops: DataFrame, share: float = 0.001) -> DataFrame:
     here, because the number of station pairs is small next to the hops.
     """
     pairs = hops.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_hops_approx"))
-    total = hops.select(F.count(F.lit(1))).scalar()
-    return pairs.where(F.col("n_hops_approx") >= F.lit(share) * total)
+    # The few pair counts are kept, so hops are paired once for both their sum and the choice.
+    pairs = checkpointed(pairs)
+    total = pairs.agg(F.sum("n_hops_approx")).first()[0] or 0
+    return pairs.where(F.col("n_hops_approx") >= F.lit(share * total))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.sources.workspace import checkpointed
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows of a total order, optionally numbered from 1."""
@@ -30,21 +32,19 @@ def nth(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Every row with its 1-based position in a total order (ties must be broken by ``order``)."""
+    """Every row with its 1-based position in a total order (ties must be broken by ``order``).
+
+    Range boundaries come from a sample, so partitioning twice may cut at
+    other places.  The partition numbers are therefore written once, by a
+    reliable checkpoint, and both the numbering and the offsets read them.
+    """
     part = "_rank_part"
-    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
-    # Pin the partition ids into shuffle files so every consumer sees the same ones.
-    pinned = ranged.repartition(part)
-    local = pinned.withColumn("_pos", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
-    sizes = local.groupBy(part).agg(F.max("_pos").alias("_size"))
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
+    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total over partitions is tiny.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(part, "_offset")
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(part, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), part)
         .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("int"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.timecols import hour_of_day_fixed, local_wallclock
 
-# Relative standard deviation of the distinct-count sketch; 2% keeps a
-# sketch near 3 KB per group and errors well inside 5%.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch; at 1% a sketch takes
+# some 12 KB per group, and 5% is five deviations away, even for many groups.
+DISTINCT_RSD = 0.01
 # 1/accuracy is the rank error of a quantile as a share of the group size.
 QUANTILE_ACCURACY = 1000
 

@@ -45,12 +45,12 @@ def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of stations that subscribers move among, by weighted label propagation.
+    """Clusters of stations that subscribers move among, by modularity of the hops between them.
 
     One row per station with at least one hop to another station: its
     community label (a member station id) and the community's size.
     """
-    labels = graph.label_propagation(graph.undirected_weights(_graph_hops(spark, data_dir)))
+    labels = graph.communities(graph.undirected_weights(_graph_hops(spark, data_dir)))
     size = Window.partitionBy("label")
     return labels.select(
         F.col("v").alias("station_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.sources import rawlog
+from cellscope.sources import rawlog, text_logs
 from cellscope.plans._inputs import raw_lines
 
 _FIELDS = r"string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), chr(9))"
@@ -43,9 +43,14 @@ WHERE reason IS NOT NULL
 """
 
 
-def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines parsed into six typed session columns; NULL for unusable fields."""
-    return rawlog.parse_sessions(raw_lines(spark, data_dir))
+def read_sessions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Raw lines parsed into six typed session columns; NULL for unusable fields, or an error if ``strict``."""
+    return rawlog.parse_sessions(raw_lines(spark, data_dir), strict)
+
+
+def read_log_folder(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """A folder of tab-separated text log files as typed session rows with their file and line number."""
+    return rawlog.parse_sessions(text_logs.read_log_lines(spark, folder), strict)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

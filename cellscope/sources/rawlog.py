@@ -71,8 +71,8 @@ def _observed(parsed: DataFrame) -> DataFrame:
 def rejection_reason(line) -> Column:
     """First reason a line is unusable, or NULL.
 
-    Checked in order: blank, short (fewer than 27 fields), bad_start,
-    bad_end, bad_position (field 25 or 26), missing_id (field 2 or 3 empty).
+    Checked in order: blank, short (fewer than 27 fields), bad_start and
+    bad_end (no decimal number, or a time too large), bad_position (field 25 or 26), missing_id (field 2 or 3 empty).
     """
     line = F.col(line) if isinstance(line, str) else line
     trimmed = trim_space(line)
@@ -84,8 +84,8 @@ def rejection_reason(line) -> Column:
     return (
         F.when(trimmed == F.lit(""), F.lit("blank"))
         .when(F.size(fields) < F.lit(MIN_FIELDS), F.lit("short"))
-        .when(~is_decimal(raw(START)), F.lit("bad_start"))
-        .when(~is_decimal(raw(END)), F.lit("bad_end"))
+        .when(seconds_text_to_ms(raw(START)).isNull(), F.lit("bad_start"))
+        .when(seconds_text_to_ms(raw(END)).isNull(), F.lit("bad_end"))
         .when(~is_decimal(raw(LON)) | ~is_decimal(raw(LAT)), F.lit("bad_position"))
         .when((raw(STATION) == F.lit("")) | (raw(IMSI) == F.lit("")), F.lit("missing_id"))
     )
@@ -107,7 +107,7 @@ def ingest_reason(line) -> Column:
     return (
         F.when(trimmed == F.lit(""), F.lit("blank"))
         .when(F.size(fields) < F.lit(MIN_FIELDS), F.lit("short"))
-        .when(~is_decimal(F.get(fields, F.lit(START))), F.lit("bad_start"))
+        .when(seconds_text_to_ms(F.get(fields, F.lit(START))).isNull(), F.lit("bad_start"))
     )
 
 

@@ -24,8 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
+    if current and sc.master.startswith("local"):
         return current.rstrip("/")
+    # A folder from setCheckpointDir gets a new name in every application, so
+    # a restarted job wouldn't find its state there.
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="cellscope-")

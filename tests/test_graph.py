@@ -1,7 +1,7 @@
 """Graph queries against plain-Python versions of the same algorithms."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -71,32 +71,17 @@ def test_pagerank_matches_power_iteration(spark, folder):
         assert abs(got[v] - r[idx[v]]) <= 1e-6 * r[idx[v]]
 
 
-def _python_label_propagation(edges, max_iterations=30):
-    adj = defaultdict(list)
-    for a, b, wt in edges:
-        adj[a].append((b, wt))
-        adj[b].append((a, wt))
-    labels = {v: v for v in adj}
-    quiet = 0
-    for i in range(max_iterations):
-        new = {}
-        for v, nbrs in adj.items():
-            score = defaultdict(float)
-            for u, wt in nbrs:
-                score[labels[u]] += wt
-            best = max(score.values())
-            tied = sorted(lbl for lbl, s in score.items() if s == best)
-            pick = labels[v] if labels[v] in tied else tied[0]
-            allowed = pick < labels[v] if i % 2 == 0 else pick > labels[v]
-            new[v] = pick if allowed else labels[v]
-        quiet = quiet + 1 if new == labels else 0
-        labels = new
-        if quiet >= 2:
-            break
-    return labels
+def _modularity(edges, labels):
+    total = 2 * sum(w for *_, w in edges)
+    degree, inside = defaultdict(int), defaultdict(int)
+    for a, b, w in edges:
+        degree[labels[a]] += w
+        degree[labels[b]] += w
+        inside[labels[a]] += 2 * w * (labels[a] == labels[b])
+    return sum(inside[c] / total - (degree[c] / total) ** 2 for c in degree)
 
 
-def test_label_propagation_on_two_clusters(spark):
+def test_communities_of_two_clusters(spark):
     # Two dense triangles joined by one light edge, plus a lone pair: made-up stations.
     edges = [
         ("a", "b", 5), ("b", "c", 5), ("a", "c", 5),
@@ -105,21 +90,25 @@ def test_label_propagation_on_two_clusters(spark):
         ("p", "q", 2),
     ]
     df = spark.createDataFrame(edges, "a string, b string, weight long")
-    got = {r.v: r.label for r in graph.label_propagation(df).collect()}
-    assert got == _python_label_propagation(edges)
-    assert got["a"] == got["b"] == got["c"] != got["x"] == got["y"] == got["z"]
-    assert got["p"] == got["q"]
+    got = {r.v: r.label for r in graph.communities(df).collect()}
+    assert got == dict(zip("abcxyzpq", "aaaxxxpp"))
+    assert graph.communities(df.limit(0)).count() == 0
 
 
-def test_communities_match_python(spark, folder):
+def test_stations_fall_into_several_communities(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
     counts = defaultdict(int)
     for s, d in _hop_pairs(folder):
         if s != d:
             counts[tuple(sorted((s, d)))] += 1
-    want = _python_label_propagation([(a, b, n) for (a, b), n in counts.items()])
     rows = analytics.movement_communities(spark, folder).collect()
-    assert {r.station_id: r.community for r in rows} == want
-    sizes = defaultdict(int)
-    for lbl in want.values():
-        sizes[lbl] += 1
-    assert all(r.n_stations == sizes[r.community] for r in rows)
+    labels = {r.station_id: r.community for r in rows}
+    sizes = Counter(labels.values())
+    assert set(labels) == {v for pair in counts for v in pair}
+    assert len(sizes) > 2 and all(r.n_stations == sizes[r.community] for r in rows)
+    assert _modularity([(a, b, n) for (a, b), n in counts.items()], labels) > 0.25
+
+
+def test_components_of_a_long_path(spark):
+    df = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.label for r in graph.connected_components(df).collect()} == {0}

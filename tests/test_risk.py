@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cellscope.operators import risk
 from cellscope.plans import analytics
 
 
@@ -24,3 +25,19 @@ def test_model_beats_base_rate_on_held_out_rows(spark, data_root):
     assert n > 1000
     assert model_loss < base_loss
     assert math.isfinite(model_loss)
+
+
+def test_a_log_without_failures_gives_the_overall_rate(spark, conn_rows):
+    rows = [{"start_ms": 1345478400000 + i, "station_id": f"s{i % 3}", "imsi": str(i), "outcome": "success", "log_set": "SET0821"} for i in range(50)]
+    got = risk.failure_risk(conn_rows(rows)).collect()
+    assert len(got) == 50 and all(0 < r.p_failure < 0.05 for r in got)
+    assert risk.failure_risk(conn_rows(rows).limit(0)).count() == 0
+
+
+def test_delivered_again_stays_on_one_side(spark, conn_rows):
+    rows = [
+        {"start_ms": 1345478400000 + i, "station_id": "s", "imsi": str(i), "outcome": "success", "log_set": log_set}
+        for i in range(200) for log_set in ("SET0820", "SET0821")
+    ]
+    sides = risk.labelled_connections(conn_rows(rows)).groupBy("imsi").agg(F.count_distinct("split").alias("n"))
+    assert sides.where("n > 1").count() == 0

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from cellscope.operators import sketches
 from cellscope.plans import analytics
 from oracle import duck
 
@@ -64,3 +65,12 @@ def test_response_quantiles_within_one_percent_rank(spark, folder):
         vals = values[(r.station_id, r.hour)]
         assert r.n_responses == len(vals)
         assert _rank_ok(vals, r.p50_response, 0.5) and _rank_ok(vals, r.p90_response, 0.9)
+
+
+def test_many_large_groups_stay_within_five_percent(spark):
+    """2,000 station-hours of 20,000 subscribers each."""
+    sessions = spark.range(40_000_000, numPartitions=16).selectExpr(
+        "CAST(id % 2000 AS STRING) AS station_id", "CAST(id AS STRING) AS imsi", "1345478400000L AS start_ms"
+    )
+    got = sketches.approx_station_hour_users(sessions).selectExpr("min(n_users_approx)", "max(n_users_approx)", "count(*)").first()
+    assert got[2] == 2000 and got[0] >= 19_000 and got[1] <= 21_000
