@@ -69,7 +69,9 @@ WITH new AS ({HOURLY_LOAD_SQL}),
      old AS (SELECT station_id, day, hour, arg_min(user_slots, line_no) AS user_slots FROM load_history GROUP BY ALL)
 SELECT * FROM new
 UNION ALL
-SELECT * FROM old WHERE NOT EXISTS
+SELECT * FROM old WHERE day NOT IN (
+  SELECT make_date(2012, CAST(substr(log_set, 4, 2) AS INTEGER), CAST(substr(log_set, 6, 2) AS INTEGER)) FROM conn_log)
+AND NOT EXISTS
   (SELECT 1 FROM new WHERE new.station_id = old.station_id AND new.day = old.day AND new.hour = old.hour)
 """
 
@@ -246,15 +248,20 @@ def merge_hourly(new: DataFrame, history: DataFrame) -> DataFrame:
 def hourly_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the site-box hourly load of ``conn_log`` into the history and return the merged table.
 
-    The merged table is written as a new generation; the next merge starts
-    from it, so merging the same results again gives the same table.
+    The log covers in full the days that name its log sets, so no earlier row
+    of those days stays, even for an hour without presence now.  The merged
+    table is written as a new generation; the next merge starts from it, so
+    merging the same results again gives the same table, and rows added to
+    ``load_history`` after the first merge don't enter.
     """
     base = workspace.job_dir(spark, "hourly_load_history", source=data_dir)
     previous = workspace.latest_generation(spark, base)
     history = (
         spark.read.schema(schemas.HOURLY).parquet(previous) if previous else load_history(spark, data_dir)
     )
-    merged = merge_hourly(pc.hourly_load(spark, data_dir), history)
+    month, day = (F.substring("log_set", at, 2).try_cast("int") for at in (4, 6))
+    covered = conn_log(spark, data_dir).select("log_set").distinct().select(F.make_date(F.lit(2012), month, day).alias("day"))
+    merged = merge_hourly(pc.hourly_load(spark, data_dir), history.join(covered, "day", "left_anti"))
     target = workspace.new_generation(base)
     merged.write.parquet(target)
     return spark.read.schema(schemas.HOURLY).parquet(target)
