@@ -9,14 +9,17 @@ sequence, if cutting is allowed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.tokens import encoding, texts_of
+
 PIECES_SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 #: Examples that wait at a time in a task; with their ids, a few tens of MB.
 POOL = 512
@@ -114,6 +117,21 @@ class _Packer:
         self.open = []
 
 
+def _packing(limits: tuple[int, int, int], cut: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The step of a task from batches of id, tokens and number of loss-bearing tokens to batches of pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _Packer(limits, cut, TaskContext.get().partitionId() << 33)
+        for batch in batches:
+            for at in range(0, batch.num_rows, POOL):
+                part = batch.slice(at, POOL)
+                packer.add(list(zip(*(c.to_pylist() for c in part.columns))))
+                yield from _batches(packer.drain(POOL, POOL_TOKENS))
+        yield from _batches(packer.finish())
+
+    return run
+
+
 def pack(
     examples: DataFrame, max_tokens: int = 4096, max_segments: int = 1024, max_loss_tokens: int = 4096, cut: bool = True
 ) -> DataFrame:
@@ -130,23 +148,27 @@ def pack(
     two.  Without it, only an example too long for an empty sequence is cut.
     Examples without tokens have no piece; repeated rows are packed each.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer((max_tokens, max_segments, max_loss_tokens), cut, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            for at in range(0, batch.num_rows, POOL):
-                part = batch.slice(at, POOL)
-                packer.add(list(zip(*(c.to_pylist() for c in part.columns))))
-                yield from _batches(packer.drain(POOL, POOL_TOKENS))
-        yield from _batches(packer.finish())
-
     size = F.octet_length("tokens") / 4
     rows = examples.select(
         F.col("doc_id").cast("long"),
         F.coalesce("tokens", F.lit(b"")).alias("tokens"),
         F.coalesce(F.col("loss_tokens").cast("long"), size.cast("long"), F.lit(0)).alias("loss_tokens"),
     )
-    return rows.mapInArrow(run, PIECES_SCHEMA)
+    return rows.mapInArrow(_packing((max_tokens, max_segments, max_loss_tokens), cut), PIECES_SCHEMA)
+
+
+def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096, max_segments: int = 1024) -> DataFrame:
+    """Pieces as of :func:`pack` of whole texts, each followed by ``end_id``, all of whose tokens bear loss.
+
+    A text is encoded and packed in the same task, so its ids don't travel in
+    between.  A null text holds the end id alone.
+    """
+    encode, place = encoding(tokenizer, end_id), _packing((max_tokens, max_segments, max_tokens), cut=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return place(b.append_column("loss_tokens", pc.divide(pc.binary_length(b.column(1)), 4)) for b in encode(batches))
+
+    return texts_of(docs).mapInArrow(run, PIECES_SCHEMA)
 
 
 def _batches(pieces: Iterator[tuple], rows: int = 2000) -> Iterator[pa.RecordBatch]:

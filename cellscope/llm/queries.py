@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cellscope.llm import compression, exact_dedup, mixing, near_dedup, packing, quality, token_counts, token_files, toxicity, warc
 from cellscope.llm.files import new_folder
 from cellscope.llm.labelled import held_out
-from cellscope.llm.tokens import MEMO_WORDS, tokenized
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
@@ -66,9 +65,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return _packed(_table(spark, data_dir, "documents"), tokenizer_dir, end_id)
 
 
-def _packed(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2, memo_words: int = MEMO_WORDS) -> DataFrame:
-    tokens = tokenized(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id, memo_words)
-    pieces = packing.pack(tokens.withColumn("loss_tokens", F.lit(None)))
+def _packed(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    pieces = packing.pack_texts(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id)
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
 
 
@@ -139,5 +137,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of training sequences, packed in the order in which documents come."""
-    # Executors that ran the earlier stages have less memory to spare.
-    return _packed(docs, memo_words=MEMO_WORDS // 3)
+    return _packed(docs)

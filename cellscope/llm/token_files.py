@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import simple8b
 from cellscope.llm.files import locate, one_per_task, write_files
-from cellscope.llm.tokens import tokenized
+from cellscope.llm.tokens import encoding, texts_of
 
 MAGIC = b"S8BTOK01"
 FOOTER = struct.Struct("<5q8s")  # words, blocks, documents, ids, ids per block, magic
 #: Ids encoded or decoded at a time: whole blocks, a few tens of MB of working memory.
 RUN_IDS = 512 * simple8b.BLOCK
-#: Words that a worker remembers while it also sorts texts and codes ids.
-MEMO_WORDS = 500_000
 
 
 def _write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -> dict | None:
@@ -74,10 +72,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no id")).cast("long")).alias("doc_id"),
         "text",
     )
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return write_files(
-        tokenized(ordered, tokenizer, end_id, MEMO_WORDS), folder, ".s8b", _write, "first_id long, n_docs long, n_ids long"
-    )
+    ordered = texts_of(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    encode = encoding(tokenizer, end_id)
+
+    def write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -> dict | None:
+        return _write(encode(batches), store, path)
+
+    return write_files(ordered, folder, ".s8b", write, "first_id long, n_docs long, n_ids long")
 
 
 def read_file(store: fs.FileSystem, path: str) -> Iterator[tuple[int, int, bytes]]:

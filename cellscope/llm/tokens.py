@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,28 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Punctuation without the apostrophe, which begins contractions.
 SIGNS = r".,;:!?#$%&*|<>()/\"-"
-#: Words a worker remembers before it starts afresh; about 200 MB.
-MEMO_WORDS = 1_000_000
-#: Characters of text handled at a time.
-SLICE_CHARS = 2_000_000
+#: Words a worker remembers before it starts afresh; about 100 MB.
+MEMO_WORDS = 500_000
+#: Bytes of ids handed on at a time.
+SLICE_BYTES = 4_000_000
 
 TOKENS_SCHEMA = "doc_id long, tokens binary"
 
 
+class _Memo(dict):
+    """Ids by word; a missing word is encoded and kept, and a full memo starts afresh."""
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        self.encode, self.most = encode, most
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, equal to encoding each whole text.
 
@@ -50,27 +64,19 @@ class WordEncoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         known = re.compile(f"[ \n{SIGNS}{LETTERS}]").match
         self._bytes = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(256) if known(chr(c))}
-        self.memo_words = memo_words
-        self.memo: dict[str, bytes] = {}
+        self.memo = _Memo(self._encode_word, memo_words)
 
     def _encode_word(self, word: str) -> bytes:
         pieces = self._pieces(word)
         if sum(map(len, pieces)) < len(word):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return b"".join([self.memo.get(p) or self._encode_piece(p) for p in pieces])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        text = (piece.lower() if self.lowers else piece).translate(self._bytes)
+        if len(pieces) > 1:
+            return b"".join([self.memo[p] for p in pieces])
+        text = (word.lower() if self.lowers else word).translate(self._bytes)
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(text)])
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        words = [self._split(t) for t in texts]
-        new = set().union(*words) - self.memo.keys()
-        if len(self.memo) + len(new) > self.memo_words:
-            self.memo.clear()
-            new = set().union(*words)
-        self.memo.update((w, self._encode_word(w)) for w in new)
-        return [b"".join(map(self.memo.__getitem__, ws)) for ws in words]
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.memo.__getitem__, self._split(text)))
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -84,17 +90,32 @@ def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     return _encoders[path]
 
 
-def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """Runs of texts of about ``chars`` characters together; a null text is empty."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def encoding(path: str, end_id: int, memo_words: int = MEMO_WORDS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The step of a task from batches of ids and texts to batches of ``doc_id, tokens``, a few MB each."""
+    end = np.array([end_id], dtype="<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(path, memo_words).encode
+        for batch in batches:
+            at, part, size = 0, [], 0
+            for text in batch.column(1):
+                part.append(encode(text.as_py() or "") + end)
+                size += len(part[-1])
+                if size >= SLICE_BYTES:
+                    yield _rows(batch.column(0).slice(at, len(part)), part)
+                    at, part, size = at + len(part), [], 0
+            yield _rows(batch.column(0).slice(at), part)
+
+    return run
+
+
+def _rows(ids: pa.Array, tokens: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The two columns that :func:`encoding` reads."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def tokenized(docs: DataFrame, path: str, end_id: int, memo_words: int = MEMO_WORDS) -> DataFrame:
@@ -104,15 +125,4 @@ def tokenized(docs: DataFrame, path: str, end_id: int, memo_words: int = MEMO_WO
     has the end id alone; other columns are ignored.  ``path`` is the file of
     a byte-level BPE tokenizer, readable on every executor.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path, memo_words).encode
-        for batch in batches:
-            at = 0
-            for part in slices(batch.column(1).to_pylist()):
-                ids = pa.array([x + end for x in encode(part)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), ids], ["doc_id", "tokens"])
-                at += len(part)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, TOKENS_SCHEMA)
+    return texts_of(docs).mapInArrow(encoding(path, end_id, memo_words), TOKENS_SCHEMA)

@@ -35,7 +35,7 @@ def test_small_memo_gives_the_same_ids(tokenizers_dir, prose):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     texts = [prose(50, i) for i in range(20)]
     small, large = WordEncoder(path, memo_words=10), WordEncoder(path)
-    assert [small.encode([t])[0] for t in texts] == large.encode(texts)
+    assert list(map(small.encode, texts)) == list(map(large.encode, texts))
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -100,6 +100,16 @@ def test_packing_keeps_every_token_and_pads_nothing(spark):
         assert length <= 512 and length & (length - 1) == 0
 
 
+def test_packed_texts_hold_their_ids(spark, documents, clashing, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    tokens = {}
+    for p in sorted(packing.pack_texts(clashing(documents(TEXTS)), path, 2).collect(), key=lambda p: (p.doc_id, p.start)):
+        tokens.setdefault(p.doc_id, []).extend(np.frombuffer(p.tokens, "<u4").tolist())
+        assert p.offset + p.length <= 4096
+    assert tokens == dict(enumerate(ids_of(path, TEXTS, 2)))
+    assert packing.pack_texts(documents([]), path, 2).count() == 0
+
+
 def test_packing_holds_all_limits_together(spark):
     """Instruction examples: a prompt without loss and an answer with it."""
     rng = random.Random(2)
