@@ -24,13 +24,16 @@ def encode(values: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarr
     n = len(values)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    at = np.arange(n)
-    left = np.minimum(block - at % block, n - at)  # values up to the end of the block
     choice = np.full(n, ESCAPE, np.uint8)
+    place, held = np.arange(n), values  # of the values that are narrow enough
     for s in range(len(COUNTS) - 1, -1, -1):  # a later, fuller selector replaces an earlier one
-        wide = values >> np.uint64(WIDTHS[s]) != 0
-        next_wide = np.minimum.accumulate(np.where(wide, at, n)[::-1])[::-1]
-        choice[np.minimum(next_wide - at, left) >= COUNTS[s]] = s
+        narrow = held >> np.uint64(WIDTHS[s]) == 0
+        if not narrow.all():
+            place, held = place[narrow], held[narrow]
+        more = COUNTS[s] - 1
+        first = place[: max(len(place) - more, 0)]
+        in_a_row = first[place[more:] - first == more]
+        choice[in_a_row[in_a_row % block + more < block]] = s
     taken = np.append(COUNTS, [0, 1])[choice]
     # Follow the words of all blocks side by side.
     place, ends, steps = np.arange(0, n, block), np.minimum(np.arange(0, n, block) + block, n), []

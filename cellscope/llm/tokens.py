@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Punctuation without the apostrophe, which begins contractions.
 SIGNS = r".,;:!?#$%&*|<>()/\"-"
-#: Words a worker remembers before it starts afresh; about 100 MB.
+#: Words a worker remembers before it starts afresh; about 150 MB.
 MEMO_WORDS = 500_000
 #: Bytes of ids handed on at a time.
 SLICE_BYTES = 4_000_000
@@ -29,13 +29,17 @@ SLICE_BYTES = 4_000_000
 TOKENS_SCHEMA = "doc_id long, tokens binary"
 
 
+#: Finds a blank before a control character, another blank or the first byte of any other white space.
+_maybe_wide_gap = re.compile(rb" [\x00-\x20\x7f\xc2\xe1-\xe3]").search
+
+
 class _Memo(dict):
     """Ids by word; a missing word is encoded and kept, and a full memo starts afresh."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int):
+    def __init__(self, encode: Callable, most: int):
         self.encode, self.most = encode, most
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str | bytes) -> bytes:
         ids = self.encode(word)
         if len(self) >= self.most:
             self.clear()
@@ -59,24 +63,34 @@ class WordEncoder:
         # A tokenizer that drops white space can be cut at any of it; one that keeps
         # it attaches a single blank to the word behind.
         self.drops_space, self.lowers = ids(" a") == ids("a"), ids("A") == ids("a")
-        self._split = re.compile(r"[^ \t-\r]+").findall if self.drops_space else re.compile(r"(?= \S)").split
+        self._blank = "" if self.drops_space else " "
         self._pieces = re.compile(f" ?[{LETTERS}]+| ?[{SIGNS}]+|\n(?=\\S)").findall
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         known = re.compile(f"[ \n{SIGNS}{LETTERS}]").match
         self._bytes = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(256) if known(chr(c))}
-        self.memo = _Memo(self._encode_word, memo_words)
+        self._tokenize = self.tokenizer.model.tokenize
+        self._of_piece = _Memo(self._encode_piece, memo_words)
+        self._of_word = _Memo(lambda word: self._encode_word(self._blank + word.decode()), memo_words)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        text = (piece.lower() if self.lowers else piece).translate(self._bytes)
+        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenize(text)])
 
     def _encode_word(self, word: str) -> bytes:
         pieces = self._pieces(word)
         if sum(map(len, pieces)) < len(word):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(pieces) > 1:
-            return b"".join([self.memo[p] for p in pieces])
-        text = (word.lower() if self.lowers else word).translate(self._bytes)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(text)])
+        return b"".join([self._of_piece[p] for p in pieces])
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.memo.__getitem__, self._split(text)))
+    def encode(self, text: bytes) -> bytes:
+        """Ids of a whole text, given in UTF-8."""
+        if self.drops_space:
+            return b"".join(map(self._of_word.__getitem__, text.split()))  # bytes split at ASCII white space only
+        if _maybe_wide_gap(text):
+            first, *rest = (x.encode() for x in re.split(r" (?=\S)", text.decode()))
+        else:
+            first, *rest = text.split(b" ")
+        return self._encode_word(first.decode()) + b"".join(map(self._of_word.__getitem__, rest))
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -99,7 +113,7 @@ def encoding(path: str, end_id: int, memo_words: int = MEMO_WORDS) -> Callable[[
         for batch in batches:
             at, part, size = 0, [], 0
             for text in batch.column(1):
-                part.append(encode(text.as_py() or "") + end)
+                part.append(encode(text.as_py() or b"") + end)
                 size += len(part[-1])
                 if size >= SLICE_BYTES:
                     yield _rows(batch.column(0).slice(at, len(part)), part)
@@ -115,7 +129,7 @@ def _rows(ids: pa.Array, tokens: list[bytes]) -> pa.RecordBatch:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The two columns that :func:`encoding` reads."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
 
 
 def tokenized(docs: DataFrame, path: str, end_id: int, memo_words: int = MEMO_WORDS) -> DataFrame:

@@ -13,7 +13,7 @@ from cellscope.llm.tokens import WordEncoder, tokenized
 
 TEXTS = [
     None, "", " ", "  two  blanks ", "It's Élan, naïve—yes!!\nNew\r\n\n line\t\x1ctab", "ΣΑΣ 漢字 é 　 x", "a" * 5000,
-    "<|endoftext|> is text", "x%%% y&&& 12345 3.14", "word " * 20_000, "same", "same",
+    "<|endoftext|> is text", " a   b \n\n \nc ¿d\u3000 e \x85f \x1cg ", "\n x\xa0 \xa0y ", "x%%% y&&& 12345 3.14", "word " * 20_000, "same", "same",
 ]
 
 
@@ -33,7 +33,7 @@ def test_ids_equal_whole_text_encoding(spark, documents, clashing, tokenizers_di
 
 def test_small_memo_gives_the_same_ids(tokenizers_dir, prose):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
-    texts = [prose(50, i) for i in range(20)]
+    texts = [prose(50, i).encode() for i in range(20)]
     small, large = WordEncoder(path, memo_words=10), WordEncoder(path)
     assert list(map(small.encode, texts)) == list(map(large.encode, texts))
 
@@ -139,7 +139,7 @@ def test_counts_of_the_model_file(spark, documents, clashing, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
     counter = token_counts.UnigramCounter.from_file(path)
     got = {r.doc_id: r.n_tokens for r in token_counts.with_token_counts(clashing(documents(TEXTS)), path).collect()}
-    assert got[0] == got[1] == 0 and got[10] == got[11] > 0
+    assert got[0] == got[1] == 0 and got[len(TEXTS) - 2] == got[len(TEXTS) - 1] > 0
     for i, text in enumerate(TEXTS):
         if text and len(text) < 1000:  # the whole text at once gives the same as word by word
             assert got[i] == counter.count_part(token_counts.BLANK + text.replace(" ", token_counts.BLANK))
