@@ -54,13 +54,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = checkpointed(adj.groupBy("v").agg(F.least(F.col("v"), F.min("u")).alias("label")))
     changed = True
     while changed:
-        from_neighbours = adj.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
-        best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
+        from_neighbours = adj.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label", F.lit(None).alias("old"))
+        # The label before travels along, so that seeing whether any fell needs no join.
+        both = from_neighbours.unionByName(labels.withColumn("old", F.col("label")))
+        best = both.groupBy("v").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         hop = best.select(F.col("v").alias("label"), F.col("label").alias("_via"))
-        jumped = best.join(hop, "label", "left").select("v", F.least(F.col("label"), F.col("_via")).alias("label"))
-        old, labels = labels, checkpointed(jumped)
-        fell = labels.join(old.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
-        changed = not fell.isEmpty()
+        jumped = best.join(hop, "label", "left").select("v", F.least(F.col("label"), F.col("_via")).alias("label"), "old")
+        moved = checkpointed(jumped)
+        labels, changed = moved.select("v", "label"), not moved.where("label < old").isEmpty()
     return labels
 
 
