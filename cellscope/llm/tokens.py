@@ -21,8 +21,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Punctuation without the apostrophe, which begins contractions.
 SIGNS = r".,;:!?#$%&*|<>()/\"-"
-#: Words a worker remembers before it starts afresh; about 150 MB.
-MEMO_WORDS = 500_000
+#: Words a worker remembers before it starts afresh; about 200 MB.
+MEMO_WORDS = 750_000
 #: Bytes of ids handed on at a time.
 SLICE_BYTES = 4_000_000
 
