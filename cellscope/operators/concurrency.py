@@ -13,12 +13,12 @@ whose offset is a whole number of quarter hours.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope import schemas
 from cellscope.functions.geo import in_box
-from cellscope.functions.timecols import floor_div, local_wallclock
+from cellscope.functions.timecols import floor_div, local_hour, local_wallclock
 
 QUARTER_MS = 900_000
 
@@ -364,3 +364,40 @@ def hourly_load_profile(hourly: DataFrame) -> DataFrame:
         F.avg("user_slots").alias("mean_user_slots"),
         F.max("user_slots").alias("max_user_slots"),
     )
+
+
+def hourly_load_by_weekday(hourly: DataFrame, covered: DataFrame) -> DataFrame:
+    """Mean hourly load per station, weekday (1 = Monday) and hour over the ``covered`` days (distinct ``day``).
+
+    A covered day without load counts as 0, and load on any other day is ignored.
+    """
+    weekday = (F.weekday("day") + 1).cast("int").alias("weekday")
+    days = covered.groupBy(weekday).agg(F.count(F.lit(1)).alias("n_days"))
+    sums = hourly.join(covered, "day", "left_semi").groupBy("station_id", weekday, "hour").agg(F.sum("user_slots").alias("_sum"))
+    return sums.join(days, "weekday").select(
+        "station_id", "weekday", "hour", "n_days", (F.col("_sum") / F.col("n_days")).alias("mean_user_slots")
+    )
+
+
+def stays(sessions: DataFrame) -> DataFrame:
+    """``station_id, imsi, start_ms, end_ms``: sessions of a subscriber on a station that share an instant, merged.
+
+    Sessions that start together are merged before the shuffle by subscriber and station.
+    """
+    starts = usable_sessions(sessions).groupBy("station_id", "imsi", "start_ms").agg(F.max("end_ms").alias("end_ms"))
+    in_time = Window.partitionBy("station_id", "imsi").orderBy("start_ms")
+    before = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = starts.withColumn("_new", F.when(F.col("start_ms") <= before, 0).otherwise(1))
+    return (
+        begins.withColumn("_stay", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("station_id", "imsi", "_stay")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
+        .drop("_stay")
+    )
+
+
+def dwell_time(merged: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Number and mean length of stays per station and local hour of day in which they start."""
+    return merged.groupBy("station_id", local_hour("start_ms", tz).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_stays"), F.avg(F.col("end_ms") - F.col("start_ms")).alias("mean_stay_ms")
+    )

@@ -111,6 +111,11 @@ def station_hops(
     return hops
 
 
+def hops_within(hops: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Hops whose two sightings lie at most ``max_gap_ms`` apart; the rest are dropped, not paired anew."""
+    return hops.where(F.col("dst_ms") - F.col("src_ms") <= F.lit(max_gap_ms))
+
+
 def hop_distances(hops: DataFrame, axis_zero: bool = True) -> DataFrame:
     """Add ``distance_km``: great-circle km, rounded to 6 decimals (see ``hop_distance_km``)."""
     return hops.withColumn(
@@ -199,3 +204,19 @@ def heavy_hitter_edges(hops: DataFrame, share: float = 0.001) -> DataFrame:
     pairs = checkpointed(pairs)
     total = pairs.agg(F.sum("n_hops_approx")).first()[0] or 0
     return pairs.where(F.col("n_hops_approx") >= F.lit(share * total))
+
+
+def subscriber_day_mobility(sightings: DataFrame, hops: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Per subscriber and local day: sightings, distinct stations and kilometres travelled from them.
+
+    Takes distinct sightings and their hops with ``distance_km``; a hop counts
+    on the day it starts.  Both are summed per station first, which bounds
+    the rows of a busy subscriber and makes the distinct count a plain count.
+    """
+    seen = sightings.select("imsi", "start_ms", "station_id", F.lit(1).alias("n"), F.lit(0.0).alias("km"))
+    moved = hops.select("imsi", F.col("src_ms"), F.col("src"), F.lit(0), F.col("distance_km"))
+    day = local_wallclock("start_ms", tz).cast("date").alias("day")
+    per_station = seen.union(moved).groupBy("imsi", day, "station_id").agg(F.sum("n").alias("n"), F.sum("km").alias("km"))
+    return per_station.groupBy("imsi", "day").agg(
+        F.sum("n").alias("n_sightings"), F.count(F.lit(1)).alias("n_stations"), F.round(F.sum("km"), 6).alias("distance_km")
+    )

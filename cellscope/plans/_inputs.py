@@ -11,6 +11,10 @@ def conn_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_conn_log(spark, tables.table_path(data_dir, "conn_log"))
 
 
+def conn_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_conn_log(spark, tables.table_path(data_dir, "conn_archive"))
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_raw_lines(spark, tables.table_path(data_dir, "raw_lines"))
 

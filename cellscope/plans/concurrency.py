@@ -9,11 +9,12 @@ seconds one by one, where the Spark plan expands whole slot ranges.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellscope import schemas
 from cellscope.functions.geo import in_box
 from cellscope.operators import concurrency as cc
-from cellscope.plans._inputs import conn_log
+from cellscope.plans._inputs import conn_archive, conn_log
 
 DEFAULT_MAX_SESSION_MS = 2 * 3_600_000
 
@@ -48,6 +49,26 @@ FROM (SELECT DISTINCT station_id, imsi, slot FROM ({_PRESENCE_SQL.format(session
 GROUP BY ALL
 """
 
+HOURLY_LOAD_BY_DAY_OF_WEEK_SQL = f"""
+WITH covered AS (SELECT DISTINCT CAST(strptime('2012' || substr(log_set, 4), '%Y%m%d') AS DATE) AS day FROM conn_archive),
+     days AS (SELECT isodow(day) AS weekday, count(*) AS n_days FROM covered GROUP BY ALL)
+SELECT station_id, CAST(weekday AS INTEGER) AS weekday, hour, n_days, sum(user_slots) / n_days AS mean_user_slots
+FROM ({HOURLY_LOAD_SQL.replace("conn_log", "conn_archive")}) JOIN covered USING (day) JOIN days ON weekday = isodow(day)
+GROUP BY station_id, weekday, hour, n_days
+"""
+
+STATION_DWELL_TIME_SQL = f"""
+WITH starts AS (SELECT *, max(end_ms) OVER (PARTITION BY station_id, imsi ORDER BY start_ms, end_ms
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+                FROM ({_ALL_SESSIONS_SQL})),
+     numbered AS (SELECT *, sum(CASE WHEN start_ms <= before THEN 0 ELSE 1 END)
+                              OVER (PARTITION BY station_id, imsi ORDER BY start_ms, end_ms ROWS UNBOUNDED PRECEDING) AS stay
+                  FROM starts),
+     stays AS (SELECT station_id, imsi, min(start_ms) AS start_ms, max(end_ms) AS end_ms FROM numbered GROUP BY station_id, imsi, stay)
+SELECT station_id, CAST(hour({_local("start_ms")}) AS INTEGER) AS hour, count(*) AS n_stays, avg(end_ms - start_ms) AS mean_stay_ms
+FROM stays GROUP BY ALL
+"""
+
 HOURLY_LOAD_PER_LOG_SET_SQL = f"""
 SELECT log_set, station_id, CAST({_SLOT_LOCAL} AS DATE) AS day, CAST(hour({_SLOT_LOCAL}) AS INTEGER) AS hour,
        CAST(count(*) AS BIGINT) AS user_slots
@@ -135,6 +156,22 @@ def hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.hourly_load_profile(hourly_load(spark, data_dir))
 
 
+def hourly_load_by_day_of_week(spark: SparkSession, data_dir: str, year: int = 2012) -> DataFrame:
+    """Site-box hourly load of the archive averaged over days of the same weekday, for capacity planning.
+
+    The days covered are those that name a log set (``SETmmdd`` of ``year``).
+    """
+    archive = conn_archive(spark, data_dir)
+    day = F.to_date(F.concat(F.lit(str(year)), F.substring("log_set", 4, 4)), "yyyyMMdd")
+    hourly = cc.hourly_load_of_sessions(cc.region_sessions(archive))
+    return cc.hourly_load_by_weekday(hourly, archive.select(day.alias("day")).distinct())
+
+
+def station_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local hour of day, how long subscribers stay connected without a break."""
+    return cc.dwell_time(cc.stays(conn_log(spark, data_dir)))
+
+
 def hourly_load_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load where a session counts in every slot its interval overlaps."""
     return cc.hourly_load_of_sessions(site_sessions(spark, data_dir), coverage="overlap")

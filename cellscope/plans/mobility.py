@@ -66,6 +66,12 @@ SELECT *, {_WEIGHT} FROM (
   FROM ({_HOPS_TEMPLATE.format(keep="log_set,")}) GROUP BY ALL)
 """
 
+EDGE_WEIGHTS_TIME_GAP_SQL = f"""
+SELECT *, {_WEIGHT} FROM (
+  SELECT src, dst, distance_km, CAST(count(*) AS BIGINT) AS n_hops
+  FROM ({HOP_DISTANCES_SQL}) WHERE dst_ms - src_ms <= 14400000 GROUP BY ALL)
+"""
+
 FREQUENT_EDGES_SQL = f"SELECT * FROM ({EDGE_TRAFFIC_SQL}) WHERE n_hops >= 5"
 
 FREQUENT_WEIGHTED_EDGES_SQL = f"SELECT * FROM ({EDGE_WEIGHTS_SQL}) WHERE n_hops >= 5"
@@ -82,6 +88,15 @@ SELECT CAST({_LOCAL_START} AS DATE) AS day, CAST(hour({_LOCAL_START}) AS INTEGER
 FROM ({REGION_SIGHTINGS_SQL}) GROUP BY ALL
 """
 
+SUBSCRIBER_DAY_MOBILITY_SQL = f"""
+SELECT seen.imsi, seen.day, n_sightings, n_stations, round(coalesce(km, 0), 6) AS distance_km
+FROM (SELECT imsi, CAST({_LOCAL_START} AS DATE) AS day, count(*) AS n_sightings, count(DISTINCT station_id) AS n_stations
+      FROM ({DISTINCT_SIGHTINGS_SQL}) GROUP BY ALL) seen
+LEFT JOIN (SELECT imsi, CAST({_LOCAL_START.replace("start_ms", "src_ms")} AS DATE) AS day, sum(distance_km) AS km
+           FROM ({HOP_DISTANCES_SQL}) GROUP BY ALL) moved
+ON seen.imsi = moved.imsi AND seen.day = moved.day
+"""
+
 USER_TRAJECTORIES_SQL = f"""
 SELECT imsi, list({{'start_ms': start_ms, 'station_id': station_id, 'lon': lon, 'lat': lat}}
                   ORDER BY start_ms, station_id, lon, lat) AS path
@@ -140,6 +155,17 @@ def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return mob.edge_weights(edge_traffic(spark, data_dir))
 
 
+def edge_weights_time_gap(spark: SparkSession, data_dir: str, max_gap_ms: int = 4 * 3_600_000) -> DataFrame:
+    """The weighted graph without hops over a longer silence, such as a night, which says little of movement."""
+    near = mob.hops_within(hops(spark, data_dir), max_gap_ms)
+    return mob.edge_weights(mob.edge_traffic(mob.hop_distances(near)))
+
+
+def subscriber_day_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each subscriber moved in the city each local day, and at how many stations."""
+    return mob.subscriber_day_mobility(distinct_sightings(spark, data_dir), hop_distances(spark, data_dir))
+
+
 def edge_weights_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted graph without self-loops, distance 0 only for the same station or point."""
     corrected = mob.hop_distances(hops(spark, data_dir, self_loops=False), axis_zero=False)

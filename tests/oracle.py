@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("conn_log", "raw_lines", "station_kpi", "station_hour_kpi", "load_history")
+TABLES = ("conn_log", "conn_archive", "raw_lines", "station_kpi", "station_hour_kpi", "load_history")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
