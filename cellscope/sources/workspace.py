@@ -13,9 +13,11 @@ import tempfile
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints."""
@@ -102,12 +104,16 @@ def latest_generation(spark: SparkSession, base: str, marker: str = "_SUCCESS")
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder: cuts lineage and fixes the rows.
 
-    The rows are cached while the checkpoint is written, so the plan runs
-    once rather than once to count and again to write.
+    The checkpoint replaces the shuffles that led to it, so their files go as
+    soon as it is written.  Otherwise those of all steps of an iterative job
+    would stay on the executors' disks until the driver collects garbage.
     """
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        return cached.checkpoint(eager=True)
+        # A query takes the setting when it is planned, hence the new one.
+        return df.select("*").checkpoint(eager=True)
     finally:
-        cached.unpersist()
+        spark.conf.set(CLEAN_SHUFFLES, before)
