@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.llm.tokens import encoding, texts_of
+from cellscope.llm.tokens import MEMO_WORDS, encoding, texts_of
 
 PIECES_SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 #: Examples that wait at a time in a task; with their ids, a few tens of MB.
@@ -157,13 +157,16 @@ def pack(
     return rows.mapInArrow(_packing((max_tokens, max_segments, max_loss_tokens), cut), PIECES_SCHEMA)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096, max_segments: int = 1024) -> DataFrame:
+def pack_texts(
+    docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int = 4096, max_segments: int = 1024, memo_words: int = MEMO_WORDS
+) -> DataFrame:
     """Pieces as of :func:`pack` of whole texts, each followed by ``end_id``, all of whose tokens bear loss.
 
     A text is encoded and packed in the same task, so its ids don't travel in
-    between.  A null text holds the end id alone.
+    between.  A null text holds the end id alone.  A worker remembers the ids
+    of ``memo_words`` words; fewer take less memory and more time.
     """
-    encode, place = encoding(tokenizer, end_id), _packing((max_tokens, max_segments, max_tokens), cut=True)
+    encode, place = encoding(tokenizer, end_id, memo_words), _packing((max_tokens, max_segments, max_tokens), cut=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return place(b.append_column("loss_tokens", pc.divide(pc.binary_length(b.column(1)), 4)) for b in encode(batches))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from cellscope.llm import compression, exact_dedup, mixing, near_dedup, packing, quality, token_counts, token_files, toxicity, warc
 from cellscope.llm.files import new_folder
 from cellscope.llm.labelled import held_out
+from cellscope.llm.tokens import MEMO_WORDS
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+#: Words remembered while packing in a pipeline, whose earlier stages have already filled the executors' heaps.
+PIPELINE_MEMO_WORDS = 150_000
 
 #: Exact copies: of equal texts the row with the largest id stays.
 EXACT_COPIES_SQL = """
@@ -65,8 +68,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return _packed(_table(spark, data_dir, "documents"), tokenizer_dir, end_id)
 
 
-def _packed(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
-    pieces = packing.pack_texts(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id)
+def _packed(docs: DataFrame, tokenizer_dir: str | None = None, end_id: int = 2, memo_words: int = MEMO_WORDS) -> DataFrame:
+    pieces = packing.pack_texts(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"), end_id, memo_words=memo_words)
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
 
 
@@ -137,4 +140,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of training sequences, packed in the order in which documents come."""
-    return _packed(docs)
+    return _packed(docs, memo_words=PIPELINE_MEMO_WORDS)
