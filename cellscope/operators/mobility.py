@@ -220,3 +220,23 @@ def subscriber_day_mobility(sightings: DataFrame, hops: DataFrame, tz: str = sch
     return per_station.groupBy("imsi", "day").agg(
         F.sum("n").alias("n_sightings"), F.count(F.lit(1)).alias("n_stations"), F.round(F.sum("km"), 6).alias("distance_km")
     )
+
+
+def commuter_flows(sightings: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Subscribers by the station they live near and the one they work near: ``home, work, n_users``.
+
+    Home is where a subscriber is seen on the most days between 20:00 and
+    07:00, work on the most working days between 9:00 and 18:00; equal counts
+    go to the smallest station id.  Subscribers without either are left out.
+    """
+    local = local_wallclock("start_ms", tz)
+    hour = F.hour(local)
+    at_work = hour.between(9, 17) & (F.weekday(local) < 5)
+    role = F.when((hour >= 20) | (hour <= 6), "home").when(at_work, "work")
+    seen = sightings.select("imsi", "station_id", local.cast("date").alias("day"), role.alias("role")).where("role IS NOT NULL")
+    days = seen.distinct().groupBy("imsi", "station_id", "role").agg(F.count(F.lit(1)).alias("n_days"))
+    best = F.struct(-F.col("n_days"), "station_id")
+    places = days.groupBy("imsi").agg(
+        *(F.min(F.when(F.col("role") == name, best))["station_id"].alias(name) for name in ("home", "work"))
+    )
+    return places.where("home IS NOT NULL AND work IS NOT NULL").groupBy("home", "work").agg(F.count(F.lit(1)).alias("n_users"))

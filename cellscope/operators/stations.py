@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope import schemas
-from cellscope.functions.timecols import hour_of_day_fixed, local_wallclock
+from cellscope.functions.timecols import floor_div, hour_of_day_fixed, local_wallclock
 from cellscope.operators.ordering import global_rank, nth, top_k
 
 def rank_order() -> list[Column]:
@@ -193,3 +193,41 @@ def station_position_variants(sessions: DataFrame) -> DataFrame:
         (F.col("n_rows") / F.sum("n_rows").over(station)).alias("share"),
         F.count(F.lit(1)).over(station).alias("n_positions"),
     )
+
+
+def quality_change(before: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each station's success in ``sessions`` against its earlier daily summaries, with the z score of the change.
+
+    Of a day's repeated summary rows the first in file order counts.  The z
+    score is that of two proportions; it is NULL where all or no connections
+    succeeded.  Stations missing on either side are left out.
+    """
+    day = before.groupBy("station_id", "day").agg(F.min_by(F.struct("n_conn", "success_rate"), "line_no").alias("_d"))
+    weight, rate = F.col("_d.n_conn"), F.col("_d.success_rate")
+    earlier = day.where(rate.isNotNull() & (weight > 0)).groupBy("station_id").agg(
+        F.sum(weight).cast("long").alias("n_before"), (F.sum(weight * rate) / F.sum(weight)).alias("success_before")
+    )
+    now = connections(sessions).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_now"), _share(F.col("outcome") == F.lit("success")).alias("success_now")
+    )
+    p = (F.col("n_before") * F.col("success_before") + F.col("n_now") * F.col("success_now")) / (F.col("n_before") + F.col("n_now"))
+    spread = F.sqrt(F.col("_p") * (1 - F.col("_p")) * (1 / F.col("n_before") + 1 / F.col("n_now")))
+    z = F.when((F.col("_p") > 0) & (F.col("_p") < 1), F.round((F.col("success_now") - F.col("success_before")) / spread, 6))
+    return earlier.join(now, "station_id").withColumn("_p", p).withColumn("z", z).drop("_p")
+
+
+def success_by_concurrency(sessions: DataFrame, load: DataFrame) -> DataFrame:
+    """Success rate of each station's connections by the number of subscribers present when they start.
+
+    ``load`` has ``station_id, slot, n_users``; a slot missing there has
+    nobody present.  Connections are counted per slot before they meet it.
+    """
+    succeeded = F.when(F.col("outcome") == F.lit("success"), 1).otherwise(0)
+    starts = connections(sessions).groupBy("station_id", floor_div("start_ms", schemas.SLOT_MS).alias("slot")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(succeeded).alias("_good")
+    )
+    return (
+        starts.join(load, ["station_id", "slot"], "left")
+        .groupBy("station_id", F.coalesce("n_users", F.lit(0).cast("long")).alias("n_users"))
+        .agg(F.sum("_n").alias("n_conn"), (F.sum("_good") / F.sum("_n")).alias("success_rate"))
+    )

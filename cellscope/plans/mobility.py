@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellscope import schemas
 from cellscope.operators import mobility as mob
-from cellscope.plans._inputs import conn_log
+from cellscope.plans._inputs import conn_archive, conn_log
 
 _IN_CITY = """imsi IS NOT NULL AND station_id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
     AND lat BETWEEN 30.15 AND 30.42 AND lon BETWEEN 120.02 AND 120.48"""
@@ -32,6 +32,21 @@ WHERE dst IS NOT NULL
 
 STATION_HOPS_SQL = _HOPS_TEMPLATE.format(keep="")
 
+COMMUTER_FLOWS_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT imsi, station_id, CAST(t AS DATE) AS day,
+         CASE WHEN hour(t) >= 20 OR hour(t) <= 6 THEN 'home'
+              WHEN hour(t) BETWEEN 9 AND 17 AND isodow(t) <= 5 THEN 'work' END AS role
+  FROM (SELECT *, (TIMESTAMP '1970-01-01' + to_milliseconds(start_ms)) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai' AS t
+        FROM conn_archive WHERE start_ms IS NOT NULL AND {_IN_CITY})),
+places AS (
+  SELECT imsi, role, station_id FROM seen WHERE role IS NOT NULL GROUP BY imsi, role, station_id
+  QUALIFY row_number() OVER (PARTITION BY imsi, role ORDER BY count(*) DESC, station_id) = 1)
+SELECT h.station_id AS home, w.station_id AS work, count(*) AS n_users
+FROM places h JOIN places w ON h.imsi = w.imsi AND h.role = 'home' AND w.role = 'work'
+GROUP BY ALL
+"""
+
 
 def _distance_sql(axis_zero: bool) -> str:
     moved = (
@@ -211,3 +226,8 @@ def transition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station pairs carrying at least 0.1% of all hops."""
     return mob.heavy_hitter_edges(hops(spark, data_dir), 0.001)
+
+
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers live near one station and work near another, from the archived weeks."""
+    return mob.commuter_flows(mob.region_sightings(conn_archive(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import stations as st
-from cellscope.plans import _inputs
+from cellscope.plans import _inputs, concurrency
 from cellscope.plans._inputs import conn_log, load_history
 
 _KPI_AGGS = """
@@ -117,6 +117,32 @@ READ_STATION_KPI_SQL = "SELECT * FROM station_kpi"
 READ_STATION_HOUR_KPI_SQL = "SELECT * FROM station_hour_kpi"
 READ_HOURLY_LOAD_SQL = "SELECT * FROM load_history"
 
+STATION_QUALITY_CHANGE_SQL = f"""
+WITH days AS (
+  SELECT * FROM station_kpi QUALIFY row_number() OVER (PARTITION BY station_id, day ORDER BY line_no) = 1),
+earlier AS (
+  SELECT station_id, CAST(sum(n_conn) AS BIGINT) AS n_before, sum(n_conn * success_rate) / sum(n_conn) AS success_before
+  FROM days WHERE success_rate IS NOT NULL AND n_conn > 0 GROUP BY station_id),
+latest AS (
+  SELECT station_id, count(*) AS n_now, avg(CASE WHEN outcome = 'success' THEN 1.0 ELSE 0.0 END) AS success_now
+  FROM ({_CONN}) GROUP BY station_id),
+pooled AS (
+  SELECT *, (n_before * success_before + n_now * success_now) / (n_before + n_now) AS p
+  FROM earlier JOIN latest USING (station_id))
+SELECT station_id, n_before, success_before, n_now, success_now,
+       CASE WHEN p > 0 AND p < 1
+            THEN round((success_now - success_before) / sqrt(p * (1 - p) * (1.0 / n_before + 1.0 / n_now)), 6) END AS z
+FROM pooled
+"""
+
+SUCCESS_BY_CONCURRENCY_SQL = f"""
+SELECT c.station_id, coalesce(l.n_users, 0) AS n_users, count(*) AS n_conn,
+       avg(CASE WHEN outcome = 'success' THEN 1.0 ELSE 0.0 END) AS success_rate
+FROM ({_CONN}) c
+LEFT JOIN ({concurrency.SLOT_CONCURRENCY_SQL}) l ON l.station_id = c.station_id AND l.slot = floor(c.start_ms / 10000)
+GROUP BY ALL
+"""
+
 
 def station_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: outcome shares, mean response, retransmission rate and connections from the log."""
@@ -233,3 +259,11 @@ def read_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, data_dir)
 
 
+def station_quality_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each station's connection success changed against the week before, and how far beyond chance."""
+    return st.quality_change(_inputs.station_kpi(spark, data_dir), conn_log(spark, data_dir))
+
+
+def success_by_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's success rate by the number of subscribers present when a connection starts."""
+    return st.success_by_concurrency(conn_log(spark, data_dir), concurrency.slot_concurrency(spark, data_dir))
