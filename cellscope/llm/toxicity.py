@@ -1,8 +1,8 @@
 """Toxicity scores by weak supervision.
 
 Many simple voters each say "toxic" or nothing: one for every stem of a small
-lexicon of insults, and one for every word beginning that the training labels
-show far more often in toxic texts.  A generative model estimates how often
+lexicon of insults, and one for every word or word beginning that the training
+labels show far more often in toxic texts.  A generative model estimates how often
 each voter speaks in toxic and in clean texts and how much voters repeat each
 other, and gives every training text a probability.  A linear classifier
 learns those probabilities and scores all texts.
@@ -25,7 +25,11 @@ from cellscope.llm.labelled import training_texts
 
 #: Insults that vote without any label, by their first letters.
 LEXICON = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathet", "worthl", "disgus", "clown", "imbec", "dumbas")
-STEM_LENGTHS = (4, 5, 6)
+#: Lengths of the beginnings that may vote, beside whole words of any length.
+STEM_LENGTHS = range(4, 13)
+#: Of beginnings found in the same texts, the one nearest to this length votes: shorter ones meet
+#: other words in new texts, and longer ones miss other endings.
+USUAL_LENGTH = 6
 #: Training texts at most, and voters at most.
 TRAINING_ROWS = 12_000
 VOTERS = 400
@@ -34,12 +38,21 @@ LEAST_EVIDENCE = 24.0
 #: How often a given label is right.
 TRUST = 0.95
 
-_words = re.compile(r"[^\W\d_]{4,}").findall
+#: Stems that a task counts before it hands them on; about 200 MB.
+HELD_STEMS = 1_000_000
+
+_words = re.compile(r"[^\W\d_]+").findall
+
+
+def _ended_words(text: str | None) -> set[str]:
+    """The text's words, each with a blank that marks its end."""
+    return {f"{w} " for w in set(_words((text or "").lower()))}
 
 
 def stems(text: str | None) -> set[str]:
-    """First letters of the text's words, in the lengths voters have."""
-    return {w[:n] for w in set(_words((text or "").lower())) for n in STEM_LENGTHS if len(w) >= n}
+    """The text's words, with a blank behind, and their beginnings in the lengths voters have."""
+    words = _ended_words(text)
+    return words.union(*({w[:n] for w in words} for n in STEM_LENGTHS))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -51,17 +64,39 @@ def _stem_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            every = list(found[0].keys() | found[1].keys())
+            columns = [pa.array(every, pa.string()), *(pa.array([found[y][s] for s in every], pa.int64()) for y in (1, 0))]
+            return pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "clean"])
+
         for batch in batches:
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
                 found[label].update(stems(text))
-        every = list(found[0].keys() | found[1].keys())
-        columns = [pa.array(every, pa.string()), *(pa.array([found[y][s] for s in every], pa.int64()) for y in (1, 0))]
-        yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "clean"])
+                if len(found[0]) + len(found[1]) >= HELD_STEMS:
+                    yield counted()
+                    found = (Counter(), Counter())
+        yield counted()
 
     parts = texts.select("text", "label").mapInArrow(run, "stem string, toxic long, clean long")
     return parts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _one_of_same_texts(found: DataFrame) -> DataFrame:
+    """``stem, toxic, clean`` without beginnings of a word that are found in the same texts as another one of it.
+
+    All texts with a stem have its beginnings too, so equal counts mean the same texts.
+    """
+
+    def nearest(stems: Column, root: Column) -> Column:
+        same = F.filter(stems, lambda s: s.startswith(root))
+        return F.array_min(F.transform(same, lambda s: F.struct(F.abs(F.length(s) - USUAL_LENGTH), F.length(s), s.alias("stem"))))["stem"]
+
+    groups = found.groupBy("toxic", "clean", F.substring("stem", 1, min(STEM_LENGTHS))).agg(F.collect_list("stem").alias("stems"))
+    roots = F.filter("stems", lambda s: ~F.exists("stems", lambda r: (r != s) & s.startswith(r)))
+    return groups.select("toxic", "clean", F.explode(F.transform(roots, lambda r: nearest(F.col("stems"), r))).alias("stem"))
+
+
 def learned_voters(texts: DataFrame, most: int = VOTERS) -> list[str]:
     """Stems that toxic training texts have far more often than clean ones, the clearest first."""
     n = texts.agg(F.sum("label"), F.count("label")).first()
@@ -75,12 +110,8 @@ def learned_voters(texts: DataFrame, most: int = VOTERS) -> list[str]:
         return F.when(k > 0, k * F.log(k / total / p)).otherwise(0.0)
 
     evidence = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
-    best = (
-        _stem_counts(texts)
-        .where((F.col("toxic") * clean > 9 * F.col("clean") * toxic) & (evidence >= LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "stem")
-        .limit(most)
-    )
+    clear = _stem_counts(texts).where((F.col("toxic") * clean > 9 * F.col("clean") * toxic) & (evidence >= LEAST_EVIDENCE))
+    best = _one_of_same_texts(clear).orderBy(evidence.desc(), "stem").limit(most)
     return [r.stem for r in best.collect()]
 
 
@@ -131,7 +162,9 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         known = self.__dict__.setdefault("_known", dict(zip(self.voters, self.weights)))
-        found = stems(text) & known.keys()
+        heads = self.__dict__.setdefault("_heads", {v[: min(STEM_LENGTHS)] for v in self.voters})
+        near = [w for w in _ended_words(text) if w[: min(STEM_LENGTHS)] in heads]
+        found = {s for w in near for s in (w, *(w[:n] for n in STEM_LENGTHS)) if s in known}
         return float(_sigmoid(sum(known[s] for s in found) + self.weights[-2] * bool(found) + self.weights[-1]))
 
 

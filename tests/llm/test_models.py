@@ -51,6 +51,24 @@ def test_toxicity_on_held_out_texts(spark, labelled):
     assert all(0 <= r[0] <= 1 for r in docs.select(score).collect())
 
 
+def test_toxic_words_that_differ_late_or_are_short(spark):
+    """Made-up words: all texts share their first letters, and only the ends or whole short words tell."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        words = [f"unverand{rng.choice(['al', 'em', 'is'])}{rng.choice(['a', 'e', 'o'])}" for _ in range(30)]
+        if i % 6 == 0:
+            words[7] = rng.choice(["unverandokrel", "unverandokrels"]) if i % 4 else "gub"
+        elif i % 6 == 1:
+            words[7] = "gubernat"
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    # One voter of the many beginnings found in the same texts, and one for each whole word.
+    assert set(model.voters) - set(toxicity.LEXICON) == {"gub ", "unverando", "unverandokrel ", "unverandokrels "}
+    assert accuracy(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), toxicity.toxicity_score(model), "toxic", 0.5) == 1
+
+
 def test_quality_on_held_out_texts(spark, labelled):
     docs, labels = labelled
     model = quality.train_quality(docs, labels)
