@@ -1,8 +1,8 @@
 """Quality rules from how well a text compresses, beside simple counts of its words and lines.
 
 Prose of a given length compresses to a narrow band of ratios.  Repetitive
-text falls below the band and random or encoded text above it.  A fixed chunk
-catches a bad passage inside a long document whose whole ratio looks sound.
+text falls below the band and random or encoded text above it.  Chunks
+catch a bad passage inside a long document whose whole ratio looks sound.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: bytes the ratio tells nothing.  The last band holds for any length.
 BANDS = ((64, 0.0, 9.9), (256, 0.35, 1.25), (1024, 0.30, 0.90), (4096, 0.25, 0.80), (16384, 0.22, 0.75), (None, 0.18, 0.72))
 CHUNK_BYTES = 4096
-#: The share of a document's whole chunks that may lie outside the band of their length.
+#: The share of a document's bytes that may lie in chunks outside the band of their length.
 MAX_BAD_CHUNKS = 0.2
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
@@ -58,8 +58,9 @@ def measure(text: str, squeeze: zstandard.ZstdCompressor, chunk_bytes: int = CHU
     repeats = repeated_words(words)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     compressed = len(squeeze.compress(raw))
-    chunks = range(0, len(raw) - chunk_bytes + 1, chunk_bytes) if len(raw) > chunk_bytes else ()
-    bad = sum(not in_band(chunk_bytes, len(squeeze.compress(raw[at : at + chunk_bytes])), bands) for at in chunks)
+    # The last chunk is what remains, so it counts by its bytes.
+    chunks = [raw[at : at + chunk_bytes] for at in range(0, len(raw), chunk_bytes)] if len(raw) > chunk_bytes else []
+    bad = [len(c) for c in chunks if not in_band(len(c), len(squeeze.compress(c)), bands)]
     return (
         len(words),
         len(text) - sum(map(text.count, BLANKS)),
@@ -67,10 +68,10 @@ def measure(text: str, squeeze: zstandard.ZstdCompressor, chunk_bytes: int = CHU
         len(lines) - len(set(lines)),
         repeats,
         failed,
-        not failed and in_band(len(raw), compressed, bands) and bad <= MAX_BAD_CHUNKS * len(chunks),
+        not failed and in_band(len(raw), compressed, bands) and sum(bad) <= MAX_BAD_CHUNKS * len(raw),
         compressed / len(raw) if raw else None,
         len(chunks),
-        bad,
+        len(bad),
     )
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+import zstandard
 
 from cellscope.llm import compression, mixing, queries, warc
 
@@ -45,6 +46,17 @@ def test_compression_rules(spark, documents, clashing, prose):
     assert compression.compression_rules(documents([])).count() == 0
 
 
+def test_the_end_of_a_text_is_checked_too(prose):
+    """Made-up spam behind sound prose."""
+    squeeze = zstandard.ZstdCompressor(3)
+    names = [c.split()[0] for c in compression.SCHEMA.split(", ")][1:]
+    sound = prose(2000, 1)
+    for spam, kept in (("buy now cheap pills " * 125, False), (sound[4096:6596], True)):
+        got = dict(zip(names, compression.measure(sound[:4096] + spam, squeeze)))
+        assert not got["base_failed"]
+        assert (got["kept"], got["n_chunks"], got["n_bad_chunks"]) == (kept, 2, int(not kept))
+
+
 PAGES = "page_id long, url string, html string"
 
 
