@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 #: Limits of compressed size / size by length: (bytes up to, lowest, highest ratio).  Short texts
 #: compress less, for the frame and the first occurrence of every word weigh more, and under 64
-#: bytes the ratio tells nothing.  The last band holds for any length.
-BANDS = ((64, 0.0, 9.9), (256, 0.35, 1.25), (1024, 0.30, 0.90), (4096, 0.25, 0.80), (16384, 0.22, 0.75), (None, 0.18, 0.72))
+#: bytes the ratio tells nothing.  From 256 bytes on, the highest ratio lies between those of prose
+#: and of base64 text, about 0.7 to 0.75 in long texts; shorter ones of both kinds overlap.
+#: The last band holds for any length.
+BANDS = (
+    (64, 0.0, 9.9), (256, 0.35, 1.25), (384, 0.30, 0.82), (512, 0.30, 0.78), (1024, 0.30, 0.735),
+    (4096, 0.25, 0.66), (16384, 0.22, 0.65), (None, 0.18, 0.65),
+)
 CHUNK_BYTES = 4096
 #: The share of a document's bytes that may lie in chunks outside the band of their length.
 MAX_BAD_CHUNKS = 0.2

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -14,6 +15,8 @@ import zstandard
 
 from cellscope.llm import compression, mixing, queries, warc
 
+SCHEMA_NAMES = [c.split()[0] for c in compression.SCHEMA.split(", ")][1:]
+
 
 def counts(text):
     """The same counts, straight from their definitions."""
@@ -49,14 +52,26 @@ def test_compression_rules(spark, documents, clashing, prose):
 def test_the_end_of_a_text_is_checked_too(prose):
     """Made-up spam behind sound prose."""
     squeeze = zstandard.ZstdCompressor(3)
-    names = [c.split()[0] for c in compression.SCHEMA.split(", ")][1:]
     sound = prose(2000, 1)
     for spam, kept in (("buy now cheap pills " * 125, False), (sound[4096:6596], True)):
-        got = dict(zip(names, compression.measure(sound[:4096] + spam, squeeze)))
+        got = dict(zip(SCHEMA_NAMES, compression.measure(sound[:4096] + spam, squeeze)))
         assert not got["base_failed"]
         assert (got["kept"], got["n_chunks"], got["n_bad_chunks"]) == (kept, 2, int(not kept))
 
 
+@pytest.mark.parametrize("width", [4, 8, 76])
+def test_base64_is_no_prose(prose, width):
+    """Made-up bytes as base64, in words of one width: as whole documents and as half of one."""
+    squeeze = zstandard.ZstdCompressor(3)
+    kept = SCHEMA_NAMES.index("kept")
+    code = base64.b64encode(random.Random(3).randbytes(30_000)).decode()
+    code = " ".join(code[i : i + width] for i in range(0, len(code), width))
+    for size in (384, 512, 1024, 3000, 4096, 8000, 16_000, 30_000):
+        assert not compression.in_band(size, len(squeeze.compress(code[:size].encode())))
+    for text in (code[:8000], code[:16_000], code[:30_000], prose(3000, 4)[:15_000] + " " + code[:15_000]):
+        assert not compression.measure(text, squeeze)[kept]
+
+
 PAGES = "page_id long, url string, html string"
 
 
