@@ -3,22 +3,24 @@
 The texts of a source are cut into blocks of equal volume.  With a weight of
 w, a source's k-th block may start at k / w and is due at (k + 1) / w.  Taking
 the earliest deadline among the blocks that may start puts each of them
-between these times, so at any moment a source is less than one block away
-from its target share.
+between these times.
 
-Weights are whole numbers of slots in a period, so the order within one
-period holds for all of them and only it has to be scheduled.  When a source
-ends, a new phase shares its slots among the others.
+Slots are scheduled in periods, each by itself.  A source gets whole slots in
+each, and what its exact weight leaves over or lacks counts in the next, so
+the distance from its target share stays below two blocks however long the
+data.  When a source ends, a new phase shares its slots among the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellscope.sources.workspace import checkpointed
 
-#: Slots of a period.  A source gets one at least; smaller ones are pooled.
+#: Slots of a period.  Sources with less than a slot's share of the volume are pooled.
 SLOTS = 256
 BLOCK_CHARS = 65_536
 #: Parts into which every source is dealt, so that no task holds a whole one.
@@ -40,18 +42,32 @@ def slot_quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
     return quotas
 
 
-def phases(blocks: dict[str, int], weights: dict[str, float], slots: int) -> list[tuple]:
-    """``phase, pool, quota, first_block, last_block, base_slot`` of the sources that last in each phase."""
-    rows, done, base, phase = [], dict.fromkeys(blocks, 0), 0, 0
+def whole_slots(owed: dict[str, float], slots: int) -> dict[str, int]:
+    """Slots of the next period for each source, none for some, nearest to what each is ``owed``."""
+    quotas = {s: max(0, int(x)) for s, x in owed.items()}
+    while missing := slots - sum(quotas.values()):
+        step = 1 if missing > 0 else -1
+        open_to = [s for s in quotas if quotas[s] + step >= 0]
+        for s in sorted(open_to, key=lambda s: (step * (quotas[s] - owed[s]), s))[: abs(missing)]:
+            quotas[s] += step
+    return quotas
+
+
+def periods(blocks: dict[str, int], weights: dict[str, float], slots: int) -> Iterator[tuple]:
+    """``period, phase, pool, quota, first_block, n_blocks`` of the sources that have slots in each period."""
+    done, period, phase = dict.fromkeys(blocks, 0), 0, 0
     while active := [s for s in sorted(blocks) if done[s] < blocks[s]]:
-        quotas = slot_quotas({s: weights[s] for s in active}, slots)
-        periods = min(-(-(blocks[s] - done[s]) // quotas[s]) for s in active)
-        for s in active:
-            upto = min(blocks[s], done[s] + periods * quotas[s])
-            rows.append((phase, s, quotas[s], done[s], upto - 1, base))
-            done[s] = upto
-        base, phase = base + periods * slots, phase + 1
-    return rows
+        total = sum(weights[s] for s in active)
+        start, nth = {s: done[s] for s in active}, 0
+        while all(done[s] < blocks[s] for s in active):
+            nth += 1
+            quotas = whole_slots({s: weights[s] / total * slots * nth - (done[s] - start[s]) for s in active}, slots)
+            for s in active:
+                if quotas[s]:
+                    yield period, phase, s, quotas[s], done[s], min(quotas[s], blocks[s] - done[s])
+                done[s] += quotas[s]
+            period += 1
+        phase += 1
 
 
 def earliest_deadline_first(quotas: Column, slots: int) -> Column:
@@ -87,7 +103,7 @@ def period_slots(plan: DataFrame, slots: int) -> DataFrame:
 
 
 def _plan(spark: SparkSession, volumes: DataFrame, weights: dict[str, float] | None, flatten: float, slots: int, block_chars: int) -> DataFrame:
-    """The phases as a table.  Only sources that hold a slot's share of the volume, so at most ``slots``, come here by name."""
+    """The periods as a table, at most a row for each block.  Only sources that hold a slot's share of the volume, so at most ``slots``, come here by name."""
     total = volumes.agg(F.sum("volume")).first()[0] or 0
     named = F.col("source").isin(list(weights)) if weights else F.col("volume") * slots >= total
     large = {r.source: r.volume for r in volumes.where(F.col("source").isNotNull() & named).collect()}
@@ -99,8 +115,16 @@ def _plan(spark: SparkSession, volumes: DataFrame, weights: dict[str, float] | N
         target = {s: weights[s[1:]] if s else rest for s in volume}
     else:
         target = {s: float(v) ** flatten for s, v in volume.items()}
-    rows = phases({s: -(-v // block_chars) for s, v in volume.items()}, target, slots)
-    return spark.createDataFrame(rows, "phase int, pool string, quota int, first_block long, last_block long, base_slot long")
+    rows = list(periods({s: -(-v // block_chars) for s, v in volume.items()}, target, slots))
+    return spark.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
+
+
+def block_slots(plan: DataFrame, slots: int) -> DataFrame:
+    """``pool, block, phase, slot``: the slot of every block of every source."""
+    turns = period_slots(plan.select(F.col("period").alias("phase"), "pool", "quota"), slots).withColumnRenamed("phase", "period")
+    return plan.join(turns, ["period", "pool"]).where(F.col("turn") < F.col("n_blocks")).select(
+        "pool", (F.col("first_block") + F.col("turn")).alias("block"), "phase", (F.col("period").cast("long") * slots + F.col("slot")).alias("slot")
+    )
 
 
 def mixed(
@@ -135,7 +159,7 @@ def mixed(
     volumes = sizes.groupBy("source").agg(F.sum("chars").alias("volume"))
     plan = checkpointed(_plan(docs.sparkSession, volumes, weights, flatten, slots, block_chars))
     pools = plan.select("pool").distinct()
-    # At most a row for each slot, so these tables are small whatever the input.
+    # At most a row for each slot of a period, so this table is small whatever the input.
     rows = (
         sizes.join(F.broadcast(pools), F.concat(F.lit("="), "source") == F.col("pool"), "left")
         .withColumn("pool", F.coalesce("pool", F.lit("")))
@@ -151,18 +175,8 @@ def mixed(
         .join(bases, ["pool", "_part"])
         .withColumn("block", F.floor((F.col("_base") + F.col("_in_part")) / block_chars))
     )
-    turns = period_slots(plan, slots)
-    in_phase = (F.col("block") >= F.col("first_block")) & (F.col("block") <= F.col("last_block"))
-    nth = F.col("block") - F.col("first_block")
-    timed = (
-        placed.join(F.broadcast(plan.withColumnRenamed("pool", "_pool")), (F.col("pool") == F.col("_pool")) & in_phase)
-        .withColumn("turn", F.pmod(nth, "quota"))
-        .withColumn("_period", F.floor(nth / F.col("quota")))
-        .join(F.broadcast(turns), ["phase", "pool", "turn"])
-    )
-    return timed.select(
-        "doc_id", "source", "chars", "pool", "block", "phase", (F.col("base_slot") + F.col("_period") * slots + F.col("slot")).alias("slot")
-    )
+    timed = placed.join(block_slots(plan, slots), ["pool", "block"])
+    return timed.select("doc_id", "source", "chars", "pool", "block", "phase", "slot")
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

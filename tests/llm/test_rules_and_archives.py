@@ -125,6 +125,23 @@ def test_every_source_stays_within_a_block_of_its_share(spark, weights):
         assert all(abs(done[s] - (slot + 1) * q / slots) < 1 for s, q in quotas.items())
 
 
+def test_sources_keep_to_exact_weights_over_many_periods(spark):
+    """A third, many equal shares, and one far below a slot a period."""
+    slots, weights = 64, {"third": 1 / 3, "tiny": 0.001} | {f"s{i:02}": (2 / 3 - 0.001) / 19 for i in range(19)}
+    blocks = {s: int(w * 64 * 60) + 2 for s, w in weights.items()}
+    rows = list(mixing.periods(blocks, weights, slots))
+    plan = spark.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
+    got = sorted((r.slot, r.pool, r.block, r.phase) for r in mixing.block_slots(plan, slots).collect())
+    assert Counter(pool for _, pool, _, _ in got) == blocks and len({slot for slot, *_ in got}) == len(got)
+    done = Counter()
+    first = [x for x in got if x[3] == 0 and x[0] < 50 * slots]
+    assert len(first) == 50 * slots
+    for slot, pool, block, _ in first:
+        assert block == done[pool]
+        done[pool] += 1
+        assert all(abs(done[s] - (slot + 1) * w) < 2 for s, w in weights.items())
+
+
 def test_mixture_takes_every_row_once(spark, documents, clashing, prose):
     rows = [(i, prose(5 + i % 40, i)) for i in range(300)] + [(400, None), (401, ""), (401, ""), (None, "no id")]
     docs = clashing(documents(rows))
