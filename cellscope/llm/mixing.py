@@ -9,13 +9,16 @@ Slots are scheduled in periods, each by itself.  A source gets whole slots in
 each, and what its exact weight leaves over or lacks counts in the next, so
 the distance from its target share stays below two blocks however long the
 data.  When a source ends, a new phase shares its slots among the others.
+
+Small sources share the slots of a pool, which has the sum of their targets.
+In it a text is due when its source, at its own target, would have read it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.sources.workspace import checkpointed
@@ -102,21 +105,38 @@ def period_slots(plan: DataFrame, slots: int) -> DataFrame:
     return order.select("phase", F.get("sources", "source")["pool"].alias("pool"), (F.row_number().over(turns) - 1).alias("turn"), "slot")
 
 
-def _plan(spark: SparkSession, volumes: DataFrame, weights: dict[str, float] | None, flatten: float, slots: int, block_chars: int) -> DataFrame:
-    """The periods as a table, at most a row for each block.  Only sources that hold a slot's share of the volume, so at most ``slots``, come here by name."""
-    total = volumes.agg(F.sum("volume")).first()[0] or 0
-    named = F.col("source").isin(list(weights)) if weights else F.col("volume") * slots >= total
-    large = {r.source: r.volume for r in volumes.where(F.col("source").isNotNull() & named).collect()}
-    # The pool of all other sources has the empty name of no source.
-    volume = {f"={s}": v for s, v in large.items()} | {"": total - sum(large.values())}
-    volume = {s: v for s, v in volume.items() if v > 0}
+def source_targets(volumes: DataFrame, weights: dict[str, float] | None, flatten: float, slots: int) -> DataFrame:
+    """``key, volume, target, pool`` of every source from ``key, volume``; fewer than ``slots`` + 1 have a pool of their own."""
     if weights:
+        given = volumes.sparkSession.createDataFrame([(f"={s}", float(w)) for s, w in weights.items()], "key string, given double")
+        volumes = volumes.join(F.broadcast(given), "key", "left")
+        others = volumes.where(F.col("given").isNull()).agg(F.sum("volume")).first()[0] or 1
         rest = max(0.0, 1 - sum(weights.values())) or min(weights.values())
-        target = {s: weights[s[1:]] if s else rest for s in volume}
+        target = F.coalesce("given", F.col("volume") * F.lit(rest / others))
+        alone = F.col("key").isin([f"={s}" for s in sorted(weights, key=lambda s: (-weights[s], s))[: slots - 1]])
     else:
-        target = {s: float(v) ** flatten for s, v in volume.items()}
-    rows = list(periods({s: -(-v // block_chars) for s, v in volume.items()}, target, slots))
-    return spark.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
+        total = volumes.agg(F.sum("volume")).first()[0] or 0
+        target = F.pow(F.col("volume").cast("double"), F.lit(float(flatten)))
+        alone = (F.col("key") != "") & (F.col("volume") * slots >= total)
+    return volumes.select("key", "volume", target.alias("target"), F.when(alone, F.col("key")).otherwise("").alias("pool"))
+
+
+def _plan(pools: DataFrame, slots: int, block_chars: int) -> DataFrame:
+    """The periods as a table, at most a row for each block."""
+    found = pools.collect()  # at most one for each slot of a period, and the shared one
+    rows = list(periods({r.pool: -(-r.volume // block_chars) for r in found}, {r.pool: r.target for r in found}, slots))
+    return pools.sparkSession.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
+
+
+def _with_chars_before(rows: DataFrame, group: str, part: Column, order: list[str]) -> DataFrame:
+    """Adds ``_before``: the characters of all earlier rows of the group, by ``part`` and then ``order``."""
+    rows = rows.withColumn("_part", part)
+    parts = rows.groupBy(group, "_part").agg(F.sum("chars").alias("_sum"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select(group, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
+    earlier = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_part = rows.withColumn("_in_part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
+    return in_part.join(bases, [group, "_part"]).withColumn("_before", F.col("_base") + F.col("_in_part")).drop("_part", "_base", "_in_part")
 
 
 def block_slots(plan: DataFrame, slots: int) -> DataFrame:
@@ -136,19 +156,20 @@ def mixed(
 ) -> DataFrame:
     """``doc_id, source, chars, pool, block, phase, slot``: the place of every row of ``docs`` in the mixture.
 
-    ``weights`` maps fewer than ``slots`` sources to positive target shares;
-    all other sources share what is left.  Without it a source's target is its volume to the
+    ``weights`` maps sources to positive target shares; all other sources
+    share what is left by their volumes.  Without it a source's target is its volume to the
     power ``flatten``, which gives small sources more than their part.  Read
     in order of ``slot``, all sources keep to their targets until one ends;
     no row is left out or repeated.
 
     A row belongs to the block in which its text begins; an empty or null
-    text counts as one character.  Rows without a source, and sources too
-    small for a slot, form one pool.  Within a source the order is that of a
+    text counts as one character.  Rows without a source count as one source;
+    it and sources too small for a slot form one pool, in which each keeps to
+    its own target.  Within a source the order is that of a
     hash of the id, so repeated rows are neighbours.
     """
-    if weights and (len(weights) >= slots or min(weights.values()) <= 0):
-        raise ValueError(f"give fewer than {slots} weights, all above 0")
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("give weights above 0")
     sizes = checkpointed(
         docs.select(
             F.col("doc_id"),
@@ -156,25 +177,21 @@ def mixed(
             F.greatest(F.coalesce(F.length(F.col("text").cast("string")), F.lit(1)), F.lit(1)).cast("long").alias("chars"),
         )
     )
-    volumes = sizes.groupBy("source").agg(F.sum("chars").alias("volume"))
-    plan = checkpointed(_plan(docs.sparkSession, volumes, weights, flatten, slots, block_chars))
-    pools = plan.select("pool").distinct()
-    # At most a row for each slot of a period, so this table is small whatever the input.
-    rows = (
-        sizes.join(F.broadcast(pools), F.concat(F.lit("="), "source") == F.col("pool"), "left")
-        .withColumn("pool", F.coalesce("pool", F.lit("")))
-        .withColumn("_order", F.xxhash64("doc_id"))
-        .withColumn("_part", F.pmod("_order", F.lit(PARTS)))
-    )
-    parts = rows.groupBy("pool", "_part").agg(F.sum("chars").alias("_sum"))
-    before = Window.partitionBy("pool").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("pool", "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_base"))
-    earlier = Window.partitionBy("pool", "_part").orderBy("_order", "doc_id", "chars").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        rows.withColumn("_in_part", F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
-        .join(bases, ["pool", "_part"])
-        .withColumn("block", F.floor((F.col("_base") + F.col("_in_part")) / block_chars))
+    # The empty key is that of no source.
+    keyed = sizes.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    targets = checkpointed(source_targets(keyed.groupBy("key").agg(F.sum("chars").alias("volume")), weights, flatten, slots))
+    pools = targets.groupBy("pool").agg(
+        F.sum("volume").alias("volume"), F.sum("target").alias("target"), F.max(F.col("volume") / F.col("target")).alias("_last_due")
     )
+    plan = checkpointed(_plan(pools, slots, block_chars))
+    order = ["_order", "doc_id", "chars"]
+    of_source = targets.join(pools.select("pool", "_last_due"), "pool").drop("volume")
+    # A narrow row for each source; dealing the texts by source instead would put a whole one into one task.
+    rows = keyed.join(F.broadcast(of_source), "key").withColumn("_order", F.xxhash64("doc_id"))
+    in_source = _with_chars_before(rows, "key", F.pmod("_order", F.lit(PARTS)), order)
+    due = in_source.withColumn("_due", (F.col("_before") + F.col("chars")) / F.col("target"))
+    in_pool = _with_chars_before(due, "pool", F.floor(F.col("_due") / F.col("_last_due") * PARTS), ["_due", *order])
+    placed = in_pool.withColumn("block", F.floor(F.col("_before") / block_chars))
     timed = placed.join(block_slots(plan, slots), ["pool", "block"])
     return timed.select("doc_id", "source", "chars", "pool", "block", "phase", "slot")
 

@@ -142,6 +142,22 @@ def test_sources_keep_to_exact_weights_over_many_periods(spark):
         assert all(abs(done[s] - (slot + 1) * w) < 2 for s, w in weights.items())
 
 
+@pytest.mark.parametrize("given", [False, True])
+def test_small_sources_keep_their_own_targets(spark, given):
+    """One large source and 40 small ones, too small for a slot each, of two sizes."""
+    sizes = {"large": 1600} | {f"s{i:02}": 4 if i % 2 else 16 for i in range(40)}
+    rows = [(1000 * k + i, "x" * 100, s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {s: n**0.5 for s, n in sizes.items()}
+    weights = {s: w / sum(target.values()) for s, w in target.items()} if given else None
+    got = sorted(mixing.mixed(docs, weights, slots=16, block_chars=100).collect(), key=lambda r: r.slot)
+    assert len(got) == len(rows)
+    # Until the smallest sources end, after 4 texts of each, all follow the root of their volume.
+    read = Counter(r.source for r in got[: int(sum(target.values()))])
+    for s, w in target.items():
+        assert abs(read[s] - w) <= 2, s
+
+
 def test_mixture_takes_every_row_once(spark, documents, clashing, prose):
     rows = [(i, prose(5 + i % 40, i)) for i in range(300)] + [(400, None), (401, ""), (401, ""), (None, "no id")]
     docs = clashing(documents(rows))
