@@ -102,18 +102,21 @@ def latest_generation(spark: SparkSession, base: str, marker: str = "_SUCCESS")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder: cuts lineage and fixes the rows.
-
-    The checkpoint replaces the shuffles that led to it, so their files go as
-    soon as it is written.  Otherwise those of all steps of an iterative job
-    would stay on the executors' disks until the driver collects garbage.
+    """The rows written to the shared folder and read back: cuts lineage and fixes the rows.
+
+    Spark knows the size of what it reads from files, whereas ``checkpoint()``
+    hands on the estimate of the plan before it, which every join multiplies
+    until an iterative job can't be planned any more.  The files replace the
+    shuffles that led to them, so those go as soon as the files are written.
+    Otherwise the shuffles of all steps would stay on the executors' disks
+    until the driver collects garbage.
     """
     spark = df.sparkSession
-    shared_dir(spark)
+    folder = f"{shared_dir(spark)}/cellscope/steps/{uuid.uuid4().hex}"
     before = spark.conf.get(CLEAN_SHUFFLES, "false")
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        # A query takes the setting when it is planned, hence the new one.
-        return df.select("*").checkpoint(eager=True)
+        df.select("*").write.parquet(folder)  # a query takes the setting when it is planned, hence the new one
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
