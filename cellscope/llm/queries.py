@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import compression, exact_dedup, mixing, near_dedup, packing, quality, token_counts, token_files, toxicity, warc
+from cellscope.llm import compression, exact_dedup, mixing, near_dedup, packing, quality, secrets, token_counts, token_files, toxicity, warc
 from cellscope.llm.files import new_folder
 from cellscope.llm.labelled import held_out
 from cellscope.llm.tokens import MEMO_WORDS
@@ -115,6 +115,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=80)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where they are, by a ledger of its own for this run."""
+    found = secrets.secret_spans(_table(spark, data_dir, "documents"), new_folder(spark, "secrets"))
+
+    def n(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    joined = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", n("assign"), n("access"), n("hex"), F.sha2(joined.cast("binary"), 256).alias("base_sha256"), joined.alias("spans"))
+
+
 # Steps of a corpus pipeline: documents in, documents out, but for the last.
 
 
