@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import compression, exact_dedup, mixing, near_dedup, packing, quality, secrets, token_counts, token_files, toxicity, warc
+from cellscope.llm import alignment, compression, exact_dedup, hard_negatives, mixing, near_dedup, packing, quality, secrets, token_counts, token_files, toxicity, warc
 from cellscope.llm.files import new_folder
 from cellscope.llm.labelled import held_out
 from cellscope.llm.tokens import MEMO_WORDS
@@ -115,6 +115,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=80)
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common its pairs of tokens are."""
+    paths = [_tokenizer(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.aligned(_table(spark, data_dir, "documents"), *paths)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred; a seventh of the labels are wrong on purpose, as in noisy training data."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", noisy.alias("label"))
+    return hard_negatives.hard_negatives(hard_negatives.usable(vectors, "vec_id", "embedding", "label"), F.col("id") % 100 == 0)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: how many of each kind, and where they are, by a ledger of its own for this run."""
     found = secrets.secret_spans(_table(spark, data_dir, "documents"), new_folder(spark, "secrets"))
