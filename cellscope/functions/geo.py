@@ -51,3 +51,22 @@ def hop_distance_km(src, src_lon, src_lat, dst, dst_lon, dst_lat, axis_zero: boo
         moved = (src != dst) & ~((src_lon == dst_lon) & (src_lat == dst_lat))
     km = great_circle_km(src_lon, src_lat, dst_lon, dst_lat)
     return F.round(F.when(moved, km).otherwise(F.lit(0.0)), 6)
+
+
+def haversine_km(lon1, lat1, lon2, lat2, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance that keeps its precision for near points; 0 only for the same point."""
+    lon1, lat1, lon2, lat2 = map(_col, (lon1, lat1, lon2, lat2))
+    across, along = F.sin(F.radians(lon1 - lon2) / 2), F.sin(F.radians(lat1 - lat2) / 2)
+    half = along * along + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * across * across
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def earth_cell(lon, lat, size_km: float, radius_km: float = EARTH_RADIUS_KM) -> list[Column]:
+    """The cube of side ``size_km`` that holds a point of the globe, as three whole numbers.
+
+    Points within ``size_km`` of each other lie in the same cube or in two
+    that touch, at any latitude and across the date line.
+    """
+    lam, phi = F.radians(_col(lon)), F.radians(_col(lat))
+    axes = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+    return [F.floor(x * F.lit(radius_km / size_km)).cast("long") for x in axes]

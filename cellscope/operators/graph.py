@@ -172,3 +172,21 @@ def communities(edges: DataFrame, parts: int = 4) -> DataFrame:
             level.join(labels, "v").join(labels.toDF("u", "_other"), "u")
             .groupBy(F.col("label").alias("v"), F.col("_other").alias("u")).agg(F.sum("weight").alias("weight"))
         )
+
+
+def shortest_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
+    """``v, distance`` of every vertex that directed ``src, dst, length`` edges reach from the vertices ``v`` of ``source``.
+
+    Each round follows the edges of those vertices alone whose distance fell in
+    the one before, so the rounds end when no path gets shorter.  Lengths must
+    not be negative.
+    """
+    edges = checkpointed(edges.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    known = front = checkpointed(source.select("v", F.lit(0.0).alias("distance")).distinct())
+    while not front.isEmpty():
+        onward = front.join(edges, F.col("v") == F.col("src")).select(F.col("dst").alias("v"), (F.col("distance") + F.col("length")).alias("_new"))
+        best = onward.groupBy("v").agg(F.min("_new").alias("_new"))
+        moved = known.join(best, "v", "full").withColumn("_fell", F.col("_new") < F.coalesce("distance", F.lit(math.inf)))
+        both = checkpointed(moved.select("v", F.when(F.col("_fell"), F.col("_new")).otherwise(F.col("distance")).alias("distance"), "_fell"))
+        known, front = both.drop("_fell"), both.where("_fell").drop("_fell")
+    return known

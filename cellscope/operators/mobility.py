@@ -17,6 +17,8 @@ bucket of one subscriber, and the summary table is at most one row per bucket.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,21 +224,58 @@ def subscriber_day_mobility(sightings: DataFrame, hops: DataFrame, tz: str = sch
     )
 
 
-def commuter_flows(sightings: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
-    """Subscribers by the station they live near and the one they work near: ``home, work, n_users``.
+def homes_and_works(sightings: DataFrame, place: str, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """``imsi, home, work``: where each subscriber is seen on the most days, at night and in working hours.
 
-    Home is where a subscriber is seen on the most days between 20:00 and
-    07:00, work on the most working days between 9:00 and 18:00; equal counts
-    go to the smallest station id.  Subscribers without either are left out.
+    Home counts days with sightings between 20:00 and 07:00, work Mondays to
+    Fridays between 9:00 and 18:00; equal counts go to the smallest
+    ``place``.  Subscribers without either are left out.
     """
     local = local_wallclock("start_ms", tz)
     hour = F.hour(local)
     at_work = hour.between(9, 17) & (F.weekday(local) < 5)
     role = F.when((hour >= 20) | (hour <= 6), "home").when(at_work, "work")
-    seen = sightings.select("imsi", "station_id", local.cast("date").alias("day"), role.alias("role")).where("role IS NOT NULL")
-    days = seen.distinct().groupBy("imsi", "station_id", "role").agg(F.count(F.lit(1)).alias("n_days"))
-    best = F.struct(-F.col("n_days"), "station_id")
+    seen = sightings.select("imsi", F.col(place).alias("place"), local.cast("date").alias("day"), role.alias("role")).where("role IS NOT NULL")
+    days = seen.distinct().groupBy("imsi", "place", "role").agg(F.count(F.lit(1)).alias("n_days"))
+    best = F.struct(-F.col("n_days"), "place")
     places = days.groupBy("imsi").agg(
-        *(F.min(F.when(F.col("role") == name, best))["station_id"].alias(name) for name in ("home", "work"))
+        *(F.min(F.when(F.col("role") == name, best))["place"].alias(name) for name in ("home", "work"))
+    )
+    return places.where("home IS NOT NULL AND work IS NOT NULL")
+
+
+def commuter_flows(sightings: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Subscribers by the station they live near and the one they work near: ``home, work, n_users``."""
+    return homes_and_works(sightings, "station_id", tz).groupBy("home", "work").agg(F.count(F.lit(1)).alias("n_users"))
+
+
+def private_commuter_flows(
+    sessions: DataFrame, epsilon: float = 1.0, box=schemas.CITY_BOX, cells_per_degree: int = 16, tz: str = schemas.DEFAULT_TZ
+) -> DataFrame:
+    """Commuters between areas of ``box``, with noise that hides whether any one subscriber is in the data.
+
+    ``home_lon, home_lat, work_lon, work_lat, n_users`` for every ordered pair
+    of areas, also those that nobody travels, since a missing row would tell as
+    much as a number.  A subscriber has one home and one work area, so adding
+    or removing one changes a single count by one, and Laplace noise of scale
+    ``1 / epsilon`` on each count makes the whole table ``epsilon``-differentially
+    private.  Each call draws new noise; publish one result, for averages over
+    several would wear the protection off.
+    """
+    if epsilon <= 0:
+        raise ValueError("epsilon must be positive")
+    corner = F.struct(*[(F.floor(F.col(c) * cells_per_degree) / cells_per_degree).alias(c) for c in ("lon", "lat")])
+    seen = sessions.where(F.col("imsi").isNotNull() & F.col("start_ms").isNotNull() & in_box("lon", "lat", box))
+    exact = homes_and_works(seen.select("imsi", "start_ms", corner.alias("area")), "area", tz)
+    exact = exact.groupBy("home", "work").agg(F.count(F.lit(1)).alias("_n"))
+    lons, lats = (range(math.floor(low * cells_per_degree), math.floor(high * cells_per_degree) + 1) for low, high in (box[:2], box[2:]))
+    areas = [(x / cells_per_degree, y / cells_per_degree) for x in lons for y in lats]
+    kind = "struct<lon: double, lat: double>"
+    pairs = sessions.sparkSession.createDataFrame([(a, b) for a in areas for b in areas], f"home {kind}, work {kind}")
+    # The difference of two exponential variables; 1 - rand() is never 0.
+    noise = (F.log(1 - F.rand()) - F.log(1 - F.rand())) / epsilon
+    return pairs.join(exact, ["home", "work"], "left").select(
+        F.col("home.lon").alias("home_lon"), F.col("home.lat").alias("home_lat"),
+        F.col("work.lon").alias("work_lon"), F.col("work.lat").alias("work_lat"),
+        (F.coalesce("_n", F.lit(0)) + noise).alias("n_users"),
     )
-    return places.where("home IS NOT NULL AND work IS NOT NULL").groupBy("home", "work").agg(F.count(F.lit(1)).alias("n_users"))

@@ -7,7 +7,9 @@ sketches across map tasks, so neither needs the group's rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope import schemas
@@ -65,3 +67,35 @@ def approx_response_quantiles(sessions: DataFrame, utc_offset_hours: int = 8) ->
             F.col("_q")[1].cast("int").alias("p90_response"),
         )
     )
+
+
+# Base-2 logarithm of the number of buckets in a stored sketch: at most 16 KB, and a standard error of 0.8%.
+STORED_BUCKETS_LOG2 = 14
+
+
+def station_hour_sketches(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """``station_id, day, hour, users``: a mergeable sketch of the subscribers who start a session in each local hour.
+
+    A sketch lists its first subscribers and has a fixed size beyond, so the
+    summary stays small however many subscribers an hour has.
+    """
+    local = local_wallclock("start_ms", tz)
+    return (
+        sessions.where(F.col("station_id").isNotNull() & F.col("imsi").isNotNull())
+        .groupBy("station_id", local.cast("date").alias("day"), F.hour(local).cast("int").alias("hour"))
+        .agg(F.hll_sketch_agg("imsi", F.lit(STORED_BUCKETS_LOG2)).alias("users"))
+    )
+
+
+def users_between(summary: DataFrame, from_hour: datetime, to_hour: datetime) -> DataFrame:
+    """Approximate distinct subscribers per station from local ``from_hour`` until before ``to_hour``, by merging sketches."""
+    for t in (from_hour, to_hour):
+        if t.minute or t.second or t.microsecond:
+            raise ValueError("a period begins and ends on the full hour")
+    hour = F.struct("day", "hour")
+
+    def at(t: datetime) -> Column:
+        return F.struct(F.lit(t.date()).alias("day"), F.lit(t.hour).alias("hour"))
+
+    chosen = summary.where((hour >= at(from_hour)) & (hour < at(to_hour)))
+    return chosen.groupBy("station_id").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users_approx"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.timecols import floor_div, hour_of_day_fixed, local_wallclock
 from cellscope.operators.ordering import global_rank, nth, top_k
+from cellscope.sources.workspace import checkpointed
 
 def rank_order() -> list[Column]:
     """Busiest first; equal counts by station id, so every rank is distinct."""
@@ -231,3 +232,52 @@ def success_by_concurrency(sessions: DataFrame, load: DataFrame) -> DataFrame:
         .groupBy("station_id", F.coalesce("n_users", F.lit(0).cast("long")).alias("n_users"))
         .agg(F.sum("_n").alias("n_conn"), (F.sum("_good") / F.sum("_n")).alias("success_rate"))
     )
+
+
+def kpi_at_connection(sessions: DataFrame, kpi: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Each connection with its station's newest usable summary from an earlier local day, null if there is none.
+
+    Adds ``kpi_day, kpi_success_rate, kpi_n_conn``.  Of a station's summaries
+    of one day the first in the file counts; one without connections or
+    success rate is not usable.  The search runs over the days on which a
+    station has connections, one row each, so the connections themselves meet
+    only the result for their own station and day.
+    """
+    row = F.struct("success_rate", "n_conn")
+    daily = kpi.groupBy("station_id", "day").agg(F.min_by(row, "line_no").alias("_k"))
+    usable = daily.where(F.col("_k.success_rate").isNotNull() & (F.col("_k.n_conn") != 0))
+    known = usable.select("station_id", "day", F.struct(F.col("day").alias("day"), "_k.success_rate", "_k.n_conn").alias("_kpi"))
+    placed = sessions.withColumn("_day", local_wallclock("start_ms", tz).cast("date"))
+    days = placed.where("station_id IS NOT NULL").select("station_id", F.col("_day").alias("day")).distinct()
+    # Summaries of the same day sort behind the connections of that day, so only earlier ones lie before them.
+    both = days.withColumn("_kpi", F.lit(None).cast(known.schema["_kpi"].dataType)).unionByName(known)
+    in_time = Window.partitionBy("station_id").orderBy("day", F.col("_kpi").isNotNull())
+    newest = both.withColumn("_newest", F.last("_kpi", ignorenulls=True).over(in_time)).where("_kpi IS NULL")
+    found = newest.select("station_id", F.col("day").alias("_day"), "_newest")
+    return placed.join(found, ["station_id", "_day"], "left").select(
+        *[placed[c] for c in sessions.columns],
+        F.col("_newest.day").alias("kpi_day"),
+        F.col("_newest.success_rate").alias("kpi_success_rate"),
+        F.col("_newest.n_conn").alias("kpi_n_conn"),
+    )
+
+
+def station_cover(sessions: DataFrame, k: int = 9) -> DataFrame:
+    """``position, station_id, n_new, n_reached``: stations that reach most subscribers, each chosen for those it adds.
+
+    Ties go to the smallest station id; the choice ends early when no station
+    adds a subscriber.  No choice of ``k`` stations reaches more than about
+    1.6 times as many.  Each round drops the subscribers just reached, so the
+    rows left shrink; only the chosen station and its count go to the driver.
+    """
+    left = sessions.where(F.col("station_id").isNotNull() & F.col("imsi").isNotNull()).select("station_id", "imsi").distinct()
+    chosen, reached = [], 0
+    while len(chosen) < k:
+        left = checkpointed(left)
+        best = left.groupBy("station_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "station_id").first()
+        if best is None:
+            break
+        reached += best.n
+        chosen.append((len(chosen) + 1, best.station_id, best.n, reached))
+        left = left.join(left.where(F.col("station_id") == best.station_id).select("imsi"), "imsi", "left_anti")
+    return sessions.sparkSession.createDataFrame(chosen, "position int, station_id string, n_new long, n_reached long")

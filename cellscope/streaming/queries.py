@@ -239,6 +239,44 @@ def streaming_edge_traffic(spark: SparkSession, data_dir: str, max_files_per_tri
     return mob.edge_weights(_sum_deltas(deltas).where(F.col("n_hops") > F.lit(0)))
 
 
+# ---------------------------------------------------------------------------
+# Stays
+
+STAY = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("imsi", T.StringType()),
+        T.StructField("start_ms", T.LongType()),
+        T.StructField("end_ms", T.LongType()),
+    ]
+)
+
+
+def streaming_stays(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously maintained unbroken stays of each subscriber at each station; late sessions join the stays they bridge.
+
+    Merging stays gives the same result in any order and grouping.  So each
+    batch stores the stays of its own records and reads no earlier ones, and
+    the result merges what the batches stored.  Nothing waits in memory for late
+    records, however late they come.
+    """
+    base = stream_dir(spark, "stays", data_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changelog.write_batch(session, f"{base}/changes", batch_id, {"stays": cc.stays(batch).select(*STAY.fieldNames())})
+        changelog.compact_if_due(session, f"{base}/changes", batch_id, {"stays": (STAY, cc.stays)})
+
+    changelog.run_to_end(
+        lambda: conn_log_stream(spark, data_dir, max_files_per_trigger).select(*STAY.fieldNames())
+        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return cc.stays(changelog.read_part(spark, f"{base}/changes", "stays", STAY))
+
+
 # ---------------------------------------------------------------------------
 # Ingest of raw lines
 

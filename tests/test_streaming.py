@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cellscope.operators import concurrency as cc
 from cellscope.plans import concurrency, mobility, stations
+from cellscope.plans._inputs import conn_log
 from cellscope.streaming import changelog
 from cellscope.streaming import queries as sq
 from oracle import normalized
@@ -42,6 +44,7 @@ CASES = [
     ("streaming_hourly_load", concurrency.hourly_load),
     ("streaming_station_kpi", stations.station_kpi),
     ("streaming_edge_traffic", mobility.edge_weights),
+    ("streaming_stays", lambda spark, folder: cc.stays(conn_log(spark, folder))),
 ]
 
 
