@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Instants with a calendar day of the years 1 to 9999 in every time zone.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
 
 
 def _col(c) -> Column:
@@ -33,9 +35,14 @@ def hour_of_day_fixed(ms, utc_offset_hours: int = 8) -> Column:
     return F.pmod(floor_div(ms, 3_600_000) + F.lit(utc_offset_hours), F.lit(24)).cast("int")
 
 
+def has_day(ms) -> Column:
+    """Whether an instant has a calendar day; corrupt times, such as microseconds taken for milliseconds, have none."""
+    return _col(ms).between(F.lit(FIRST_MS), F.lit(LAST_MS))
+
+
 def utc_ntz(ms) -> Column:
-    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``; null where there is no calendar day."""
+    return F.timestamp_add("MILLISECOND", F.when(has_day(ms), _col(ms)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def local_wallclock(ms, tz: str) -> Column:

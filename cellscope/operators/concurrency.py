@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas
 from cellscope.functions.geo import in_box
-from cellscope.functions.timecols import floor_div, local_hour, local_wallclock
+from cellscope.functions.timecols import floor_div, has_day, hour_of_day_fixed, local_wallclock
 
 QUARTER_MS = 900_000
+#: Slots or quarter hours that a session is expanded to at a time.
+RANGE_BLOCK = 65_536
 
 
 def region_sessions(sessions: DataFrame, box=schemas.SITE_BOX) -> DataFrame:
@@ -32,16 +34,36 @@ def region_sessions(sessions: DataFrame, box=schemas.SITE_BOX) -> DataFrame:
 
 
 def usable_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions that can be placed in time: ids and end present, end not before start."""
+    """Sessions that can be placed in time: ids and end present, end not before start, both on a day of the calendar."""
     return sessions.where(
         F.col("station_id").isNotNull()
         & F.col("imsi").isNotNull()
         & F.col("start_ms").isNotNull()
         & F.col("end_ms").isNotNull()
         & (F.col("end_ms") >= F.col("start_ms"))
+        & has_day("start_ms")
+        & has_day("end_ms")
     )
 
 
+def _limited(sessions: DataFrame, max_duration_ms: int | None) -> DataFrame:
+    """Sessions, or an error that names the first longer one that a task meets."""
+    if max_duration_ms is None:
+        return sessions
+    parts = [F.lit("session longer than max_duration_ms: station "), "station_id", F.lit(", subscriber "), "imsi", F.lit(", start "), F.col("start_ms").cast("string")]
+    long = (F.col("end_ms") - F.col("start_ms")) > F.lit(max_duration_ms)
+    return sessions.withColumn("end_ms", F.when(long, F.raise_error(F.concat(*parts)).cast("long")).otherwise(F.col("end_ms")))
+
+
+def _explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """One row for each whole number from ``first`` to ``last``, by blocks, so that no array grows with a corrupt end time."""
+    blocks = F.sequence(floor_div("_first", RANGE_BLOCK), floor_div("_last", RANGE_BLOCK))
+    spread = df.withColumns({"_first": first, "_last": last}).withColumn("_block", F.explode(blocks))
+    start = F.col("_block") * F.lit(RANGE_BLOCK)
+    inside = F.sequence(F.greatest("_first", start), F.least(F.col("_last"), start + F.lit(RANGE_BLOCK - 1)))
+    return spread.withColumn(name, F.explode(inside)).drop("_first", "_last", "_block")
+
+
 def overlong_sessions(sessions: DataFrame, max_ms: int) -> DataFrame:
     """Rows whose length ``end_ms - start_ms`` exceeds ``max_ms``, with ``length_ms``.
 
@@ -81,18 +103,9 @@ def session_slots(
     """
     if coverage == "sampled" and slot_ms < 1000:
         raise ValueError("sampled coverage needs slot_ms >= 1000")
-    valid = usable_sessions(sessions)
-    first = floor_div("start_ms", slot_ms)
-    last = floor_div(_last_covered_ms(coverage), slot_ms)
-    if max_duration_ms is not None:
-        too_long = (F.col("end_ms") - F.col("start_ms")) > F.lit(max_duration_ms)
-        last = F.when(
-            too_long,
-            F.raise_error(F.concat(F.lit("session longer than max_duration_ms at station "), F.col("station_id"))),
-        ).otherwise(last)
-    return valid.select(
-        *keep, "station_id", "imsi", F.explode(F.sequence(first, last)).alias("slot")
-    )
+    valid = _limited(usable_sessions(sessions), max_duration_ms).select(*keep, "station_id", "imsi", "start_ms", "end_ms")
+    first, last = floor_div("start_ms", slot_ms), floor_div(_last_covered_ms(coverage), slot_ms)
+    return _explode_range(valid, first, last, "slot").select(*keep, "station_id", "imsi", "slot")
 
 
 def slot_presence(slots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -180,7 +193,7 @@ def _word_mask(lo: str, hi: str, first_bit: int) -> Column:
 
 
 def presence_masks(
-    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
+    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = (), max_duration_ms: int | None = None
 ) -> DataFrame:
     """Per (station, imsi, UTC quarter hour): the set of 10-second slots present, as two bit words.
 
@@ -188,55 +201,32 @@ def presence_masks(
     row per slot.  ``bit_or`` merges a subscriber's sessions exactly (a
     subscriber counts once per slot however many sessions overlap), and it is
     a fixed-width partial aggregate, so repeated rows and hot keys collapse
-    on the map side before the shuffle.
+    on the map side before the shuffle.  ``lo`` and ``hi`` are the first and
+    last slot present.  With ``max_duration_ms`` a longer session fails the
+    job with an error that names it.
     """
     slot_ms = schemas.SLOT_MS
-    valid = usable_sessions(sessions)
-    first = floor_div("start_ms", slot_ms)
-    last = floor_div(_last_covered_ms(coverage), slot_ms)
-    per_quarter = valid.select(
-        *keep,
-        "station_id",
-        "imsi",
-        first.alias("_first"),
-        last.alias("_last"),
-        F.explode(F.sequence(floor_div(first, SLOTS_PER_QUARTER), floor_div(last, SLOTS_PER_QUARTER))).alias(
-            "quarter"
-        ),
+    slots = _limited(usable_sessions(sessions), max_duration_ms).select(
+        *keep, "station_id", "imsi", floor_div("start_ms", slot_ms).alias("_from"), floor_div(_last_covered_ms(coverage), slot_ms).alias("_to")
     )
+    per_quarter = _explode_range(slots, floor_div("_from", SLOTS_PER_QUARTER), floor_div("_to", SLOTS_PER_QUARTER), "quarter")
     base = F.col("quarter") * F.lit(SLOTS_PER_QUARTER)
     bounded = per_quarter.select(
         *keep,
         "station_id",
         "imsi",
         "quarter",
-        (F.greatest(F.col("_first"), base) - base).alias("_lo"),
-        (F.least(F.col("_last"), base + F.lit(SLOTS_PER_QUARTER - 1)) - base).alias("_hi"),
+        (F.greatest(F.col("_from"), base) - base).alias("_lo"),
+        (F.least(F.col("_to"), base + F.lit(SLOTS_PER_QUARTER - 1)) - base).alias("_hi"),
     )
     words = bounded.select(
-        *keep, "station_id", "imsi", "quarter", _word_mask("_lo", "_hi", 0).alias("w0"), _word_mask("_lo", "_hi", 64).alias("w1")
+        *keep, "station_id", "imsi", "quarter", "_lo", "_hi", _word_mask("_lo", "_hi", 0).alias("w0"), _word_mask("_lo", "_hi", 64).alias("w1")
     )
     return words.groupBy(*keep, "station_id", "imsi", "quarter").agg(
-        F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1")
+        F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")
     )
 
 
-def _lowest_bit(w: str) -> str:
-    # Set every bit at and above the lowest set bit; the rest are trailing zeros.
-    smear = w
-    for shift in (1, 2, 4, 8, 16, 32):
-        smear = f"({smear} | shiftleft({smear}, {shift}))"
-    return f"(64 - bit_count({smear}))"
-
-
-def _highest_bit(w: str) -> str:
-    # Set every bit at and below the highest set bit.
-    smear = w
-    for shift in (1, 2, 4, 8, 16, 32):
-        smear = f"({smear} | shiftrightunsigned({smear}, {shift}))"
-    return f"(bit_count({smear}) - 1)"
-
-
 def slot_presence_of_sessions(
     sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -244,13 +234,11 @@ def slot_presence_of_sessions(
 
     The shuffle moves one merged mask per subscriber and quarter hour; the
     slots are expanded from its set bits afterwards, without another shuffle:
-    only the range from the lowest to the highest set bit is generated, and
+    only the range from the first to the last slot present is generated, and
     a bit test drops the gaps between merged sessions.
     """
     masks = presence_masks(sessions, coverage, keep)
-    lo = F.expr(f"CASE WHEN w0 <> 0 THEN {_lowest_bit('w0')} ELSE 64 + {_lowest_bit('w1')} END")
-    hi = F.expr(f"CASE WHEN w1 <> 0 THEN 64 + {_highest_bit('w1')} ELSE {_highest_bit('w0')} END")
-    bits = masks.select(*keep, "station_id", "imsi", "quarter", "w0", "w1", F.explode(F.sequence(lo, hi)).alias("_i"))
+    bits = masks.select(*keep, "station_id", "imsi", "quarter", "w0", "w1", F.explode(F.sequence("lo", "hi")).alias("_i")).withColumn("_i", F.col("_i").cast("int"))
     is_set = F.expr(
         "CASE WHEN _i < 64 THEN (shiftrightunsigned(w0, _i) & 1L) = 1L"
         " ELSE (shiftrightunsigned(w1, _i - 64) & 1L) = 1L END"
@@ -276,6 +264,7 @@ def hourly_load_of_sessions(
     coverage: str = "sampled",
     tz: str = schemas.DEFAULT_TZ,
     keep: tuple[str, ...] = (),
+    max_duration_ms: int | None = None,
 ) -> DataFrame:
     """Hourly load straight from sessions, through per-quarter presence masks.
 
@@ -283,7 +272,7 @@ def hourly_load_of_sessions(
     while shuffling one row per subscriber and quarter hour rather than one
     per slot.
     """
-    masks = presence_masks(sessions, coverage, keep)
+    masks = presence_masks(sessions, coverage, keep, max_duration_ms)
     present = (F.bit_count("w0") + F.bit_count("w1")).cast("long")
     per_quarter = masks.groupBy(*keep, "station_id", "quarter").agg(F.sum(present).alias("user_slots"))
     located = _with_local_day_hour(per_quarter, F.col("quarter") * F.lit(QUARTER_MS), tz)
@@ -396,8 +385,8 @@ def stays(sessions: DataFrame) -> DataFrame:
     )
 
 
-def dwell_time(merged: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
-    """Number and mean length of stays per station and local hour of day in which they start."""
-    return merged.groupBy("station_id", local_hour("start_ms", tz).alias("hour")).agg(
+def dwell_time(merged: DataFrame, utc_offset_hours: int = schemas.DEFAULT_UTC_OFFSET_HOURS) -> DataFrame:
+    """Number and mean length of stays per station and hour of day, at a fixed offset, in which they start."""
+    return merged.groupBy("station_id", hour_of_day_fixed("start_ms", utc_offset_hours).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_stays"), F.avg(F.col("end_ms") - F.col("start_ms")).alias("mean_stay_ms")
     )

@@ -91,10 +91,14 @@ def _complete(df: DataFrame, columns: list[str]) -> DataFrame:
 # Jobs over raw log lines
 
 
-def concurrency_from_lines(lines: DataFrame) -> DataFrame:
-    """Hourly site-box load from raw log lines (lines missing any of the six fields are skipped)."""
+def concurrency_from_lines(lines: DataFrame, max_duration_ms: int | None = None) -> DataFrame:
+    """Hourly site-box load from raw log lines; lines missing any of the six fields are skipped.
+
+    So are lines whose times have no calendar day.  With ``max_duration_ms`` a
+    longer session, most likely a corrupt end time, fails the job.
+    """
     sessions = _complete(rawlog.parse_sessions(lines), CONCURRENCY_FIELDS)
-    return cc.hourly_load_of_sessions(cc.region_sessions(sessions, schemas.SITE_BOX))
+    return cc.hourly_load_of_sessions(cc.region_sessions(sessions, schemas.SITE_BOX), max_duration_ms=max_duration_ms)
 
 
 def mobility_from_lines(lines: DataFrame) -> DataFrame:
