@@ -34,7 +34,7 @@ PARTS = 64
 #: Vectors or key lists that are merged at a time.
 FAN_IN = 32
 #: Tokens aligned at a time; a longer text is aligned alone.
-CHUNK = 1_000_000
+CHUNK = 300_000
 #: Pairs whose counts a worker holds at a time (about 20 bytes each); with more, the second pass goes over the texts once for each share.
 HELD_PAIRS = 16_000_000
 #: Words whose pieces a worker remembers.

@@ -5,9 +5,10 @@ minima name candidates; of every minimum a few low bits are kept in a packed
 sketch, whose equal fields, corrected for chance collisions, estimate the
 similarity of a candidate pair; what passes is confirmed on the full sets.
 
-A bucket of equal bands is never expanded into all of its pairs.  First each
-member meets one member of the bucket picked at random, a different one in
-each band, which links nearly all of a large group.  A document that shares a
+A bucket of equal bands is never expanded into all of its pairs.  In each bucket
+one member is picked at random.  First every document meets the picked member
+of one of its buckets, then two components that share a bucket meet once, which
+links nearly all of a large group by about one link a document.  A document that shares a
 bucket with a large component but is still apart from it then visits that
 component: tasks compare bounded parts of both.  Members of small components
 are compared by pairs, or in such parts too where a bucket has many of them, so
@@ -190,6 +191,13 @@ def compared(members: DataFrame, visitors: DataFrame, docs: DataFrame, words: in
     return cells.join(sets, "id").groupBy("label", "_m", "_v").applyInArrow(compare, "a long, b long")
 
 
+def with_members(labels: DataFrame) -> DataFrame:
+    """``id, label`` with the number of members of each label; a label with very many doesn't meet them in one task."""
+    counts = checkpointed(labels.groupBy("label").agg(F.count(F.lit(1)).alias("members")))
+    many = F.broadcast(counts.where(F.col("members") > CELL))  # one row for each thousand documents at most
+    return labels.join(many, "label").unionByName(labels.join(many, "label", "left_anti").join(counts, "label"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -215,20 +223,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
     least = percent / 100 - MARGIN
     near = (estimated_similarity("_sa", "_sb") >= least) & _alike_in_size("_na", "_nb", percent)
-    first_pairs = (
-        shared.where("id != drawn")
-        .select(F.least("id", "drawn").alias("a"), F.greatest("id", "drawn").alias("b"))
-        .distinct()
-        .join(sketches.toDF("a", "_na", "_sa"), "a")
-        .join(sketches.toDF("b", "_nb", "_sb"), "b")
-        .where(near)
-        .select("a", "b")
-    )
-    first_links = checkpointed(confirmed(checkpointed(first_pairs), docs, words, percent))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = pairs.join(sketches.toDF("a", "_na", "_sa"), "a").join(sketches.toDF("b", "_nb", "_sb"), "b").where(near)
+        return checkpointed(confirmed(checkpointed(close.select("a", "b")), docs, words, percent))
+
+    # One link for each document: to the member drawn in a bucket of its own that differs from document to document.
+    meetings = shared.where("id != drawn").select("id", "drawn", F.xxhash64("id", "bucket").alias("_turn"))
+    one_each = meetings.groupBy("id").agg(F.min(F.struct("_turn", "drawn"))["drawn"].alias("drawn"))
+    own_links = linked(one_each.select(F.col("id").alias("a"), F.col("drawn").alias("b")))
+    found = connected_components(own_links).toDF("id", "label")
+    # Then one link for each two components that meet in a bucket.
+    sides = meetings.select("id", "drawn").distinct()
+    for x in ("id", "drawn"):
+        sides = sides.join(found.toDF(x, f"_{x}"), x, "left").withColumn(f"_{x}", F.coalesce(f"_{x}", x))
+    apart = sides.where("_id != _drawn").groupBy(F.least("_id", "_drawn"), F.greatest("_id", "_drawn"))
+    drawn_pair = F.min(F.struct(F.xxhash64("id", "drawn"), F.col("id").alias("a"), F.col("drawn").alias("b"))).alias("p")
+    first_links = checkpointed(own_links.unionByName(linked(apart.agg(drawn_pair).select("p.a", "p.b"))))
     found = connected_components(first_links)
 
     # Buckets in which several components are left.
-    sized = found.toDF("id", "label").join(found.groupBy("label").agg(F.count(F.lit(1)).alias("members")), "label")
+    sized = with_members(checkpointed(found.toDF("id", "label")))
     labelled = (
         shared.select("bucket", "id").join(sized, "id", "left")
         .select("bucket", "id", F.coalesce("label", "id").alias("label"), F.coalesce("members", F.lit(1)).alias("members"))

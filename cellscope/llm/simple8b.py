@@ -15,6 +15,8 @@ import numpy as np
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 ESCAPE = 15
+#: The fullest selector with room for a value of so many bits.
+SELECTOR_OF_BITS = np.array([next((s for s, width in enumerate(WIDTHS) if width >= bits), ESCAPE) for bits in range(66)], np.uint8)
 BLOCK = 1024
 
 
@@ -24,16 +26,21 @@ def encode(values: np.ndarray, block: int = BLOCK) -> tuple[np.ndarray, np.ndarr
     n = len(values)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    choice = np.full(n, ESCAPE, np.uint8)
-    place, held = np.arange(n), values  # of the values that are narrow enough
-    for s in range(len(COUNTS) - 1, -1, -1):  # a later, fuller selector replaces an earlier one
-        narrow = held >> np.uint64(WIDTHS[s]) == 0
-        if not narrow.all():
-            place, held = place[narrow], held[narrow]
-        more = COUNTS[s] - 1
-        first = place[: max(len(place) - more, 0)]
-        in_a_row = first[place[more:] - first == more]
-        choice[in_a_row[in_a_row % block + more < block]] = s
+    # The fullest selector that fits each value, then each run of values: that of a longer run
+    # is the greater one of two shorter runs that cover it.
+    fits = SELECTOR_OF_BITS[np.frexp(values.astype(np.float64))[1]]
+    room = (block - np.arange(min(n, block))).astype(np.int32)
+    room = np.tile(room, -(-n // len(room)))[:n]
+    choice, length = np.where(fits == ESCAPE, ESCAPE, len(COUNTS) - 1).astype(np.uint8), 1
+    for s in range(len(COUNTS) - 2, -1, -1):
+        more = COUNTS[s] - length
+        if len(fits) <= more:
+            break
+        fits, length = np.maximum(fits[:-more], fits[more:]), COUNTS[s]
+        fitting = fits <= s
+        if not fitting.any():
+            break  # a fuller selector has less room for more values
+        np.copyto(choice[: len(fits)], s, where=fitting & (room[: len(fits)] >= length))
     taken = np.append(COUNTS, [0, 1])[choice]
     # Follow the words of all blocks side by side.
     place, ends, steps = np.arange(0, n, block), np.minimum(np.arange(0, n, block) + block, n), []

@@ -21,13 +21,13 @@ from cellscope.llm.files import locate, one_per_task, write_files
 from cellscope.llm.tokens import encoding, texts_of
 
 MAGIC = b"S8BTOK01"
-FOOTER = struct.Struct("<5q8s")  # words, blocks, documents, ids, ids per block, magic
+FOOTER = struct.Struct("<6q8s")  # words, blocks, documents, documents without an id, token ids, ids per block, magic
 #: Ids encoded or decoded at a time: whole blocks, a few tens of MB of working memory.
 RUN_IDS = 512 * simple8b.BLOCK
 
 
 def _write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -> dict | None:
-    doc_ids, sizes, offsets, pending, n_words, held = [], [], [], [], 0, 0
+    doc_ids, sizes, offsets, pending, n_words, held, n_null = [], [], [], [], 0, 0, 0
 
     with store.open_output_stream(path) as out:
         out.write(MAGIC)
@@ -44,7 +44,8 @@ def _write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -
             pending, held = [ids[whole:].tobytes()], len(ids) - whole
 
         for batch in batches:
-            doc_ids.append(batch.column(0).to_numpy(zero_copy_only=False))
+            n_null += batch.column(0).null_count
+            doc_ids.append(batch.column(0).fill_null(0).to_numpy())
             for ids in batch.column(1).to_pylist():
                 pending.append(ids)
                 sizes.append(len(ids) // 4)
@@ -57,21 +58,18 @@ def _write(batches: Iterator[pa.RecordBatch], store: fs.FileSystem, path: str) -
         out.write(blocks.astype("<i8").tobytes())
         out.write(docs.astype("<i8").tobytes())
         out.write(np.array(sizes, dtype="<i8").tobytes())
-        out.write(FOOTER.pack(n_words, len(blocks), len(docs), sum(sizes), simple8b.BLOCK, MAGIC))
-    return {"first_id": int(docs[0]), "n_docs": len(docs), "n_ids": sum(sizes)} if len(docs) else None
+        out.write(FOOTER.pack(n_words, len(blocks), len(docs), n_null, sum(sizes), simple8b.BLOCK, MAGIC))
+    return {"first_id": None if n_null else int(docs[0]), "n_docs": len(docs), "n_ids": sum(sizes)} if len(docs) else None
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Encode every text and write the ids; returns the list of files with ``first_id, n_docs, n_ids``.
 
     Files follow each other by ``first_id``, and ids within a file ascend.  A
-    null text holds the end id alone.  Rows without a document id have no
-    place in the order and are refused.  Repeated ids keep one entry a row.
+    null text holds the end id alone.  Rows without a document id come first.
+    Repeated ids keep one entry a row.
     """
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no id")).cast("long")).alias("doc_id"),
-        "text",
-    )
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts_of(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     encode = encoding(tokenizer, end_id)
 
@@ -85,12 +83,12 @@ def read_file(store: fs.FileSystem, path: str) -> Iterator[tuple[int, int, bytes
     """``doc_id``, place of its first id in the file, and ids of each document in turn."""
     with store.open_input_file(path) as f:
         f.seek(f.size() - FOOTER.size)
-        n_words, n_blocks, n_docs, n_ids, block, magic = FOOTER.unpack(f.read(FOOTER.size))
+        n_words, n_blocks, n_docs, n_null, n_ids, block, magic = FOOTER.unpack(f.read(FOOTER.size))
         if magic != MAGIC:
             raise ValueError(f"{path} is no token file")
         f.seek(len(MAGIC) + 8 * n_words)
         offsets = np.append(np.frombuffer(f.read(8 * n_blocks), "<i8"), n_words)
-        doc_ids = np.frombuffer(f.read(8 * n_docs), "<i8").tolist()
+        doc_ids = [None] * n_null + np.frombuffer(f.read(8 * n_docs), "<i8")[n_null:].tolist()
         sizes = np.frombuffer(f.read(8 * n_docs), "<i8").tolist()
         f.seek(len(MAGIC))
         held, place, start, next_block, step = b"", 0, 0, 0, max(1, RUN_IDS // block)

@@ -63,7 +63,13 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
-def test_near_groups(spark, documents, clashing, prose):
+@pytest.mark.parametrize("cell", [near_dedup.CELL, 10])
+def test_near_groups(spark, documents, clashing, prose, monkeypatch, cell):
+    monkeypatch.setattr(near_dedup, "CELL", cell)
+    check_near_groups(documents, clashing, prose)
+
+
+def check_near_groups(documents, clashing, prose):
     """Copies with one to nine changed words straddle the threshold, so links lead from one to the next."""
     import random
 
@@ -81,6 +87,18 @@ def test_near_groups(spark, documents, clashing, prose):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_group_needs_few_links(spark, documents, prose, monkeypatch):
+    import random
+
+    rng, seen, find = random.Random(4), [], near_dedup.connected_components
+    monkeypatch.setattr(near_dedup, "connected_components", lambda links: seen.append(links.count()) or find(links))
+    base = prose(300, 1)
+    rows = [(i, edited(base, 2, rng)) for i in range(600)]
+    got = near_dedup.near_duplicates(documents(rows), words=5).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 600
+    assert max(seen) <= 3 * 600
+
+
 def test_one_of_each_near_group_stays(spark, documents, clashing, prose):
     rows = [(5, prose(200, 1)), (6, prose(200, 1) + " more"), (7, prose(200, 2)), (8, None), (9, None)]
     docs = clashing(documents(rows))

@@ -67,6 +67,10 @@ def test_token_files(spark, documents, clashing, tokenizers_dir, tmp_path, monke
         want.append((i, start, np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert [(r.doc_id, r.start, bytes(r.tokens)) for r in got] == want
+    lost = documents([(5, "five"), (None, "no id"), (-3, "three"), (None, None)])
+    files = token_files.write_token_files(lost, str(tmp_path / "lost"), path, end_id=0)
+    found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, None, -3, 5]
     none = token_files.write_token_files(documents([]), str(tmp_path / "none"), path, end_id=0)
     assert token_files.read_token_files(none).count() == 0
 
