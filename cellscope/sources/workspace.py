@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Whether Spark removes a query's shuffle files when the query ends.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Up to which size Spark broadcasts a table without being told to, and its limit for the steps of iterative jobs.
+AUTO_BROADCAST, STEP_BROADCAST = "spark.sql.autoBroadcastJoinThreshold", "1m"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -109,14 +111,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     until an iterative job can't be planned any more.  The files replace the
     shuffles that led to them, so those go as soon as the files are written.
     Otherwise the shuffles of all steps would stay on the executors' disks
-    until the driver collects garbage.
+    until the driver collects garbage.  The same goes for broadcast tables on
+    the driver, hence only small ones are broadcast here unasked.
     """
     spark = df.sparkSession
     folder = f"{shared_dir(spark)}/cellscope/steps/{uuid.uuid4().hex}"
-    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    before = {CLEAN_SHUFFLES: spark.conf.get(CLEAN_SHUFFLES, "false"), AUTO_BROADCAST: spark.conf.get(AUTO_BROADCAST)}
     spark.conf.set(CLEAN_SHUFFLES, "true")
+    if not before[AUTO_BROADCAST].startswith("-"):  # not switched off
+        spark.conf.set(AUTO_BROADCAST, STEP_BROADCAST)
     try:
-        df.select("*").write.parquet(folder)  # a query takes the setting when it is planned, hence the new one
+        df.select("*").write.parquet(folder)  # a query takes the settings when it is planned, hence the new one
     finally:
-        spark.conf.set(CLEAN_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(folder)
