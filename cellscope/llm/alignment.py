@@ -37,8 +37,8 @@ FAN_IN = 32
 CHUNK = 300_000
 #: Pairs whose counts a worker holds at a time (about 20 bytes each); with more, the second pass goes over the texts once for each share.
 HELD_PAIRS = 16_000_000
-#: Words whose pieces a worker remembers.
-MEMO_WORDS = 400_000
+#: Words a worker remembers for each tokenizer; with both, about 200 MB.
+MEMO_WORDS = 200_000
 #: A pair is one number: the first id, then 20 bits for the second; 24 more tell texts apart.
 ID_BITS = np.uint64(20)
 
@@ -92,7 +92,7 @@ def _once(kind: str, key: object, make):
 
 def _byte_lengths(path: str) -> np.ndarray:
     """Bytes of each id of a byte-level tokenizer, whose vocabulary has one character for each byte."""
-    tokenizer = encoder(path).tokenizer
+    tokenizer = encoder(path, MEMO_WORDS).tokenizer
     if tokenizer.normalizer is not None:
         raise ValueError("the first tokenizer must keep every byte of a text")
     vocabulary = tokenizer.get_vocab()
@@ -108,7 +108,7 @@ def encoded(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = encoder(byte_tokenizer)
+        first = encoder(byte_tokenizer, MEMO_WORDS)
         second = _once("pieces", piece_model, lambda: PieceEncoder(piece_model))
         for batch in batches:
             at, a, b, size = 0, [], [], 0

@@ -54,6 +54,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, memo_words: int = MEMO_WORDS):
+        self.memo_words = memo_words
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
@@ -97,8 +98,8 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
-    """The worker's own encoder of a tokenizer file, kept between tasks."""
-    if path not in _encoders:
+    """The worker's own encoder of a tokenizer file, kept between tasks until another size is asked for."""
+    if path not in _encoders or _encoders[path].memo_words != memo_words:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[path] = WordEncoder(path, memo_words)
     return _encoders[path]
