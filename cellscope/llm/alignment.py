@@ -302,8 +302,11 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str, held_pairs:
     documents of their own; other columns are ignored.
     """
     spark = docs.sparkSession
-    tokens = checkpointed(encoded(docs, byte_tokenizer, piece_model))
-    folder = new_folder(spark, "pairs")
+    texts, folder = new_folder(spark, "encoded"), new_folder(spark, "pairs")
+    # Long binary values: small row groups and no dictionary keep the writers' memory low.
+    written = encoded(docs, byte_tokenizer, piece_model).write.option("parquet.block.size", 16 << 20).option("parquet.enable.dictionary", "false")
+    written.parquet(texts)
+    tokens = spark.read.schema("doc_id long, a binary, b binary").parquet(texts)
     pair_counts(checkpointed(task_counts(tokens, byte_tokenizer, piece_model))).write.parquet(folder)
     table = spark.read.schema("part long, keys binary, counts binary").parquet(folder)
 

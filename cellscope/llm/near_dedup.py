@@ -5,11 +5,10 @@ minima name candidates; of every minimum a few low bits are kept in a packed
 sketch, whose equal fields, corrected for chance collisions, estimate the
 similarity of a candidate pair; what passes is confirmed on the full sets.
 
-A bucket of equal bands is never expanded into all of its pairs.  In each bucket
-one member is picked at random.  First every document meets the picked member
-of one of its buckets, then two components that share a bucket meet once, which
-links nearly all of a large group by about one link a document.  A document that shares a
-bucket with a large component but is still apart from it then visits that
+A bucket of equal bands is never expanded into all of its pairs.  First each
+member meets members picked at random, a different one in each band, a few of
+them at most, which links nearly all of a large group.  A document that shares
+a bucket with a large component but is still apart from it then visits that
 component: tasks compare bounded parts of both.  Members of small components
 are compared by pairs, or in such parts too where a bucket has many of them, so
 no link between components is lost.
@@ -32,6 +31,8 @@ from cellscope.operators.graph import connected_components
 from cellscope.sources.workspace import checkpointed
 
 BANDS, ROWS = 32, 4
+#: Members of its buckets that a document is compared with at first; what stays apart is compared in full later.
+LINKS = 3
 HASHES = BANDS * ROWS
 #: Low bits kept of each minimum, so sixteen fields to a 64-bit word of the sketch.
 BITS = 4
@@ -224,22 +225,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     least = percent / 100 - MARGIN
     near = (estimated_similarity("_sa", "_sb") >= least) & _alike_in_size("_na", "_nb", percent)
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        close = pairs.join(sketches.toDF("a", "_na", "_sa"), "a").join(sketches.toDF("b", "_nb", "_sb"), "b").where(near)
-        return checkpointed(confirmed(checkpointed(close.select("a", "b")), docs, words, percent))
-
-    # One link for each document: to the member drawn in a bucket of its own that differs from document to document.
-    meetings = shared.where("id != drawn").select("id", "drawn", F.xxhash64("id", "bucket").alias("_turn"))
-    one_each = meetings.groupBy("id").agg(F.min(F.struct("_turn", "drawn"))["drawn"].alias("drawn"))
-    own_links = linked(one_each.select(F.col("id").alias("a"), F.col("drawn").alias("b")))
-    found = connected_components(own_links).toDF("id", "label")
-    # Then one link for each two components that meet in a bucket.
-    sides = meetings.select("id", "drawn").distinct()
-    for x in ("id", "drawn"):
-        sides = sides.join(found.toDF(x, f"_{x}"), x, "left").withColumn(f"_{x}", F.coalesce(f"_{x}", x))
-    apart = sides.where("_id != _drawn").groupBy(F.least("_id", "_drawn"), F.greatest("_id", "_drawn"))
-    drawn_pair = F.min(F.struct(F.xxhash64("id", "drawn"), F.col("id").alias("a"), F.col("drawn").alias("b"))).alias("p")
-    first_links = checkpointed(own_links.unionByName(linked(apart.agg(drawn_pair).select("p.a", "p.b"))))
+    close = (
+        shared.where("id != drawn").select(F.col("id").alias("a"), F.col("drawn").alias("b")).distinct()
+        .join(sketches.toDF("a", "_na", "_sa"), "a")
+        .join(sketches.toDF("b", "_nb", "_sb"), "b")
+        .where(near)
+    )
+    # A document needs few links, to members drawn in buckets that differ from document to document.
+    met = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("a", "b"), "b"))), 1, LINKS)
+    first_pairs = close.groupBy("a").agg(met.alias("_met")).select("a", F.explode("_met.b").alias("b"))
+    first_links = checkpointed(confirmed(checkpointed(first_pairs), docs, words, percent))
     found = connected_components(first_links)
 
     # Buckets in which several components are left.
