@@ -70,7 +70,7 @@ def members(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]
         if inflate.eof:
             yield b"".join(parts)
             inflate, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:  # even if too little was left to inflate a byte
         raise DigestError("the archive ends within a record")
 
 

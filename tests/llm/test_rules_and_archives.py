@@ -99,8 +99,9 @@ def test_reader_takes_any_piece_size_and_finds_damage():
     for size in (1, 7, 1 << 16):
         assert len(list(warc.members(io.BytesIO(whole), size))) == 5
     assert [r["page_id"] for r in warc.read_records(io.BytesIO(whole))] == [0, 1, 2, 3, 4]
-    with pytest.raises(warc.DigestError):
-        list(warc.read_records(io.BytesIO(whole[:-20])))
+    for lost in range(1, len(packed[-1])):
+        with pytest.raises(warc.DigestError):
+            list(warc.read_records(io.BytesIO(whole[:-lost])))
     damaged = gzip.compress(gzip.decompress(packed[2]).replace(b"payload 2payload", b"payload 2paymoad"))
     with pytest.raises(warc.DigestError):
         list(warc.read_records(io.BytesIO(packed[0] + damaged)))
