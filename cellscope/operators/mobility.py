@@ -188,6 +188,14 @@ def user_trajectories(sightings: DataFrame, bucket_ms: int = 86_400_000) -> Data
     )
 
 
+def user_day_trajectories(sightings: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+    """Each subscriber's distinct sightings of one local day in order, so that no row grows with the length of the log."""
+    point = F.struct("start_ms", "station_id", "lon", "lat")
+    return sightings.groupBy("imsi", local_wallclock("start_ms", tz).cast("date").alias("day")).agg(
+        F.sort_array(F.collect_list(point)).alias("path")
+    )
+
+
 def transition_probabilities(hops: DataFrame) -> DataFrame:
     """Share of each station's outgoing hops that go to each next station, whatever the positions."""
     pairs = hops.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_hops"))

@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 from cellscope import schemas
 from cellscope.operators import concurrency as cc
 from cellscope.operators import mobility as mob
+from cellscope.operators import trips
 from cellscope.operators.quality import distinct_sessions as collapse_records
 from cellscope.plans import concurrency as pc
 from cellscope.plans import mobility as pm
 from cellscope.plans._inputs import conn_log, load_history, raw_lines
 from cellscope.plans.concurrency import HOURLY_LOAD_SQL
-from cellscope.plans.mobility import EDGE_TRAFFIC_SQL, EDGE_WEIGHTS_SQL
+from cellscope.plans.mobility import DISTINCT_SIGHTINGS_SQL, EDGE_TRAFFIC_SQL, EDGE_WEIGHTS_SQL
 from cellscope.plans.rawlog import READ_SESSIONS_SQL
 from cellscope.sources import rawlog, sinks, workspace
 
@@ -75,6 +76,25 @@ AND NOT EXISTS
   (SELECT 1 FROM new WHERE new.station_id = old.station_id AND new.day = old.day AND new.hour = old.hour)
 """
 
+#: Visits numbered along each subscriber's whole path.
+TRIP_MATRIX_SQL = f"""
+WITH seen AS (
+  SELECT *, CASE WHEN lag(station_id) OVER w = station_id THEN 0 ELSE 1 END AS begins
+  FROM ({DISTINCT_SIGHTINGS_SQL}) WINDOW w AS (PARTITION BY imsi ORDER BY start_ms, station_id, lon, lat)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY imsi ORDER BY start_ms, station_id, lon, lat ROWS UNBOUNDED PRECEDING) AS visit FROM seen),
+stops AS (
+  SELECT imsi, station_id, min(start_ms) AS first_ms, max(start_ms) AS last_ms FROM numbered
+  GROUP BY imsi, station_id, visit HAVING max(start_ms) - min(start_ms) >= 900000),
+trips AS (
+  SELECT imsi, station_id AS origin, last_ms, lead(station_id) OVER w AS destination, lead(first_ms) OVER w - last_ms AS trip_ms
+  FROM stops WINDOW w AS (PARTITION BY imsi ORDER BY first_ms))
+SELECT origin, destination,
+       CAST(hour((TIMESTAMP '1970-01-01' + to_milliseconds(last_ms)) AT TIME ZONE 'UTC' AT TIME ZONE 'Asia/Shanghai') AS INTEGER) AS hour,
+       count(*) AS n_trips, count(DISTINCT imsi) AS n_users, avg(trip_ms) AS mean_trip_ms
+FROM trips WHERE destination <> origin AND trip_ms <= 14400000 GROUP BY ALL
+"""
+
 CONCURRENCY_FIELDS = rawlog.SESSION_FIELDS
 _ROW_SCHEMA = T.StructType([f for f in schemas.CONN_LOG.fields if f.name != "log_set"])
 MOBILITY_FIELDS = ["start_ms", "station_id", "imsi", "lon", "lat"]
@@ -269,3 +289,11 @@ def hourly_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace.new_generation(base)
     merged.write.parquet(target)
     return spark.read.schema(schemas.HOURLY).parquet(target)
+
+
+def trip_matrix(spark: SparkSession, data_dir: str, min_stop_ms: int = 900_000, max_trip_ms: int = 14_400_000) -> DataFrame:
+    """Write how many trips lead from where subscribers stop to where they stop next, per hour; returns what was written."""
+    target = workspace.new_generation(workspace.job_dir(spark, "trip_matrix", source=data_dir))
+    stopped = trips.stops(pm.distinct_sightings(spark, data_dir), min_stop_ms)
+    sinks.write_trip_matrix(trips.trip_matrix(trips.trips(stopped, max_trip_ms)), target)
+    return sinks.read_trip_matrix(spark, target)

@@ -118,6 +118,12 @@ SELECT imsi, list({{'start_ms': start_ms, 'station_id': station_id, 'lon': lon,
 FROM ({REGION_SIGHTINGS_SQL}) GROUP BY imsi
 """
 
+USER_DAY_TRAJECTORIES_SQL = f"""
+SELECT imsi, CAST({_LOCAL_START} AS DATE) AS day,
+       list({{'start_ms': start_ms, 'station_id': station_id, 'lon': lon, 'lat': lat}} ORDER BY start_ms, station_id, lon, lat) AS path
+FROM ({DISTINCT_SIGHTINGS_SQL}) GROUP BY ALL
+"""
+
 TRANSITION_PROBABILITIES_SQL = f"""
 SELECT src, dst, n_hops, n_hops / sum(n_hops) OVER (PARTITION BY src) AS p FROM (
   SELECT src, dst, CAST(count(*) AS BIGINT) AS n_hops FROM ({STATION_HOPS_SQL}) GROUP BY ALL)
@@ -218,6 +224,11 @@ def user_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return mob.user_trajectories(sightings(spark, data_dir))
 
 
+def user_day_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's way through the city on each local day."""
+    return mob.user_day_trajectories(distinct_sightings(spark, data_dir))
+
+
 def transition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each station's outgoing hops going to each next station."""
     return mob.transition_probabilities(hops(spark, data_dir))

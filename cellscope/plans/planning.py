@@ -16,10 +16,11 @@ from cellscope.operators import concurrency as cc
 from cellscope.operators import graph, routes, sketches
 from cellscope.operators import mobility as mob
 from cellscope.operators import stations as st
+from cellscope.operators.channels import channel_demand
 from cellscope.operators.forecast import hourly_load_forecast as forecast_load
 from cellscope.operators.handover import neighbour_handover
 from cellscope.operators.outages import station_outages as find_outages
-from cellscope.plans import mobility
+from cellscope.plans import concurrency, mobility
 from cellscope.plans._inputs import conn_archive, conn_log, station_kpi
 from cellscope.sources import workspace
 
@@ -67,6 +68,21 @@ JOIN total ON total.of_week = o.of_week
 GROUP BY ALL HAVING sum(own.n / (total.n - own.n)) >= 10
 """
 
+#: Channels tried one by one for each station's busiest hour.
+STATION_CHANNEL_DEMAND_SQL = f"""
+WITH RECURSIVE busiest AS (
+  SELECT station_id, day, hour, sum(n_users) / 360 AS erlangs
+  FROM (SELECT station_id, n_users, CAST({_LOCAL} AS DATE) AS day, CAST(hour({_LOCAL}) AS INTEGER) AS hour
+        FROM (SELECT *, slot * 10000 AS start_ms FROM ({concurrency.SLOT_CONCURRENCY_SQL})))
+  GROUP BY station_id, day, hour
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY sum(n_users) DESC, day, hour) = 1),
+tried AS (
+  SELECT station_id, erlangs, CAST(0 AS BIGINT) AS n, CAST(1 AS DOUBLE) AS blocking FROM busiest
+  UNION ALL
+  SELECT station_id, erlangs, n + 1, erlangs * blocking / (n + 1 + erlangs * blocking) FROM tried WHERE blocking > 0.02)
+SELECT station_id, day, hour, erlangs, (SELECT max(n) FROM tried t WHERE t.station_id = b.station_id) AS channels FROM busiest b
+"""
+
 
 def _log_day(year: int) -> Column:
     """The day that a log set ``SETmmdd`` names."""
@@ -139,3 +155,8 @@ def private_commuter_flows(spark: SparkSession, data_dir: str, epsilon: float =
 def station_cover(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
     """Stations that together reach as many subscribers as possible, to place notices or surveys."""
     return st.station_cover(conn_log(spark, data_dir), k)
+
+
+def station_channel_demand(spark: SparkSession, data_dir: str, max_blocking: float = 0.02) -> DataFrame:
+    """Channels each station needs so that even its busiest hour blocks few calls, for capacity planning."""
+    return channel_demand(cc.hourly_load_of_sessions(conn_log(spark, data_dir)), max_blocking)

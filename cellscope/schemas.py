@@ -121,3 +121,14 @@ REGION_SESSIONS_TEXT = T.StructType(
         T.StructField("end_s", T.DecimalType(13, 3)),
     ]
 )
+
+TRIP_MATRIX = T.StructType(
+    [
+        T.StructField("origin", T.StringType()),
+        T.StructField("destination", T.StringType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("n_trips", T.LongType()),
+        T.StructField("n_users", T.LongType()),
+        T.StructField("mean_trip_ms", T.DoubleType()),
+    ]
+)

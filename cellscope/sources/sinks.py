@@ -88,3 +88,12 @@ def write_region_sessions(sessions: DataFrame, path: str, mode: str = "errorifex
 
 def read_region_sessions(spark: SparkSession, path: str) -> DataFrame:
     return read_tsv(spark, path, schemas.REGION_SESSIONS_TEXT)
+
+
+def write_trip_matrix(matrix: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Six fields: origin, destination, hour, n_trips, n_users, mean_trip_ms."""
+    write_tsv(matrix.select(*schemas.TRIP_MATRIX.names), path, mode)
+
+
+def read_trip_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return read_tsv(spark, path, schemas.TRIP_MATRIX)

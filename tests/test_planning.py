@@ -27,7 +27,7 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("name", ["station_neighbour_handover", "kpi_at_connection", "station_outages"])
+@pytest.mark.parametrize("name", ["station_neighbour_handover", "kpi_at_connection", "station_outages", "station_channel_demand"])
 def test_matches_sql(spark, folder, name):
     assert_same(getattr(planning, name)(spark, folder), duck(folder), getattr(planning, f"{name.upper()}_SQL"))
 
