@@ -4,7 +4,8 @@ A sequence has room for so many tokens, segments and loss-bearing tokens, all
 at once.  The next piece is the waiting example whose needs point most in the
 direction of the room left (the largest dot product of the two, each as a
 share of the limits).  An example that doesn't fit whole is cut to fill the
-sequence, if cutting is allowed.
+sequence, if cutting is allowed.  One that has seen many later examples come
+goes next whatever its direction, so sequences keep to the order of examples.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PIECES_SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens
 #: Examples that wait at a time in a task; with their ids, a few tens of MB.
 POOL = 512
 POOL_TOKENS = 4_000_000
+#: Later examples that may arrive before a waiting one must go.
+MOST_LATER = 4 * POOL
 
 
 class _Packer:
@@ -36,10 +39,13 @@ class _Packer:
         self.ids: list[int | None] = []
         self.tokens: list[bytes] = []
         self.starts: list[int] = []
+        self.arrived, self.arrivals = [], 0  # how many examples had come with and before each
         self.needs = np.zeros((0, 3))  # tokens, segments, loss-bearing tokens that remain
         self.open: list[tuple] = []
 
     def add(self, rows: list[tuple[int | None, bytes, int]]) -> None:
+        self.arrivals += len(rows)
+        self.arrived += [self.arrivals] * len(rows)
         for doc_id, tokens, loss in rows:
             self.ids.append(doc_id)
             self.tokens.append(tokens)
@@ -73,6 +79,8 @@ class _Packer:
             waiting = np.flatnonzero(self.needs[:, 0])
             if not len(waiting):
                 break
+            if self.arrivals - self.arrived[waiting[0]] >= MOST_LATER:
+                waiting = waiting[:1]
             needs = self.needs[waiting]
             fits = (needs <= self.room).all(axis=1)
             score = (needs / self.limits) @ (self.room / self.limits)
@@ -91,7 +99,7 @@ class _Packer:
                 yield from self._close()
         live = self.needs[:, 0] > 0
         if live.sum() < len(live):
-            for name in ("ids", "tokens", "starts"):
+            for name in ("ids", "tokens", "starts", "arrived"):
                 setattr(self, name, [x for x, y in zip(getattr(self, name), live) if y])
             self.needs = self.needs[live]
 
@@ -143,7 +151,8 @@ def pack(
     ``doc_tokens``, its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Each task packs the rows of its own partition with a bounded pool, so
-    sequences never span tasks and nothing is shuffled.  With ``cut``, all
+    sequences never span tasks and nothing is shuffled.  Sequences are numbered
+    by partition, so sorted examples give sequences in about the same order.  With ``cut``, all
     sequences are full but for a few per task, whose lengths are powers of
     two.  Without it, only an example too long for an empty sequence is cut.
     Examples without tokens have no piece; repeated rows are packed each.

@@ -163,5 +163,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of training sequences, packed in the order in which documents come."""
-    return _packed(docs, memo_words=PIPELINE_MEMO_WORDS)
+    """Pieces of training sequences that follow the mixture.
+
+    Files are read in any order, so the documents are sorted by their slots
+    again; the same documents always have the same ones.
+    """
+    return _packed(mixing.in_mixed_order(docs), memo_words=PIPELINE_MEMO_WORDS)

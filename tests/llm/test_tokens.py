@@ -2,13 +2,14 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from cellscope.llm import packing, simple8b, token_counts, token_files
+from cellscope.llm import mixing, packing, simple8b, token_counts, token_files
 from cellscope.llm.tokens import WordEncoder, tokenized
 
 TEXTS = [
@@ -148,3 +149,33 @@ def test_counts_of_the_model_file(spark, documents, clashing, tokenizers_dir):
         if text and len(text) < 1000:  # the whole text at once gives the same as word by word
             assert got[i] == counter.count_part(token_counts.BLANK + text.replace(" ", token_counts.BLANK))
     assert token_counts.with_token_counts(documents([]), path).count() == 0
+
+
+def test_no_example_waits_for_ever():
+    """One short example among long ones, which always point more towards an empty sequence."""
+    packer, pieces = packing._Packer((512, 1024, 512), False, 0), []
+    packer.add([(-1, b"\0" * 4 * 3, 3)])
+    for k in range(20):
+        packer.add([(packing.POOL * k + i, b"\0" * 4 * 510, 510) for i in range(packing.POOL)])
+        pieces += packer.drain(packing.POOL, packing.POOL_TOKENS)
+    came = [p[0] for p in pieces]
+    assert came.index(-1) < packing.MOST_LATER + packing.POOL
+
+
+def test_packed_sequences_follow_the_mixture(spark, documents, tokenizers_dir, prose, tmp_path):
+    """Sources are written one after another; the sequences take turns all the same."""
+    rows = [(k * 10_000 + i, prose(20, i), s) for k, s in enumerate("abc") for i in range(6000 if s == "a" else 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.repartitionByRange(6, "doc_id").write.parquet(str(tmp_path / "docs"))
+    mixed = mixing.in_mixed_order(spark.read.parquet(str(tmp_path / "docs")), block_chars=4000)
+    pieces = packing.pack_texts(mixed, os.path.join(tokenizers_dir, "word_bpe_49k.json"), 2).collect()
+    source = {i: s for i, _, s in rows}
+    order = [(source[p.doc_id], p.length) for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    # Roots of the volumes: 2 to 1 to 1, until b and c end after two thirds of all texts.
+    total = sum(n for _, n in order)
+    read, early = Counter(), 0
+    for s, n in order:
+        if early < total / 2:
+            read[s] += n
+            early += n
+    assert abs(read["a"] / early - 0.5) < 0.05 and abs(read["b"] - read["c"]) < 0.05 * early
