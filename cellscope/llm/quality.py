@@ -8,6 +8,7 @@ over chunks give one probability for the whole document.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -20,8 +21,11 @@ from cellscope.llm.labelled import training_texts
 DIM, WIDTH, FILTERS, STRIDE = 8, 8, 32, 2
 #: Places of a filter in a chunk; a chunk covers twice as many bytes, and a filter's width more.
 CHUNK_PLACES = 256
-#: Training texts at most, chunks of each in a training step, and passes over them.
+SPAN = (CHUNK_PLACES - 1) * STRIDE + WIDTH
+#: Training texts at most, and chunks that are kept of each: 33 MB in all.
 TRAINING_ROWS = 4000
+TEXT_CHUNKS = 16
+#: Chunks of a text in a training step, and passes over the texts.
 STEP_CHUNKS = 4
 EPOCHS = 8
 
@@ -77,6 +81,15 @@ def padded(data: np.ndarray) -> np.ndarray:
     return np.append(data, np.zeros(short or (len(data) - WIDTH) % STRIDE, np.uint8))
 
 
+def random_chunks(text: str, most: int = TEXT_CHUNKS) -> list[bytes]:
+    """At most ``most`` chunks from anywhere in a text, the same ones each time."""
+    data = text.encode()
+    starts = range(0, max(len(data), 1), CHUNK_PLACES * STRIDE)
+    if len(starts) > most:
+        starts = np.random.default_rng(zlib.crc32(data)).choice(len(starts), most, replace=False) * starts.step
+    return [data[at : at + SPAN] for at in starts]
+
+
 def _step(model: QualityModel, chunks: np.ndarray, owner: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
     """Gradient of the mean log loss for documents given as chunks of equal length, sorted by ``owner``."""
     n, places = len(label), CHUNK_PLACES
@@ -101,15 +114,13 @@ def _step(model: QualityModel, chunks: np.ndarray, owner: np.ndarray, label: np.
     return [to_bytes, to_filters, back.sum(axis=0, keepdims=True), mean.T @ error, top.T @ error, error.sum(keepdims=True).reshape(1, 1)]
 
 
-def fit(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, batch: int = 64, rate: float = 0.01, seed: int = 7) -> QualityModel:
-    """Train by Adam; each step sees a few random chunks of each text, and classes weigh alike in number."""
+def fit(texts: list[list[bytes]], labels: list[int], epochs: int = EPOCHS, batch: int = 64, rate: float = 0.01, seed: int = 7) -> QualityModel:
+    """Train by Adam on texts given as chunks; each step sees a few of each text, and classes weigh alike in number."""
     model, rng = QualityModel.random(seed), np.random.default_rng(seed)
     label = np.array(labels, dtype=np.float32)
     if len(set(labels)) < 2:  # nothing to tell apart: everything has the only label, or is good
         model.mean[:], model.top[:], model.constant[:] = 0, 0, 3.0 if label.all() else -3.0
         return model
-    data = [padded(np.frombuffer(t, np.uint8)) for t in texts]
-    span = (CHUNK_PLACES - 1) * STRIDE + WIDTH
     names = [f.name for f in fields(model)]
     first, second = ([np.zeros_like(getattr(model, n)) for n in names] for _ in range(2))
     classes, t = [np.flatnonzero(label == y) for y in (0, 1)], 0
@@ -117,13 +128,8 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, batch: int
         drawn = np.concatenate([rng.choice(c, batch // 2) for c in classes])
         chunks, owner = [], []
         for i, d in enumerate(drawn):
-            text = data[d]
-            starts = np.arange(0, len(text), CHUNK_PLACES * STRIDE)
-            for at in rng.permutation(starts)[:STEP_CHUNKS]:
-                chunk = np.zeros(span, np.uint8)
-                part = text[at : at + span]
-                chunk[: len(part)] = part
-                chunks.append(chunk)
+            for k in rng.permutation(len(texts[d]))[:STEP_CHUNKS]:
+                chunks.append(np.frombuffer(texts[d][k].ljust(SPAN, b"\0"), np.uint8))
                 owner.append(i)
         t += 1
         for k, g in enumerate(_step(model, np.array(chunks), np.array(owner), label[drawn])):
@@ -135,10 +141,18 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, batch: int
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> QualityModel:
-    """Fit the network on at most ``most`` labelled texts, none of the held-out fold."""
-    rows = training_texts(docs, labels, "quality", most).collect()
+    """Fit the network on at most ``most`` labelled texts, none of the held-out fold.
+
+    The executors choose the chunks, so no whole text reaches the driver.
+    """
+
+    @F.pandas_udf("array<binary>")
+    def chosen(texts: pd.Series) -> pd.Series:
+        return texts.map(random_chunks)
+
+    rows = training_texts(docs, labels, "quality", most).select("doc_id", "label", chosen("text").alias("chunks")).collect()
     rows.sort(key=lambda r: r.doc_id)
-    return fit([r.text.encode() for r in rows], [r.label for r in rows])
+    return fit([[bytes(c) for c in r.chunks] for r in rows], [r.label for r in rows])
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:

@@ -111,6 +111,17 @@ def test_every_place_of_a_long_text_counts():
     assert np.allclose(model.pooled(data, block=quality.CHUNK_PLACES * 3).max(axis=0), slow, atol=1e-4)
 
 
+def test_training_takes_few_chunks_from_all_over_a_text():
+    assert quality.random_chunks("") == [b""]
+    assert quality.random_chunks("é" * 300) == [("é" * 300).encode()[:518], ("é" * 300).encode()[512:]]
+    text = "".join(f"{i:08}" for i in range(200_000))
+    chunks = quality.random_chunks(text)
+    assert len(chunks) == quality.TEXT_CHUNKS and chunks == quality.random_chunks(text)
+    starts = [int(c[:8]) * 8 for c in chunks]
+    assert all(s % 512 == 0 and text[s : s + quality.SPAN].encode() == c for s, c in zip(starts, chunks))
+    assert min(starts) < len(text) / 3 and max(starts) > len(text) / 3 * 2
+
+
 def test_gradient_matches_differences():
     model = quality.QualityModel.random(3)
     rng = np.random.default_rng(4)
