@@ -31,6 +31,7 @@ class UnigramCounter:
         pieces = dict(pieces)
         self.byte_fallback = byte_fallback
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
+        self.longest = max(map(len, pieces), default=1)
         self.single = {p for p in pieces if len(p) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
@@ -50,24 +51,25 @@ class UnigramCounter:
         return cls(((model.id_to_piece(i), model.get_score(i)) for i in ids), any(map(model.is_byte, range(model.get_piece_size()))))
 
     def count_part(self, text: str) -> int:
-        ending: list[list[tuple[int, float]]] = [[] for _ in text]
-        for end, match in self.automaton.iter(text) if self.has_pieces else ():
-            ending[end].append(match)  # the longest first
-        best, counts, unknown = [0.0], [0], [False]  # of the best path to each place; whether it ends in an unknown character
-        for end, matches in enumerate(ending):
-            top, count, strange = None, 0, False
-            for length, score in matches:
-                at = end + 1 - length
+        """Pieces of a part; only places that a piece can still reach back to are kept."""
+        found = self.automaton.iter(text) if self.has_pieces else iter(())  # by their ends, the longest first
+        match, kept = next(found, None), self.longest + 1
+        best, counts = [0.0] * kept, [0] * kept  # of the best path to each place
+        unknown = False  # whether the path to the last place ends in an unknown character
+        for end, character in enumerate(text):
+            last, top, count, strange = end % kept, None, 0, False
+            while match and match[0] == end:
+                length, score = match[1]
+                at = (end + 1 - length) % kept
                 if top is None or best[at] + score > top:
                     top, count = best[at] + score, counts[at] + 1
-            if text[end] not in self.single and (top is None or best[end] + self.unknown > top):
-                top, strange = best[end] + self.unknown, True
+                match = next(found, None)
+            if character not in self.single and (top is None or best[last] + self.unknown > top):
+                top, strange = best[last] + self.unknown, True
                 # Unknown characters become their bytes, or one token for a run of them.
-                count = counts[end] + (len(text[end].encode()) if self.byte_fallback else not unknown[end])
-            best.append(top)
-            counts.append(count)
-            unknown.append(strange)
-        return counts[-1]
+                count = counts[last] + (len(character.encode()) if self.byte_fallback else not unknown)
+            best[(end + 1) % kept], counts[(end + 1) % kept], unknown = top, count, strange
+        return counts[len(text) % kept]
 
     def count(self, text: str | None) -> int:
         """Pieces of a whole text; blanks count as in the vocabulary, with one put before the text."""

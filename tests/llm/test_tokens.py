@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -151,6 +152,15 @@ def test_counts_of_the_model_file(spark, documents, clashing, tokenizers_dir):
     assert token_counts.with_token_counts(documents([]), path).count() == 0
 
 
+def test_memory_of_a_text_without_blanks(tokenizers_dir):
+    counter = token_counts.UnigramCounter.from_file(os.path.join(tokenizers_dir, "piece_bpe_32k.model"))
+    text = "abcdefgh" * 40_000
+    tracemalloc.start()
+    counter.count(text)
+    assert tracemalloc.get_traced_memory()[1] < 10 * len(text)
+    tracemalloc.stop()
+
+
 def test_no_example_waits_for_ever():
     """One short example among long ones, which always point more towards an empty sequence."""
     packer, pieces = packing._Packer((512, 1024, 512), False, 0), []
