@@ -3,12 +3,13 @@
 The texts of a source are cut into blocks of equal volume.  With a weight of
 w, a source's k-th block may start at k / w and is due at (k + 1) / w.  Taking
 the earliest deadline among the blocks that may start puts each of them
-between these times.
+between these times, so every source stays within one block of its share.
 
-Slots are scheduled in periods, each by itself.  A source gets whole slots in
-each, and what its exact weight leaves over or lacks counts in the next, so
-the distance from its target share stays below two blocks however long the
-data.  When a source ends, a new phase shares its slots among the others.
+Periods of slots are scheduled apart from each other, on as many executors as
+there are.  What each source has read when a period starts comes from one
+period of warm-up before it, and the period then ends where the warm-up of the
+next one does (see :func:`block_slots`).  When a source ends, a new phase
+shares its slots among the others.
 
 Small sources share the slots of a pool, which has the sum of their targets.
 In it a text is due when its source, at its own target, would have read it.
@@ -16,116 +17,184 @@ In it a text is due when its source, at its own target, would have read it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.sources.workspace import checkpointed
 
-#: Slots of a period.  Sources with less than a slot's share of the volume are pooled.
+#: Slots of a period.  Sources with a target below one of them are pooled.
 SLOTS = 256
 BLOCK_CHARS = 65_536
 #: Parts into which every source is dealt, so that no task holds a whole one.
 PARTS = 4096
+#: Periods that one row of a phase unfolds into at a time.
+PERIODS = 4096
+PHASES = "phase int, first_slot long, n_slots long, whole long, sources array<struct<pool string, share long, first_block long, n_blocks long>>"
 
 
-def slot_quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of a period for each source, one at least, nearest to the weights (largest remainders)."""
+def whole_shares(weights: dict[str, float], whole: int, slots: int) -> dict[str, int]:
+    """The weights as integers that sum to ``whole``, none below a slot a period."""
     total = sum(weights.values())
-    exact = {s: 1 + w / total * (slots - len(weights)) for s, w in weights.items()} if len(weights) * 2 > slots else \
-        {s: max(1.0, w / total * slots) for s, w in weights.items()}
-    quotas = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (quotas[s] - exact[s], s))
-    while (missing := slots - sum(quotas.values())) > 0:
-        for s in by_rest[:missing]:
-            quotas[s] += 1
-    while sum(quotas.values()) > slots:
-        quotas[max(quotas, key=lambda s: (quotas[s], s))] -= 1
-    return quotas
-
-
-def whole_slots(owed: dict[str, float], slots: int) -> dict[str, int]:
-    """Slots of the next period for each source, none for some, nearest to what each is ``owed``."""
-    quotas = {s: max(0, int(x)) for s, x in owed.items()}
-    while missing := slots - sum(quotas.values()):
-        step = 1 if missing > 0 else -1
-        open_to = [s for s in quotas if quotas[s] + step >= 0]
-        for s in sorted(open_to, key=lambda s: (step * (quotas[s] - owed[s]), s))[: abs(missing)]:
-            quotas[s] += step
-    return quotas
-
-
-def periods(blocks: dict[str, int], weights: dict[str, float], slots: int) -> Iterator[tuple]:
-    """``period, phase, pool, quota, first_block, n_blocks`` of the sources that have slots in each period."""
-    done, period, phase = dict.fromkeys(blocks, 0), 0, 0
-    while active := [s for s in sorted(blocks) if done[s] < blocks[s]]:
-        total = sum(weights[s] for s in active)
-        start, nth = {s: done[s] for s in active}, 0
-        while all(done[s] < blocks[s] for s in active):
-            nth += 1
-            quotas = whole_slots({s: weights[s] / total * slots * nth - (done[s] - start[s]) for s in active}, slots)
-            for s in active:
-                if quotas[s]:
-                    yield period, phase, s, quotas[s], done[s], min(quotas[s], blocks[s] - done[s])
-                done[s] += quotas[s]
-            period += 1
-        phase += 1
-
-
-def earliest_deadline_first(quotas: Column, slots: int) -> Column:
-    """The source's index at each slot of a period, from an array of quotas that sum to ``slots``."""
-
-    def urgency(slot: Column):
-        def of(done: Column, i: Column) -> Column:
-            quota = F.get(quotas, i)
-            release, deadline = F.floor(done * slots / quota), F.ceil((done + 1) * slots / quota)
-            return F.when((done < quota) & (release <= slot), F.struct(deadline.alias("deadline"), i.alias("source")))
-
-        return of
+    shares = {s: max(int(w / total * whole), whole // slots) for s, w in weights.items()}
+    shares[max(shares, key=lambda s: (shares[s], s))] += whole - sum(shares.values())
+    return shares
 
-    def step(state: Column, slot: Column) -> Column:
-        chosen = F.array_min(F.transform(state["done"], urgency(slot)))["source"]
+
+def phases(blocks: dict[str, int], weights: dict[str, float], slots: int) -> Iterator[tuple]:
+    """Rows of ``PHASES``: until when the same sources share the slots, and how many blocks each reads by then.
+
+    Each phase ends when a source does, so there are at most as many as
+    sources.  Shares are integers, as fine as the products of slots and
+    shares allow in 64 bits.
+    """
+    done, first = dict.fromkeys(blocks, 0), 0
+    whole = 2**61 // (sum(blocks.values()) + len(blocks) + 2) // slots * slots
+    for phase in count():
+        left = {s: blocks[s] - done[s] for s in sorted(blocks) if done[s] < blocks[s]}
+        if not left:
+            return
+        shares = whole_shares({s: weights[s] for s in left}, whole, slots)
+        length = min(-(-n * whole // shares[s]) for s, n in left.items())
+        read = {s: length * shares[s] // whole for s in left}
+        # Blocks that have started but aren't due: those that could start first are read.
+        begun = sorted((read[s] * whole // shares[s], s) for s in left if length * shares[s] % whole)
+        for _, s in begun[: length - sum(read.values())]:
+            read[s] = min(read[s] + 1, left[s])
+        yield phase, first, length, whole, [(s, shares[s], done[s], read[s]) for s in left]
+        for s in left:
+            done[s] += read[s]
+        first += length
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _opens(share: Column, nth: Column) -> Column:
+    """The first slot in which a source's ``nth`` block may be read."""
+    return _div(nth * F.col("whole"), share)
+
+
+def _due(share: Column, nth: Column) -> Column:
+    """The slot before which a source's ``nth`` block must be read."""
+    return _div((nth + 1) * F.col("whole") + share - 1, share)
+
+
+def most_urgent_read(shares: Column, slot: Column) -> Column:
+    """Blocks of each source at a slot if, of those begun but not due, the most urgent ones are read."""
+    due_by_now = F.transform(shares, lambda share: _div(share * slot, F.col("whole")))
+
+    def with_begun(read: Column) -> Column:
+        missing = slot - F.aggregate(read, F.lit(0).cast("long"), lambda total, n: total + n)
+        begun = F.zip_with(shares, read, lambda share, n: F.when(share * slot % F.col("whole") > 0, _due(share, n)))
+        ranked = F.array_sort(F.filter(F.transform(begun, lambda due, i: F.when(due.isNotNull(), F.struct(due.alias("due"), i.alias("source")))), F.isnotnull))
+        chosen = F.slice(ranked, F.lit(1), missing.cast("int"))["source"]
+        return _let(chosen, lambda some: F.transform(read, lambda n, i: n + F.array_contains(some, i).cast("long")))
+
+    return _let(due_by_now, with_begun)
+
+
+def earliest_deadline_first(shares: Column, start: Column, until: Column, first: Column, last: Column) -> Column:
+    """Slots ``first`` to ``last``, the latter left out, for sources that have read ``start`` blocks and stop at ``until``.
+
+    Returns ``sources``, with the blocks ``done`` by each, and ``order``, the
+    ``source`` and its ``nth`` block for every slot.
+    """
+
+    def source(share: Column, done: Column, stop: Column) -> Column:
         return F.struct(
-            F.transform(state["done"], lambda d, i: F.when(i == chosen, d + 1).otherwise(d)).alias("done"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
+            share.alias("share"), done.alias("done"), stop.alias("stop"), _opens(share, done).alias("opens"), _due(share, done).alias("due")
+        )
+
+    def step(state: Column, slot: Column) -> Column:
+        ready = F.transform(
+            state["sources"],
+            lambda s, i: F.when((s["done"] < s["stop"]) & (s["opens"] <= slot), F.struct(s["due"].alias("due"), i.alias("source"), s["done"].alias("nth"))),
         )
 
-    start = F.struct(F.transform(quotas, lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), start, step)["order"]
+        def read(chosen: Column) -> Column:
+            moved = F.transform(
+                state["sources"], lambda s, i: F.when(i == chosen["source"], source(s["share"], s["done"] + 1, s["stop"])).otherwise(s)
+            )
+            return F.struct(moved.alias("sources"), F.concat(state["order"], F.array(F.struct(chosen["source"], chosen["nth"]))).alias("order"))
 
+        return _let(F.array_min(ready), read)
 
-def period_slots(plan: DataFrame, slots: int) -> DataFrame:
-    """``phase, pool, turn, slot``: where in a period each turn of each source comes."""
-    by_phase = plan.groupBy("phase").agg(F.sort_array(F.collect_list(F.struct("pool", "quota"))).alias("sources"))
-    order = by_phase.select(
-        "phase", "sources", F.posexplode(earliest_deadline_first(F.col("sources.quota"), slots)).alias("slot", "source")
+    pairs = F.zip_with(shares, start, lambda share, done: F.struct(share.alias("share"), done.alias("done")))
+    sources = F.zip_with(pairs, until, lambda p, stop: source(p["share"], p["done"], stop))
+    nothing = F.array().cast("array<struct<source: int, nth: bigint>>")
+    return F.aggregate(F.sequence(first, last - 1), F.struct(sources.alias("sources"), nothing.alias("order")), step)
+
+
+def block_slots(plan: DataFrame, slots: int) -> DataFrame:
+    """``pool, block, phase, slot``: the slot of every block of every source, from rows of ``PHASES``.
+
+    Two periods must agree on what is read at their border without scheduling
+    all slots before it.  Suppose that a period earlier the most urgent of
+    the blocks begun had been read: nothing after that can come too late.  Slots scheduled
+    from there lead to a state at the border that also leaves room
+    for all blocks before it, as every source has at least a slot a period.
+    So the slots between two such borders can always keep all times.
+    """
+    n = F.greatest(F.lit(1), F.floor(F.col("n_slots") / slots))  # the last period takes what is left over
+    some = plan.select("phase", n.alias("n"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(PERIODS).cast("long"))).alias("_at"))
+    numbers = some.select("phase", "n", F.explode(F.sequence("_at", F.least(F.col("_at") + PERIODS, F.col("n")) - 1)).alias("period"))
+    # One row for each source that ends, and so at most one for each slot of a period.
+    periods = numbers.repartition("phase", "period").join(F.broadcast(plan), "phase")
+    first = F.col("period") * slots
+    last = F.when(F.col("period") == F.col("n") - 1, F.col("n_slots")).otherwise(first + slots)
+    periods = periods.withColumns({"_first": first, "_last": last, "_before": F.greatest(first - slots, F.lit(0))})
+    shares = F.col("sources.share")
+
+    def warmed_up(start: Column, end: Column) -> Column:
+        endless = F.transform(shares, lambda _: F.lit(2**62))
+        return earliest_deadline_first(shares, most_urgent_read(shares, start), endless, start, end)["sources"]["done"]
+
+    begin = F.when(F.col("period") == 0, F.transform(shares, lambda _: F.lit(0).cast("long"))).otherwise(warmed_up(F.col("_before"), F.col("_first")))
+    end = F.when(F.col("period") == F.col("n") - 1, F.col("sources.n_blocks")).otherwise(warmed_up(F.col("_first"), F.col("_last")))
+    order = earliest_deadline_first(shares, begin, end, F.col("_first"), F.col("_last"))["order"]
+    read = periods.select("phase", "first_slot", "_first", "sources", F.posexplode(order).alias("_nth", "_read")).where("_read.source IS NOT NULL")
+    source = F.get("sources", F.col("_read.source"))
+    return read.select(
+        source["pool"].alias("pool"),
+        (source["first_block"] + F.col("_read.nth")).alias("block"),
+        "phase",
+        (F.col("first_slot") + F.col("_first") + F.col("_nth")).alias("slot"),
     )
-    turns = Window.partitionBy("phase", "source").orderBy("slot")
-    return order.select("phase", F.get("sources", "source")["pool"].alias("pool"), (F.row_number().over(turns) - 1).alias("turn"), "slot")
 
 
 def source_targets(volumes: DataFrame, weights: dict[str, float] | None, flatten: float, slots: int) -> DataFrame:
-    """``key, volume, target, pool`` of every source from ``key, volume``; fewer than ``slots`` + 1 have a pool of their own."""
+    """``key, volume, target, pool`` of every source from ``key, volume``; every pool has a target of a slot or more."""
     if weights:
         given = volumes.sparkSession.createDataFrame([(f"={s}", float(w)) for s, w in weights.items()], "key string, given double")
         volumes = volumes.join(F.broadcast(given), "key", "left")
         others = volumes.where(F.col("given").isNull()).agg(F.sum("volume")).first()[0] or 1
         rest = max(0.0, 1 - sum(weights.values())) or min(weights.values())
         target = F.coalesce("given", F.col("volume") * F.lit(rest / others))
-        alone = F.col("key").isin([f"={s}" for s in sorted(weights, key=lambda s: (-weights[s], s))[: slots - 1]])
     else:
-        total = volumes.agg(F.sum("volume")).first()[0] or 0
         target = F.pow(F.col("volume").cast("double"), F.lit(float(flatten)))
-        alone = (F.col("key") != "") & (F.col("volume") * slots >= total)
-    return volumes.select("key", "volume", target.alias("target"), F.when(alone, F.col("key")).otherwise("").alias("pool"))
+    targets = volumes.select("key", "volume", target.alias("target"))
+    total = targets.agg(F.sum("target")).first()[0] or 0.0
+    small = (F.col("key") == "") | (F.col("target") * slots < total)
+    pooled, lightest = targets.agg(F.sum(F.when(small, F.col("target"))), F.min(F.when(~small, F.struct("target", "key")))).first()
+    if pooled and lightest and pooled * slots < total:
+        small |= F.col("key") == lightest["key"]
+    return targets.withColumn("pool", F.when(small, "").otherwise(F.col("key")))
 
 
 def _plan(pools: DataFrame, slots: int, block_chars: int) -> DataFrame:
-    """The periods as a table, at most a row for each block."""
+    """The phases as a table."""
     found = pools.collect()  # at most one for each slot of a period, and the shared one
-    rows = list(periods({r.pool: -(-r.volume // block_chars) for r in found}, {r.pool: r.target for r in found}, slots))
-    return pools.sparkSession.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
+    rows = list(phases({r.pool: -(-r.volume // block_chars) for r in found}, {r.pool: r.target for r in found}, slots))
+    return pools.sparkSession.createDataFrame(rows, PHASES)
 
 
 def _with_chars_before(rows: DataFrame, group: str, part: Column, order: list[str]) -> DataFrame:
@@ -139,14 +208,6 @@ def _with_chars_before(rows: DataFrame, group: str, part: Column, order: list[st
     return in_part.join(bases, [group, "_part"]).withColumn("_before", F.col("_base") + F.col("_in_part")).drop("_part", "_base", "_in_part")
 
 
-def block_slots(plan: DataFrame, slots: int) -> DataFrame:
-    """``pool, block, phase, slot``: the slot of every block of every source."""
-    turns = period_slots(plan.select(F.col("period").alias("phase"), "pool", "quota"), slots).withColumnRenamed("phase", "period")
-    return plan.join(turns, ["period", "pool"]).where(F.col("turn") < F.col("n_blocks")).select(
-        "pool", (F.col("first_block") + F.col("turn")).alias("block"), "phase", (F.col("period").cast("long") * slots + F.col("slot")).alias("slot")
-    )
-
-
 def mixed(
     docs: DataFrame,
     weights: dict[str, float] | None = None,
@@ -179,7 +240,8 @@ def mixed(
     )
     # The empty key is that of no source.
     keyed = sizes.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    targets = checkpointed(source_targets(keyed.groupBy("key").agg(F.sum("chars").alias("volume")), weights, flatten, slots))
+    volumes = checkpointed(keyed.groupBy("key").agg(F.sum("chars").alias("volume")))
+    targets = checkpointed(source_targets(volumes, weights, flatten, slots))
     pools = targets.groupBy("pool").agg(
         F.sum("volume").alias("volume"), F.sum("target").alias("target"), F.max(F.col("volume") / F.col("target")).alias("_last_due")
     )

@@ -107,40 +107,36 @@ def test_reader_takes_any_piece_size_and_finds_damage():
         list(warc.read_records(io.BytesIO(packed[0] + damaged)))
 
 
-def test_quotas_fill_a_period():
-    for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 0.001}, {str(i): 1 + i % 7 for i in range(30)}, {str(i): 10**i for i in range(16)}):
-        quotas = mixing.slot_quotas(weights, 32)
-        assert sum(quotas.values()) == 32 and min(quotas.values()) >= 1
-
-
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1}, {str(i): 1 + i % 5 for i in range(11)}, {"a": 1}])
-def test_every_source_stays_within_a_block_of_its_share(spark, weights):
-    slots = 64
-    quotas = mixing.slot_quotas(weights, slots)
-    plan = spark.createDataFrame([(0, s, q) for s, q in quotas.items()], "phase int, pool string, quota int")
-    order = {r.slot: r.pool for r in mixing.period_slots(plan, slots).collect()}
-    assert sorted(order) == list(range(slots))
-    done = Counter()
-    for slot in range(slots):
-        done[order[slot]] += 1
-        assert all(abs(done[s] - (slot + 1) * q / slots) < 1 for s, q in quotas.items())
-
-
-def test_sources_keep_to_exact_weights_over_many_periods(spark):
-    """A third, many equal shares, and one far below a slot a period."""
-    slots, weights = 64, {"third": 1 / 3, "tiny": 0.001} | {f"s{i:02}": (2 / 3 - 0.001) / 19 for i in range(19)}
-    blocks = {s: int(w * 64 * 60) + 2 for s, w in weights.items()}
-    rows = list(mixing.periods(blocks, weights, slots))
-    plan = spark.createDataFrame(rows, "period int, phase int, pool string, quota int, first_block long, n_blocks long")
-    got = sorted((r.slot, r.pool, r.block, r.phase) for r in mixing.block_slots(plan, slots).collect())
+MIXTURES = {
+    "third": {"third": 1 / 3} | {f"s{i:02}": 2 / 57 for i in range(19)},
+    "equal": {str(i): 1 for i in range(64)},
+    "one": {"a": 1},
+    "heavy": {"a": 0.9, "b": 0.06, "c": 0.04},
+    "uneven": {f"s{i:02}": 8 + (i * i * 7919) % 23 + i / 7 for i in range(17)},
+}
+
+
+@pytest.mark.parametrize("weights", MIXTURES.values(), ids=MIXTURES)
+def test_every_source_stays_within_a_block_of_its_exact_share(spark, weights):
+    """At every slot of more than 50 periods, though each period is scheduled by itself, and in all phases after that."""
+    slots, total = 64, sum(weights.values())
+    blocks = {s: int(w / total * 64 * 55) + 3 + i for i, (s, w) in enumerate(weights.items())}
+    rows = list(mixing.phases(blocks, weights, slots))
+    assert len(rows) <= len(weights) and rows[0][2] > 50 * slots
+    got = sorted((r.slot, r.pool, r.block, r.phase) for r in mixing.block_slots(spark.createDataFrame(rows, mixing.PHASES), slots).collect())
     assert Counter(pool for _, pool, _, _ in got) == blocks and len({slot for slot, *_ in got}) == len(got)
+    at = {slot: (pool, block) for slot, pool, block, _ in got}
     done = Counter()
-    first = [x for x in got if x[3] == 0 and x[0] < 50 * slots]
-    assert len(first) == 50 * slots
-    for slot, pool, block, _ in first:
-        assert block == done[pool]
-        done[pool] += 1
-        assert all(abs(done[s] - (slot + 1) * w) < 2 for s, w in weights.items())
+    for _, first, length, _, sources in rows:
+        active = [s for s, *_ in sources]
+        share = {s: weights[s] / sum(weights[x] for x in active) for s in active}
+        before = done.copy()
+        for slot in range(first, first + length):
+            if slot in at:
+                pool, block = at[slot]
+                assert block == done[pool]
+                done[pool] += 1
+            assert all(abs(done[s] - before[s] - (slot - first + 1) * share[s]) < 1 + 1e-9 for s in active)
 
 
 @pytest.mark.parametrize("given", [False, True])
