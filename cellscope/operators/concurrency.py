@@ -222,8 +222,13 @@ def presence_masks(
     words = bounded.select(
         *keep, "station_id", "imsi", "quarter", "_lo", "_hi", _word_mask("_lo", "_hi", 0).alias("w0"), _word_mask("_lo", "_hi", 64).alias("w1")
     )
-    return words.groupBy(*keep, "station_id", "imsi", "quarter").agg(
-        F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")
+    return merged_masks(words.withColumnsRenamed({"_lo": "lo", "_hi": "hi"}), keep)
+
+
+def merged_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One mask for each subscriber, station and quarter hour; merging again, or in any order, changes nothing."""
+    return masks.groupBy(*keep, "station_id", "imsi", "quarter").agg(
+        F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
 
 
@@ -237,7 +242,11 @@ def slot_presence_of_sessions(
     only the range from the first to the last slot present is generated, and
     a bit test drops the gaps between merged sessions.
     """
-    masks = presence_masks(sessions, coverage, keep)
+    return slots_of_masks(presence_masks(sessions, coverage, keep), keep)
+
+
+def slots_of_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``station_id, imsi, slot`` for every bit of merged presence masks."""
     bits = masks.select(*keep, "station_id", "imsi", "quarter", "w0", "w1", F.explode(F.sequence("lo", "hi")).alias("_i")).withColumn("_i", F.col("_i").cast("int"))
     is_set = F.expr(
         "CASE WHEN _i < 64 THEN (shiftrightunsigned(w0, _i) & 1L) = 1L"
@@ -272,7 +281,11 @@ def hourly_load_of_sessions(
     while shuffling one row per subscriber and quarter hour rather than one
     per slot.
     """
-    masks = presence_masks(sessions, coverage, keep, max_duration_ms)
+    return hourly_load_of_masks(presence_masks(sessions, coverage, keep, max_duration_ms), tz, keep)
+
+
+def hourly_load_of_masks(masks: DataFrame, tz: str = schemas.DEFAULT_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hourly load from merged presence masks."""
     present = (F.bit_count("w0") + F.bit_count("w1")).cast("long")
     per_quarter = masks.groupBy(*keep, "station_id", "quarter").agg(F.sum(present).alias("user_slots"))
     located = _with_local_day_hour(per_quarter, F.col("quarter") * F.lit(QUARTER_MS), tz)

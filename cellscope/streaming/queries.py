@@ -10,13 +10,13 @@ keyed by the source folder, so different sources never share a checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope import schemas
-from cellscope.functions.geo import in_box
-from cellscope.functions.timecols import local_wallclock
 from cellscope.operators import concurrency as cc
 from cellscope.operators import mobility as mob
 from cellscope.operators import stations as st
@@ -65,61 +65,81 @@ def _read_update(spark: SparkSession, base: str, stream: DataFrame, key: list[st
     return changelog.latest_per_key(changelog.read_part(spark, f"{base}/changes", "rows", stream.schema), key)
 
 
-# ---------------------------------------------------------------------------
-# Slot concurrency and hourly load
-
+def _merged_stream(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType,
+    of_batch: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    """Summaries of all records so far, where merging summaries gives the same in any order and grouping.
 
-def slot_concurrency_updates(sessions: DataFrame) -> DataFrame:
-    """Distinct subscribers per station and slot; presence is remembered in the state store."""
-    presence = cc.session_slots(sessions).dropDuplicates(["station_id", "imsi", "slot"])
-    return presence.groupBy("station_id", "slot").agg(F.count(F.lit(1)).alias("n_users"))
+    Each batch stores the summary of its own records and reads no earlier
+    ones.  So nothing waits in memory for late records, however late they
+    come, and a batch costs the same at any age of the stream.
+    """
+    base = stream_dir(spark, name, data_dir)
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changelog.write_batch(session, f"{base}/changes", batch_id, {"rows": of_batch(batch).select(*schema.fieldNames())})
+        changelog.compact_if_due(session, f"{base}/changes", batch_id, {"rows": (schema, merge)})
 
-def hourly_load_updates(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
-    """Site-box hourly load; each (station, imsi, slot) counts once however late it arrives."""
-    site = sessions.where(in_box("lon", "lat", schemas.SITE_BOX))
-    presence = cc.session_slots(site).dropDuplicates(["station_id", "imsi", "slot"])
-    local = local_wallclock(F.col("slot") * F.lit(schemas.SLOT_MS), tz)
-    return (
-        presence.withColumn("day", local.cast("date"))
-        .withColumn("hour", F.hour(local).cast("int"))
-        .groupBy("station_id", "day", "hour")
-        .agg(F.count(F.lit(1)).alias("user_slots"))
+    changelog.run_to_end(
+        lambda: conn_log_stream(spark, data_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
     )
+    return merge(changelog.read_part(spark, f"{base}/changes", "rows", schema))
 
 
-def station_kpi_updates(sessions: DataFrame) -> DataFrame:
-    """Per-station outcome shares, mean response and connections, every record counted once."""
-    return st.station_kpi(sessions)
-
+# ---------------------------------------------------------------------------
+# Slot concurrency and hourly load
 
-def _aggregate_stream(
-    spark: SparkSession, data_dir: str, name: str, build, key: list[str], max_files_per_trigger: int | None
-) -> DataFrame:
-    base = stream_dir(spark, name, data_dir)
-    stream = build(conn_log_stream(spark, data_dir, max_files_per_trigger))
-    _run_update(stream, base, key)
-    return _read_update(spark, base, stream, key)
+# The slots of a quarter hour in which a subscriber was at a station, as the bits of two words.
+PRESENCE = T.StructType(
+    [T.StructField("station_id", T.StringType()), T.StructField("imsi", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in ("quarter", "w0", "w1", "lo", "hi")]
+)
 
 
 def streaming_slot_concurrency(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously maintained distinct subscribers per station and 10-second slot."""
-    return _aggregate_stream(
-        spark, data_dir, "slot_concurrency", slot_concurrency_updates, ["station_id", "slot"], max_files_per_trigger
+    masks = _merged_stream(
+        spark, data_dir, "slot_presence", PRESENCE, cc.presence_masks, cc.merged_masks, max_files_per_trigger
     )
+    return cc.slots_of_masks(masks).groupBy("station_id", "slot").agg(F.count(F.lit(1)).alias("n_users"))
 
 
 def streaming_hourly_load(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Continuously maintained site-box hourly load per station, late records included."""
-    df = _aggregate_stream(
-        spark, data_dir, "hourly_load", hourly_load_updates, ["station_id", "day", "hour"], max_files_per_trigger
-    )
-    return df.withColumn("user_slots", F.col("user_slots").cast("long"))
+    """Continuously maintained site-box hourly load; each station, subscriber and slot counts once however late it arrives."""
+
+    def site_masks(sessions: DataFrame) -> DataFrame:
+        return cc.presence_masks(cc.region_sessions(sessions, schemas.SITE_BOX))
+
+    masks = _merged_stream(spark, data_dir, "site_presence", PRESENCE, site_masks, cc.merged_masks, max_files_per_trigger)
+    return cc.hourly_load_of_masks(masks)
+
+
+# ---------------------------------------------------------------------------
+# Station quality
+
+
+def station_kpi_updates(sessions: DataFrame) -> DataFrame:
+    """Per-station outcome shares, mean response and connections, every record counted once."""
+    return st.station_kpi(sessions)
 
 
 def streaming_station_kpi(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously maintained per-station outcome shares, mean response and connection count."""
-    return _aggregate_stream(spark, data_dir, "station_kpi", station_kpi_updates, ["station_id"], max_files_per_trigger)
+    base = stream_dir(spark, "station_kpi", data_dir)
+    stream = station_kpi_updates(conn_log_stream(spark, data_dir, max_files_per_trigger))
+    _run_update(stream, base, ["station_id"])
+    return _read_update(spark, base, stream, ["station_id"])
 
 
 # ---------------------------------------------------------------------------
@@ -253,28 +273,8 @@ STAY = T.StructType(
 
 
 def streaming_stays(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Continuously maintained unbroken stays of each subscriber at each station; late sessions join the stays they bridge.
-
-    Merging stays gives the same result in any order and grouping.  So each
-    batch stores the stays of its own records and reads no earlier ones, and
-    the result merges what the batches stored.  Nothing waits in memory for late
-    records, however late they come.
-    """
-    base = stream_dir(spark, "stays", data_dir)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changelog.write_batch(session, f"{base}/changes", batch_id, {"stays": cc.stays(batch).select(*STAY.fieldNames())})
-        changelog.compact_if_due(session, f"{base}/changes", batch_id, {"stays": (STAY, cc.stays)})
-
-    changelog.run_to_end(
-        lambda: conn_log_stream(spark, data_dir, max_files_per_trigger).select(*STAY.fieldNames())
-        .writeStream.option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return cc.stays(changelog.read_part(spark, f"{base}/changes", "stays", STAY))
+    """Continuously maintained unbroken stays of each subscriber at each station; late sessions join the stays they bridge."""
+    return _merged_stream(spark, data_dir, "merged_stays", STAY, cc.stays, cc.stays, max_files_per_trigger)
 
 
 # ---------------------------------------------------------------------------
