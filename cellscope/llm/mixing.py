@@ -147,8 +147,10 @@ def block_slots(plan: DataFrame, slots: int) -> DataFrame:
     n = F.greatest(F.lit(1), F.floor(F.col("n_slots") / slots))  # the last period takes what is left over
     some = plan.select("phase", n.alias("n"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(PERIODS).cast("long"))).alias("_at"))
     numbers = some.select("phase", "n", F.explode(F.sequence("_at", F.least(F.col("_at") + PERIODS, F.col("n")) - 1)).alias("period"))
+    # Rows are few but each is much work, so their number of tasks is given; Spark would join tasks by their bytes.
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One row for each source that ends, and so at most one for each slot of a period.
-    periods = numbers.repartition("phase", "period").join(F.broadcast(plan), "phase")
+    periods = numbers.repartition(tasks, "phase", "period").join(F.broadcast(plan), "phase")
     first = F.col("period") * slots
     last = F.when(F.col("period") == F.col("n") - 1, F.col("n_slots")).otherwise(first + slots)
     periods = periods.withColumns({"_first": first, "_last": last, "_before": F.greatest(first - slots, F.lit(0))})
