@@ -10,8 +10,10 @@ member meets members picked at random, a different one in each band, a few of
 them at most, which links nearly all of a large group.  A document that shares
 a bucket with a large component but is still apart from it then visits that
 component: tasks compare bounded parts of both.  Members of small components
-are compared by pairs, or in such parts too where a bucket has many of them, so
-no link between components is lost.
+are compared by pairs.  Where a bucket has many of them, as for unlike pages of
+one template, an index of each set's rarest shingles names the pairs: similar
+sets always share one of those.  Only members whose rarest shingles are common
+ones are compared in parts, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -138,6 +140,23 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
 
 
+def rarest_shingles(docs: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id, shingle``: as many of each set's rarest shingles as it takes for similar sets to share one.
+
+    Similar sets have at least ``percent`` of the larger one in common.  If a
+    set leaves out one shingle less than that, in an order that is the same
+    for all, the rests of two similar sets meet.  Shingles of one set alone are left out.
+    """
+    sets = checkpointed(full_sets(docs, ids, words))
+    places = sets.select("_id", F.size("_set").alias("_n"), F.explode("_set").alias("shingle"))
+    shared = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("_often")).where("_often > 1")
+    # Shingles of one set come first in the order; their number is what the shared ones leave.
+    common = places.join(shared, "shingle").groupBy("_id", "_n").agg(F.array_sort(F.collect_list(F.struct("_often", "shingle"))).alias("_shared"))
+    length = F.col("_n") - F.ceil(F.col("_n") * percent / 100) + 1 - (F.col("_n") - F.size("_shared"))
+    rarest = F.slice("_shared", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
+    return common.select(F.col("_id").alias("id"), F.explode(rarest["shingle"]).alias("shingle"))
+
+
 def compared(members: DataFrame, visitors: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join visitors to similar members of the same group; both have ``label, id``.
 
@@ -255,9 +274,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     small = apart.where(F.col("members") <= LARGE)
     crowded = small.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE).select("bucket")
     crowd = checkpointed(small.join(crowded, "bucket", "left_semi").select(F.col("bucket").alias("label"), "id"))
-    crowd_links = compared(crowd, crowd, docs, words, percent)
-
-    small = small.join(crowded, "bucket", "left_anti").join(sketches, "id")
+    rarest = checkpointed(rarest_shingles(docs, crowd.select("id"), words, percent))
+    sharing = checkpointed(rarest.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    common = rarest.join(sharing.where(F.col("n") > LARGE), "shingle", "left_semi").select("id").distinct()
+    still = checkpointed(crowd.join(common, "id", "left_semi"))
+    crowd_links = compared(still, still, docs, words, percent)
+
+    # A rare shingle is one more bucket of few members.
+    named = rarest.join(sharing.where(F.col("n") <= LARGE), "shingle", "left_semi").select(F.col("shingle").alias("bucket"), "id")
+    of_crowd = named.join(small.select("id", "label", "members").distinct(), "id").select(*small.columns)
+    small = small.join(crowded, "bucket", "left_anti").unionByName(of_crowd).join(sketches, "id")
     one, two = (
         small.select(F.col("bucket").alias(f"_k{x}"), F.col("id").alias(x), F.col("label").alias(f"_l{x}"), F.col("n_shingles").alias(f"_n{x}"), F.col("sketch").alias(f"_s{x}"))
         for x in "ab"

@@ -87,6 +87,32 @@ def check_near_groups(documents, clashing, prose):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("large", [near_dedup.LARGE, 4])
+def test_unlike_pages_of_one_template(spark, documents, prose, monkeypatch, large):
+    """Made-up pages that share buckets but are mostly too different for a link; some have few words of their own."""
+    monkeypatch.setattr(near_dedup, "LARGE", large)
+    rows = [(i, prose(170, 1) + " " + prose(8 if i % 12 == 0 else 35 + i % 9, 100 + i)) for i in range(70)]
+    want = components(rows, 4, 80)
+    assert 20 < len({c for _, c in want.values()}) < 70
+    got = near_dedup.near_duplicates(documents(rows), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
+def test_similar_sets_share_a_rare_shingle(spark, documents, prose):
+    rows = [(i, prose(100, 1) + " " + prose(i % 30, 100 + i)) for i in range(40)] + [(50, "alone"), (51, None)]
+    docs = documents(rows)
+    found = defaultdict(set)
+    for r in near_dedup.rarest_shingles(docs, docs.select("doc_id"), 4, 80).collect():
+        found[r.id].add(r.shingle)
+    sets, linked = {i: shingles(t, 4) for i, t in rows}, 0
+    for a, b in combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * max(1, len(sets[a] | sets[b])):
+            linked += 1
+            assert found[a] & found[b]
+    assert linked > 50
+    assert sum(map(len, found.values())) < 0.3 * sum(map(len, sets.values()))
+
+
 def test_large_group_needs_few_links(spark, documents, prose, monkeypatch):
     import random
 
