@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.geo import in_box
 from cellscope.functions.timecols import floor_div, has_day, hour_of_day_fixed, local_wallclock
+from cellscope.operators.spreading import tasks_for
 
 QUARTER_MS = 900_000
 #: Slots or quarter hours that a session is expanded to at a time.
@@ -193,7 +194,7 @@ def _word_mask(lo: str, hi: str, first_bit: int) -> Column:
 
 
 def presence_masks(
-    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = (), max_duration_ms: int | None = None
+    sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = (), max_duration_ms: int | None = None, spread: bool = False
 ) -> DataFrame:
     """Per (station, imsi, UTC quarter hour): the set of 10-second slots present, as two bit words.
 
@@ -203,7 +204,9 @@ def presence_masks(
     a fixed-width partial aggregate, so repeated rows and hot keys collapse
     on the map side before the shuffle.  ``lo`` and ``hi`` are the first and
     last slot present.  With ``max_duration_ms`` a longer session fails the
-    job with an error that names it.
+    job with an error that names it.  ``spread`` counts the sessions and deals
+    them out by station and quarter hour before they are merged, so that a
+    task's memory does not grow with the table.
     """
     slot_ms = schemas.SLOT_MS
     slots = _limited(usable_sessions(sessions), max_duration_ms).select(
@@ -222,11 +225,17 @@ def presence_masks(
     words = bounded.select(
         *keep, "station_id", "imsi", "quarter", "_lo", "_hi", _word_mask("_lo", "_hi", 0).alias("w0"), _word_mask("_lo", "_hi", 64).alias("w1")
     )
-    return merged_masks(words.withColumnsRenamed({"_lo": "lo", "_hi": "hi"}), keep)
+    masks = words.withColumnsRenamed({"_lo": "lo", "_hi": "hi"})
+    return merged_masks(masks, keep, tasks_for(sessions) if spread else None)
 
 
-def merged_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One mask for each subscriber, station and quarter hour; merging again, or in any order, changes nothing."""
+def merged_masks(masks: DataFrame, keep: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
+    """One mask for each subscriber, station and quarter hour; merging again, or in any order, changes nothing.
+
+    With ``tasks`` the masks are dealt out to so many tasks first.
+    """
+    if tasks is not None:
+        masks = masks.repartition(tasks, *keep, "station_id", "quarter")
     return masks.groupBy(*keep, "station_id", "imsi", "quarter").agg(
         F.bit_or("w0").alias("w0"), F.bit_or("w1").alias("w1"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
@@ -242,30 +251,39 @@ def slot_presence_of_sessions(
     only the range from the first to the last slot present is generated, and
     a bit test drops the gaps between merged sessions.
     """
-    return slots_of_masks(presence_masks(sessions, coverage, keep), keep)
+    return slots_of_masks(presence_masks(sessions, coverage, keep, spread=True), keep)
 
 
-def slots_of_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``station_id, imsi, slot`` for every bit of merged presence masks."""
+def _set_bits(masks: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """A row for every bit of merged presence masks, with its number in the quarter hour as ``_i``."""
     bits = masks.select(*keep, "station_id", "imsi", "quarter", "w0", "w1", F.explode(F.sequence("lo", "hi")).alias("_i")).withColumn("_i", F.col("_i").cast("int"))
     is_set = F.expr(
         "CASE WHEN _i < 64 THEN (shiftrightunsigned(w0, _i) & 1L) = 1L"
         " ELSE (shiftrightunsigned(w1, _i - 64) & 1L) = 1L END"
     )
-    return bits.where(is_set).select(
-        *keep, "station_id", "imsi", (F.col("quarter") * F.lit(SLOTS_PER_QUARTER) + F.col("_i")).alias("slot")
-    )
+    return bits.where(is_set)
+
+
+def _slot() -> Column:
+    return (F.col("quarter") * F.lit(SLOTS_PER_QUARTER) + F.col("_i")).alias("slot")
+
+
+def slots_of_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``station_id, imsi, slot`` for every bit of merged presence masks."""
+    return _set_bits(masks, keep).select(*keep, "station_id", "imsi", _slot())
+
+
+def slot_concurrency_of_masks(masks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Slot concurrency from merged presence masks, counted where the masks of a station's quarter hour lie together."""
+    counts = _set_bits(masks, keep).groupBy(*keep, "station_id", "quarter", "_i").agg(F.count(F.lit(1)).alias("n_users"))
+    return counts.select(*keep, "station_id", _slot(), "n_users")
 
 
 def slot_concurrency_of_sessions(
     sessions: DataFrame, coverage: str = "sampled", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Distinct subscribers per station and slot: ``station_id, slot, n_users``."""
-    return (
-        slot_presence_of_sessions(sessions, coverage, keep)
-        .groupBy(*keep, "station_id", "slot")
-        .agg(F.count(F.lit(1)).alias("n_users"))
-    )
+    return slot_concurrency_of_masks(presence_masks(sessions, coverage, keep, spread=True), keep)
 
 
 def hourly_load_of_sessions(
