@@ -80,6 +80,7 @@ def station_hops(
     self_loops: bool = True,
     bucket_ms: int = DEFAULT_BUCKET_MS,
     keep: tuple[str, ...] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair each distinct sighting with the subscriber's next one.
 
@@ -87,10 +88,15 @@ def station_hops(
     is (start_ms, station_id, lon, lat), so ties in time go by station.  There
     is no time-gap limit.  ``keep`` names extra key columns (such as
     ``log_set``) that partition the pairing as well.  With
-    ``self_loops=False`` hops from a station to itself are dropped.
+    ``self_loops=False`` hops from a station to itself are dropped.  With
+    ``tasks`` the input may hold repeats: it is dealt out to so many tasks,
+    which drop repeats and pair what is left, so sightings move only once.
     """
     keys = [*keep, "imsi"]
-    bucketed = sightings.withColumn("_bucket", floor_div("start_ms", bucket_ms)).withColumn("_p", _point())
+    bucketed = sightings.withColumn("_bucket", floor_div("start_ms", bucket_ms))
+    if tasks is not None:
+        bucketed = bucketed.repartition(tasks, *keys, "_bucket").distinct()
+    bucketed = bucketed.withColumn("_p", _point())
     within = Window.partitionBy(*keys, "_bucket").orderBy("start_ms", "station_id", "lon", "lat")
     whole_bucket = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # One sort per bucket gives each sighting its successor and the bucket's first sighting.

@@ -31,22 +31,25 @@ def nth(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return df.orderBy(*order).offset(n - 1).limit(1)
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", kind: str = "int") -> DataFrame:
     """Every row with its 1-based position in a total order (ties must be broken by ``order``).
 
     Range boundaries come from a sample, so partitioning twice may cut at
-    other places.  The partition numbers are therefore written once, by a
-    reliable checkpoint, and both the numbering and the offsets read them.
+    other places.  The sorted partitions are therefore numbered as they are
+    written, by a reliable checkpoint, and the offsets read them from there.
     """
     part = "_rank_part"
-    ranged = checkpointed(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
-    local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
+    # The id counts the rows of a partition in its lower 33 bits.
+    ranged = checkpointed(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({part: F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    )
+    local = ranged.withColumn("_pos", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total over partitions is tiny.
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(part, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(F.broadcast(offsets), part)
-        .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast(kind))
         .drop(part, "_pos", "_offset")
     )

@@ -127,7 +127,7 @@ def users_in_any_period(
 
 def frequent_routes(spark: SparkSession, data_dir: str, min_users: int = 5, max_gap_ms: int = 4 * 3_600_000) -> DataFrame:
     """Routes over three or more stations that several subscribers travelled: the city's corridors."""
-    return routes.frequent_routes(mobility.distinct_sightings(spark, data_dir), min_users, max_gap_ms)
+    return routes.frequent_routes(mobility.region_sightings(spark, data_dir), min_users, max_gap_ms)
 
 
 def station_travel_distance(spark: SparkSession, data_dir: str, source: str | None = None, min_hops: int = 5) -> DataFrame:

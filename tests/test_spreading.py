@@ -6,6 +6,7 @@ import pytest
 
 from cellscope import schemas
 from cellscope.operators import concurrency as cc
+from cellscope.operators import mobility as mob
 from cellscope.operators import spreading
 
 # Made up for the test: 400 sessions of 20 subscribers at 8 stations.
@@ -33,3 +34,12 @@ def test_slot_concurrency(sessions):
     assert {(r.station_id, r.slot): r.n_users for r in found.collect()} == {
         (station, slot): sum((station, f"u{u}", slot) in present for u in range(20)) for station, _, slot in present
     }
+
+
+def test_hops_of_repeated_sightings(sessions):
+    """Sightings move to their hour once, where repeats go and the rest is paired."""
+    seen = mob.region_sightings(sessions)
+    found = mob.station_hops(seen.union(seen), tasks=7)
+    assert set(dealt(found)) == {7}
+    assert "hashpartitioning(imsi" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, mob.station_hops(mob.distinct_sightings(seen)).collect()))
