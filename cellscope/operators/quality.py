@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.geo import in_box
 from cellscope.functions.timecols import local_wallclock
+from cellscope.operators.spreading import tasks_for
 
 RECORD_COLUMNS = [c for c in schemas.CONN_LOG_COLUMNS if c != "log_set"]
 
@@ -46,8 +47,10 @@ def log_defect_counts(sessions: DataFrame, tz: str = schemas.DEFAULT_TZ, year: i
         "n_late": local_wallclock("start_ms", tz).cast("date") < set_day,
     }
     # Copies share every column, hence every flag: count each distinct row once
-    # with its multiplicity, so the repeat count needs no second pass.
-    distinct_rows = sessions.groupBy(*schemas.CONN_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # with its multiplicity, so the repeat count needs no second pass.  Nearly
+    # every row is distinct, so copies are brought together before they are counted.
+    dealt = sessions.repartition(tasks_for(sessions), "start_ms", "imsi")
+    distinct_rows = dealt.groupBy(*schemas.CONN_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
     per_set = distinct_rows.groupBy("log_set").agg(
         F.sum(copies).cast("long").alias("n_rows"),

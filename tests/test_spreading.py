@@ -8,6 +8,7 @@ from cellscope import schemas
 from cellscope.operators import concurrency as cc
 from cellscope.operators import mobility as mob
 from cellscope.operators import spreading
+from cellscope.operators.quality import log_defect_counts
 
 # Made up for the test: 400 sessions of 20 subscribers at 8 stations.
 SESSIONS = [
@@ -43,3 +44,9 @@ def test_hops_of_repeated_sightings(sessions):
     assert set(dealt(found)) == {7}
     assert "hashpartitioning(imsi" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, mob.station_hops(mob.distinct_sightings(seen)).collect()))
+
+
+def test_defect_counts(sessions):
+    found = log_defect_counts(sessions.union(sessions.limit(30)))
+    assert dealt(found) == [43]
+    assert [(r.n_rows, r.n_repeats) for r in found.collect()] == [(430, 30)]
