@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellscope import schemas
 from cellscope.functions.timecols import floor_div, hour_of_day_fixed, local_wallclock
 from cellscope.operators.ordering import global_rank, nth, top_k
+from cellscope.operators.spreading import tasks_for
 from cellscope.sources.workspace import checkpointed
 
 def rank_order() -> list[Column]:
@@ -222,13 +223,16 @@ def success_by_concurrency(sessions: DataFrame, load: DataFrame) -> DataFrame:
 
     ``load`` has ``station_id, slot, n_users``; a slot missing there has
     nobody present.  Connections are counted per slot before they meet it.
+    Both sides are dealt out by station and slot, to more tasks for more sessions.
     """
-    succeeded = F.when(F.col("outcome") == F.lit("success"), 1).otherwise(0)
-    starts = connections(sessions).groupBy("station_id", floor_div("start_ms", schemas.SLOT_MS).alias("slot")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(succeeded).alias("_good")
+    tasks = tasks_for(sessions)
+    succeeded = F.when(F.col("outcome") == F.lit("success"), 1).otherwise(0).alias("_good")
+    started = connections(sessions).select("station_id", floor_div("start_ms", schemas.SLOT_MS).alias("slot"), succeeded)
+    starts = started.repartition(tasks, "station_id", "slot").groupBy("station_id", "slot").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_good").alias("_good")
     )
     return (
-        starts.join(load, ["station_id", "slot"], "left")
+        starts.join(load.repartition(tasks, "station_id", "slot"), ["station_id", "slot"], "left")
         .groupBy("station_id", F.coalesce("n_users", F.lit(0).cast("long")).alias("n_users"))
         .agg(F.sum("_n").alias("n_conn"), (F.sum("_good") / F.sum("_n")).alias("success_rate"))
     )

@@ -8,6 +8,7 @@ from cellscope import schemas
 from cellscope.operators import concurrency as cc
 from cellscope.operators import mobility as mob
 from cellscope.operators import spreading
+from cellscope.operators import stations as st
 from cellscope.operators.quality import log_defect_counts
 
 # Made up for the test: 400 sessions of 20 subscribers at 8 stations.
@@ -50,3 +51,9 @@ def test_defect_counts(sessions):
     found = log_defect_counts(sessions.union(sessions.limit(30)))
     assert dealt(found) == [43]
     assert [(r.n_rows, r.n_repeats) for r in found.collect()] == [(430, 30)]
+
+
+def test_success_by_concurrency(sessions):
+    found = st.success_by_concurrency(sessions, cc.slot_concurrency_of_sessions(sessions))
+    assert set(dealt(found)) == {40}
+    assert sum(r.n_conn for r in found.collect()) == 400
