@@ -20,6 +20,7 @@ from cellscope import schemas
 from cellscope.operators import concurrency as cc
 from cellscope.operators import mobility as mob
 from cellscope.operators import stations as st
+from cellscope.operators.spreading import tasks_for
 from cellscope.plans.rawlog import READ_SESSIONS_SQL
 from cellscope.sources import rawlog, workspace
 from cellscope.streaming import changelog
@@ -107,21 +108,27 @@ PRESENCE = T.StructType(
 )
 
 
+def _presence(sessions: DataFrame) -> DataFrame:
+    return cc.presence_masks(sessions, spread=True)
+
+
+def _merged_presence(masks: DataFrame) -> DataFrame:
+    return cc.merged_masks(masks, tasks=tasks_for(masks))
+
+
 def streaming_slot_concurrency(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously maintained distinct subscribers per station and 10-second slot."""
-    masks = _merged_stream(
-        spark, data_dir, "slot_presence", PRESENCE, cc.presence_masks, cc.merged_masks, max_files_per_trigger
-    )
-    return cc.slots_of_masks(masks).groupBy("station_id", "slot").agg(F.count(F.lit(1)).alias("n_users"))
+    masks = _merged_stream(spark, data_dir, "slot_presence", PRESENCE, _presence, _merged_presence, max_files_per_trigger)
+    return cc.slot_concurrency_of_masks(masks)
 
 
 def streaming_hourly_load(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously maintained site-box hourly load; each station, subscriber and slot counts once however late it arrives."""
 
     def site_masks(sessions: DataFrame) -> DataFrame:
-        return cc.presence_masks(cc.region_sessions(sessions, schemas.SITE_BOX))
+        return _presence(cc.region_sessions(sessions, schemas.SITE_BOX))
 
-    masks = _merged_stream(spark, data_dir, "site_presence", PRESENCE, site_masks, cc.merged_masks, max_files_per_trigger)
+    masks = _merged_stream(spark, data_dir, "site_presence", PRESENCE, site_masks, _merged_presence, max_files_per_trigger)
     return cc.hourly_load_of_masks(masks)
 
 

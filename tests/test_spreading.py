@@ -10,6 +10,7 @@ from cellscope.operators import mobility as mob
 from cellscope.operators import spreading
 from cellscope.operators import stations as st
 from cellscope.operators.quality import log_defect_counts
+from cellscope.streaming import queries as streaming
 
 # Made up for the test: 400 sessions of 20 subscribers at 8 stations.
 SESSIONS = [
@@ -57,3 +58,9 @@ def test_success_by_concurrency(sessions):
     found = st.success_by_concurrency(sessions, cc.slot_concurrency_of_sessions(sessions))
     assert set(dealt(found)) == {40}
     assert sum(r.n_conn for r in found.collect()) == 400
+
+
+def test_streamed_presence(sessions):
+    masks = streaming._merged_presence(streaming._presence(sessions).union(streaming._presence(sessions)))
+    assert dealt(masks)[0] > 40
+    assert sorted(map(tuple, masks.collect())) == sorted(map(tuple, cc.presence_masks(sessions).collect()))
