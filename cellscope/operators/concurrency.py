@@ -402,9 +402,11 @@ def hourly_load_by_weekday(hourly: DataFrame, covered: DataFrame) -> DataFrame:
 def stays(sessions: DataFrame) -> DataFrame:
     """``station_id, imsi, start_ms, end_ms``: sessions of a subscriber on a station that share an instant, merged.
 
-    Sessions that start together are merged before the shuffle by subscriber and station.
+    Sessions are dealt out by subscriber and station, to more tasks for more
+    sessions, and those that start together are merged before the rest are sorted.
     """
-    starts = usable_sessions(sessions).groupBy("station_id", "imsi", "start_ms").agg(F.max("end_ms").alias("end_ms"))
+    dealt = usable_sessions(sessions).select("station_id", "imsi", "start_ms", "end_ms").repartition(tasks_for(sessions), "station_id", "imsi")
+    starts = dealt.groupBy("station_id", "imsi", "start_ms").agg(F.max("end_ms").alias("end_ms"))
     in_time = Window.partitionBy("station_id", "imsi").orderBy("start_ms")
     before = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     begins = starts.withColumn("_new", F.when(F.col("start_ms") <= before, 0).otherwise(1))

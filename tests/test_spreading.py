@@ -64,3 +64,9 @@ def test_streamed_presence(sessions):
     masks = streaming._merged_presence(streaming._presence(sessions).union(streaming._presence(sessions)))
     assert dealt(masks)[0] > 40
     assert sorted(map(tuple, masks.collect())) == sorted(map(tuple, cc.presence_masks(sessions).collect()))
+
+
+def test_stays(sessions):
+    found = cc.stays(sessions)
+    assert dealt(found) == [40]
+    assert found.count() == 400
