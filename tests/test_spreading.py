@@ -62,7 +62,8 @@ def test_success_by_concurrency(sessions):
 
 def test_streamed_presence(sessions):
     masks = streaming._merged_presence(streaming._presence(sessions).union(streaming._presence(sessions)))
-    assert dealt(masks)[0] > 40
+    stored = 2 * len({(s[2], s[3], quarter) for s in SESSIONS for quarter in range(s[0] // 900_000, s[1] // 900_000 + 1)})
+    assert dealt(masks)[0] == -(-stored // 10)
     assert sorted(map(tuple, masks.collect())) == sorted(map(tuple, cc.presence_masks(sessions).collect()))
 
 
