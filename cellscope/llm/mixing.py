@@ -20,8 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cellscope.sources.workspace import checkpointed
 
@@ -196,7 +199,11 @@ def _plan(pools: DataFrame, slots: int, block_chars: int) -> DataFrame:
     """The phases as a table."""
     found = pools.collect()  # at most one for each slot of a period, and the shared one
     rows = list(phases({r.pool: -(-r.volume // block_chars) for r in found}, {r.pool: r.target for r in found}, slots))
-    return pools.sparkSession.createDataFrame(rows, PHASES)
+    schema = StructType.fromDDL(PHASES)
+    shares = schema["sources"].dataType.elementType.names
+    named = [dict(zip(schema.names, (*row[:-1], [dict(zip(shares, share)) for share in row[-1]]))) for row in rows]
+    # As an Arrow table the rows need no Python workers, which would stay on the executors.
+    return pools.sparkSession.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def _with_chars_before(rows: DataFrame, group: str, part: Column, order: list[str]) -> DataFrame:

@@ -46,6 +46,8 @@ LARGE = 16
 CELL = 1000
 #: Ids are sent to every task up to this number (some tens of MB); more are joined by a shuffle of the texts.
 BROADCAST_IDS = 2_000_000
+#: Texts that a Python worker gets at a time.
+BATCH_TEXTS = 1000
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest string, bands array<long>, sketch array<long>"
 
 _random = np.random.default_rng(20120820)
@@ -134,7 +136,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
-    sets = checkpointed(full_sets(docs, pairs.select("a").union(pairs.select("b")), words))
+    sets = checkpointed(full_sets(docs, pairs.select("a").union(pairs.select("b")), words), BATCH_TEXTS)
     both = pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
     common = F.size(F.array_intersect("_a", "_b"))
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * percent).select("a", "b")
@@ -147,7 +149,7 @@ def rarest_shingles(docs: DataFrame, ids: DataFrame, words: int, percent: int) -
     set leaves out one shingle less than that, in an order that is the same
     for all, the rests of two similar sets meet.  Shingles of one set alone are left out.
     """
-    sets = checkpointed(full_sets(docs, ids, words))
+    sets = checkpointed(full_sets(docs, ids, words), BATCH_TEXTS)
     places = sets.select("_id", F.size("_set").alias("_n"), F.explode("_set").alias("shingle"))
     shared = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("_often")).where("_often > 1")
     # Shingles of one set come first in the order; their number is what the shared ones leave.
@@ -228,7 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linked with nothing.  Ids should be unique; of rows that repeat an id one
     text stands for all in confirming links.  Other columns are ignored.
     """
-    signed = checkpointed(signatures(docs, words))
+    signed = checkpointed(signatures(docs, words), BATCH_TEXTS)
     groups = digest_groups(signed.where("n_shingles > 0"), "doc_id", F.col("set_digest")).select("id", "keep_id").distinct()
     groups = checkpointed(groups)
     firsts = signed.join(groups.where("id = keep_id").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
@@ -291,7 +293,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     joined = one.join(two, F.expr("_ka = _kb AND a < b AND _la != _lb") & near)
     pair_links = confirmed(checkpointed(joined.select("a", "b").distinct()), docs, words, percent)
     last_links = visit_links.unionByName(crowd_links).unionByName(pair_links)
-    links = checkpointed(first_links.unionByName(last_links))
+    links = checkpointed(first_links.unionByName(last_links), BATCH_TEXTS)
     components = connected_components(links).toDF("keep_id", "label")
 
     labels = groups.join(components, "keep_id", "left").select(F.col("id").alias("doc_id"), F.coalesce("label", "keep_id").alias("component_id"))

@@ -7,8 +7,10 @@ it has met and joins them; only new words reach the tokenizer.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +27,8 @@ SIGNS = r".,;:!?#$%&*|<>()/\"-"
 MEMO_WORDS = 750_000
 #: Bytes of ids handed on at a time.
 SLICE_BYTES = 4_000_000
+#: Seconds after its last task for which a worker keeps its encoders.
+IDLE_SECONDS = 2
 
 TOKENS_SCHEMA = "doc_id long, tokens binary"
 
@@ -95,14 +99,37 @@ class WordEncoder:
 
 
 _encoders: dict[str, WordEncoder] = {}
+_release: threading.Timer | None = None
+
+
+def _forget() -> None:
+    _encoders.clear()
+    gc.collect()  # an encoder and its memos refer to each other
+
+
+def release_when_idle() -> None:
+    """Drop the worker's encoders soon, unless another task asks for one before.
+
+    Spark hands its workers on to later steps, which would otherwise run
+    beside all the words remembered here.
+    """
+    global _release
+    if _release:
+        _release.cancel()
+    _release = threading.Timer(IDLE_SECONDS, _forget)
+    _release.daemon = True
+    _release.start()
 
 
 def encoder(path: str, memo_words: int = MEMO_WORDS) -> WordEncoder:
     """The worker's own encoder of a tokenizer file, kept between tasks until another size is asked for."""
-    if path not in _encoders or _encoders[path].memo_words != memo_words:
+    if _release:
+        _release.cancel()
+    found = _encoders.get(path)
+    if found is None or found.memo_words != memo_words:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[path] = WordEncoder(path, memo_words)
-    return _encoders[path]
+        found = _encoders[path] = WordEncoder(path, memo_words)
+    return found
 
 
 def encoding(path: str, end_id: int, memo_words: int = MEMO_WORDS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -111,15 +138,18 @@ def encoding(path: str, end_id: int, memo_words: int = MEMO_WORDS) -> Callable[[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path, memo_words).encode
-        for batch in batches:
-            at, part, size = 0, [], 0
-            for text in batch.column(1):
-                part.append(encode(text.as_py() or b"") + end)
-                size += len(part[-1])
-                if size >= SLICE_BYTES:
-                    yield _rows(batch.column(0).slice(at, len(part)), part)
-                    at, part, size = at + len(part), [], 0
-            yield _rows(batch.column(0).slice(at), part)
+        try:
+            for batch in batches:
+                at, part, size = 0, [], 0
+                for text in batch.column(1):
+                    part.append(encode(text.as_py() or b"") + end)
+                    size += len(part[-1])
+                    if size >= SLICE_BYTES:
+                        yield _rows(batch.column(0).slice(at, len(part)), part)
+                        at, part, size = at + len(part), [], 0
+                yield _rows(batch.column(0).slice(at), part)
+        finally:
+            release_when_idle()
 
     return run
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Up to which size Spark broadcasts a table without being told to, and its limit for the steps of iterative jobs.
 AUTO_BROADCAST, STEP_BROADCAST = "spark.sql.autoBroadcastJoinThreshold", "1m"
+#: How many rows Spark hands to a Python worker at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -103,7 +105,7 @@ def latest_generation(spark: SparkSession, base: str, marker: str = "_SUCCESS")
     return None
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """The rows written to the shared folder and read back: cuts lineage and fixes the rows.
 
     Spark knows the size of what it reads from files, whereas ``checkpoint()``
@@ -113,6 +115,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Otherwise the shuffles of all steps would stay on the executors' disks
     until the driver collects garbage.  The same goes for broadcast tables on
     the driver, hence only small ones are broadcast here unasked.
+
+    ``batch_rows`` limits the rows that reach a Python function at a time; an
+    executor holds each batch twice, so steps that read long texts need few.
     """
     spark = df.sparkSession
     folder = f"{shared_dir(spark)}/cellscope/steps/{uuid.uuid4().hex}"
@@ -120,6 +125,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     spark.conf.set(CLEAN_SHUFFLES, "true")
     if not before[AUTO_BROADCAST].startswith("-"):  # not switched off
         spark.conf.set(AUTO_BROADCAST, STEP_BROADCAST)
+    if batch_rows:
+        before[BATCH_ROWS] = spark.conf.get(BATCH_ROWS)
+        most = int(before[BATCH_ROWS])  # without a limit if not above 0
+        spark.conf.set(BATCH_ROWS, str(min(most, batch_rows) if most > 0 else batch_rows))
     try:
         df.select("*").write.parquet(folder)  # a query takes the settings when it is planned, hence the new one
     finally:

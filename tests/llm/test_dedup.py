@@ -5,10 +5,12 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cellscope.llm import exact_dedup, near_dedup
+from cellscope.sources.workspace import BATCH_ROWS, checkpointed
 
 ODD = [(0, None), (1, ""), (2, " \n"), (3, "one"), (4, "One"), (5, "one"), (6, "a b c"), (7, "a b c d e"), (8, "long " * 30_000)]
 
@@ -143,3 +145,14 @@ def test_estimate_follows_similarity(spark, documents, prose):
     got = signed.crossJoin(first).select("doc_id", near_dedup.estimated_similarity("sketch", "_a").alias("s")).collect()
     for r in got:
         assert abs(r.s - (r.doc_id / 10 or 1)) < 0.18
+
+
+def test_steps_hand_few_rows_to_python_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"id": [batch.num_rows]})
+
+    before = spark.conf.get(BATCH_ROWS)
+    got = checkpointed(spark.range(0, 25, 1, 1).mapInArrow(sizes, "id long"), batch_rows=10).collect()
+    assert sorted(r.id for r in got) == [5, 10, 10]
+    assert spark.conf.get(BATCH_ROWS) == before

@@ -178,6 +178,15 @@ def test_mixture_takes_every_row_once(spark, documents, clashing, prose):
     assert mixing.mixed(documents([])).count() == 0
 
 
+def test_phases_need_no_python_workers(spark, capsys):
+    pools = spark.sql("SELECT * FROM VALUES ('=a', 5000L, 2D), ('', 900L, 1D) AS t(pool, volume, target)")
+    plan = mixing._plan(pools, slots=4, block_chars=100)
+    plan.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+    want = list(mixing.phases({"=a": 50, "": 9}, {"=a": 2.0, "": 1.0}, 4))
+    assert [(*r[:-1], [tuple(s) for s in r.sources]) for r in plan.collect()] == want
+
+
 def test_mixture_without_weights_favours_small_sources(spark, documents, prose):
     rows = [(3 * i, prose(60, i)) for i in range(200)] + [(3 * i + 1, prose(60, i)) for i in range(50)]
     got = mixing.mixed(documents(rows), slots=12, block_chars=400).collect()

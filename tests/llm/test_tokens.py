@@ -6,11 +6,12 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from cellscope.llm import mixing, packing, simple8b, token_counts, token_files
+from cellscope.llm import mixing, packing, simple8b, token_counts, token_files, tokens
 from cellscope.llm.tokens import WordEncoder, tokenized
 
 TEXTS = [
@@ -40,6 +41,16 @@ def test_small_memo_gives_the_same_ids(tokenizers_dir, prose):
     assert list(map(small.encode, texts)) == list(map(large.encode, texts))
 
 
+def test_idle_workers_forget_their_words(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.01)
+    encode = tokens.encoding(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), 7)
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [b"some words"]})
+    first = list(encode(iter([texts])))
+    tokens._release.join(60)
+    assert not tokens._encoders
+    assert list(encode(iter([texts]))) == first
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_simple8b_round_trip(seed):
     rng = np.random.default_rng(seed)
