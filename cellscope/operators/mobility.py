@@ -51,28 +51,10 @@ def distinct_sightings(sightings: DataFrame, keep: tuple[str, ...] = ()) -> Data
     return sightings.select(*keep, *SIGHTING_COLUMNS).distinct()
 
 
-def _point(prefix: str = ""):
-    return F.struct(
-        F.col(f"{prefix}start_ms").alias("ms"),
-        F.col(f"{prefix}station_id").alias("station"),
-        F.col(f"{prefix}lon").alias("lon"),
-        F.col(f"{prefix}lat").alias("lat"),
-    )
-
-
-def _hop_row(imsi, a: str, b: str, keep):
-    return [
-        *keep,
-        F.col(imsi).alias("imsi"),
-        F.col(f"{a}.ms").alias("src_ms"),
-        F.col(f"{a}.station").alias("src"),
-        F.col(f"{a}.lon").alias("src_lon"),
-        F.col(f"{a}.lat").alias("src_lat"),
-        F.col(f"{b}.ms").alias("dst_ms"),
-        F.col(f"{b}.station").alias("dst"),
-        F.col(f"{b}.lon").alias("dst_lon"),
-        F.col(f"{b}.lat").alias("dst_lat"),
-    ]
+def _as_hops(paired: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Hops from each sighting to the one beside it in the ``_next_`` columns."""
+    ends = [f"{side}{c}" for side in ("", "_next_") for c in SIGHTING_COLUMNS[1:]]
+    return paired.select(*keep, "imsi", *(F.col(c).alias(name) for c, name in zip(ends, HOP_COLUMNS[1:])))
 
 
 def station_hops(
@@ -96,23 +78,28 @@ def station_hops(
     bucketed = sightings.withColumn("_bucket", floor_div("start_ms", bucket_ms))
     if tasks is not None:
         bucketed = bucketed.repartition(tasks, *keys, "_bucket").distinct()
-    bucketed = bucketed.withColumn("_p", _point())
-    within = Window.partitionBy(*keys, "_bucket").orderBy("start_ms", "station_id", "lon", "lat")
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*SIGHTING_COLUMNS[1:])
     whole_bucket = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    across = Window.partitionBy(*keys).orderBy("_bucket")
     # One sort per bucket gives each sighting its successor and the bucket's first sighting.
-    paired = bucketed.withColumn("_next", F.lead("_p").over(within)).withColumn(
-        "_first", F.first("_p").over(whole_bucket)
+    # Each column is taken on its own: structs would be shuffled beside the columns they are made of,
+    # and whole, even where a query needs only a part of a hop.
+    paired = bucketed.select(
+        "*",
+        F.lead(F.lit(True)).over(within).alias("_more"),
+        *(F.lead(c).over(within).alias(f"_next_{c}") for c in SIGHTING_COLUMNS[1:]),
+        *(F.first(c).over(whole_bucket).alias(f"_first_{c}") for c in SIGHTING_COLUMNS[1:]),
     )
-    inner = paired.where(F.col("_next").isNotNull()).select(*_hop_row("imsi", "_p", "_next", keep))
+    inner = _as_hops(paired.where("_more"), keep)
     # The last sighting of each bucket (no successor inside it) stands for the bucket:
-    # it carries the bucket's first and last sighting.
-    ends = paired.where(F.col("_next").isNull()).select(*keys, "_bucket", "_first", F.col("_p").alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    boundary = (
-        ends.withColumn("_next", F.lead("_first").over(across))
-        .where(F.col("_next").isNotNull())
-        .select(*_hop_row("imsi", "_last", "_next", keep))
+    # it carries the bucket's first sighting too.
+    ends = paired.where("_more IS NULL").select(
+        *keys,
+        *SIGHTING_COLUMNS[1:],
+        F.lead(F.lit(True)).over(across).alias("_more"),
+        *(F.lead(f"_first_{c}").over(across).alias(f"_next_{c}") for c in SIGHTING_COLUMNS[1:]),
     )
+    boundary = _as_hops(ends.where("_more"), keep)
     hops = inner.unionByName(boundary)
     if not self_loops:
         hops = hops.where(F.col("src") != F.col("dst"))

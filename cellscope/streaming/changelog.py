@@ -84,7 +84,8 @@ def read_part(
             .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("long"))
         )
     if not frames:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+        # The limit tells Spark that there are no rows, so it plans no joins with them.
+        return spark.createDataFrame([], schema).limit(0).withColumn("batch_id", F.lit(None).cast("long"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

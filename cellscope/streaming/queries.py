@@ -178,21 +178,11 @@ def edge_deltas(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .select(*mob.SIGHTING_COLUMNS)
     )
-    window_new = window_old.unionByName(new.select(*mob.SIGHTING_COLUMNS))
-
-    def counted(sightings: DataFrame, sign: int) -> DataFrame:
-        hops = mob.hop_distances(mob.station_hops(sightings))
-        return hops.select("src", "dst", "distance_km", F.lit(sign).cast("long").alias("n"))
-
-    return (
-        counted(window_new, 1)
-        .unionByName(counted(window_old, -1))
-        .groupBy("src", "dst", "distance_km")
-        .agg(F.sum("n").alias("n_hops"))
-        .where(F.col("n_hops") != F.lit(0))
-    )
-
-
+    # Hops after the batch count 1 and those before it -1; one pairing finds both.
+    before = window_old.withColumn("n", F.explode(F.array(F.lit(1), F.lit(-1))))
+    signed = before.unionByName(new.select(*mob.SIGHTING_COLUMNS, F.lit(1).alias("n")))
+    hops = mob.hop_distances(mob.station_hops(signed, keep=("n",)))
+    return hops.groupBy("src", "dst", "distance_km").agg(F.sum("n").alias("n_hops")).where(F.col("n_hops") != F.lit(0))
 
 
 delta_struct = T.StructType(

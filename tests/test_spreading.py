@@ -48,6 +48,13 @@ def test_hops_of_repeated_sightings(sessions):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, mob.station_hops(mob.distinct_sightings(seen)).collect()))
 
 
+def test_hops_are_shuffled_once_in_plain_columns(sessions):
+    """No struct of a sighting is shuffled beside its columns, and no part of a hop that isn't asked for."""
+    found = mob.station_hops(mob.region_sightings(sessions)).select("imsi", "src", "dst")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct" not in plan and "lead(lon" not in plan
+
+
 def test_defect_counts(sessions):
     found = log_defect_counts(sessions.union(sessions.limit(30)))
     assert dealt(found) == [43]

@@ -8,12 +8,14 @@ exercised.
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cellscope.operators import concurrency as cc
+from cellscope.operators import mobility as mob
 from cellscope.plans import concurrency, mobility, stations
 from cellscope.plans._inputs import conn_log
 from cellscope.streaming import changelog
@@ -66,6 +68,35 @@ def test_stream_with_restart_equals_batch(spark, data_root, name, batch, compact
     assert normalized(again.select(*want.columns).collect()) == normalized(want.collect())
 
 
+@pytest.fixture
+def two_batches(spark):
+    """Made-up sightings of three subscribers; those of the second batch fall between, before and after the first ones."""
+    spots = [(i, i * i % 5) for i in range(60)]
+    rows = [(f"u{i % 3}", i * 1_700_000 % 20_000_000, f"s{at}", 120.1 + at / 100, 30.2 + at / 100) for i, at in spots]
+    return [spark.createDataFrame(part, mob.SIGHTING_COLUMNS) for part in (rows[::2], rows[1::2])]
+
+
+def test_changes_of_edges_come_from_one_pairing(two_batches):
+    def graph(sightings):
+        return Counter({tuple(r)[:3]: r.n_hops for r in mob.edge_traffic(mob.hop_distances(mob.station_hops(sightings))).collect()})
+
+    old, new = two_batches
+    want = graph(old.union(new))
+    want.subtract(graph(old))
+    found = sq.edge_deltas(old, new)
+    assert {tuple(r)[:3]: r.n_hops for r in found.collect()} == {edge: n for edge, n in want.items() if n}
+    # Two windows inside the hours, one for each part of the hops, and one across them.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3
+
+
+def test_first_batch_is_not_joined(spark, two_batches, tmp_path):
+    _, new = two_batches
+    nothing = changelog.read_part(spark, f"{tmp_path}/changes", "sightings", new.schema).drop("batch_id")
+    found = sq.edge_deltas(nothing, new)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(r.n_hops for r in found.collect()) == new.count() - 3
+
+
 def test_ingest_each_usable_line_once(spark, data_root):
     src = os.path.join(data_root, "odd", "raw_lines.parquet")
     pieces = _pieces(src, 3)
