trip_matrix: sightings are shuffled once, and stops come from one pairing

Symptom: The trip matrix shuffled 13 times as much as it read, and read the log twice.
Evidence: On 4 million rows (0.06 GB) it wrote 814 MB and read 1207 MB in 19 exchanges: sightings moved once to drop repeats and again to be paired, the ends of all runs did the same, and a second scan looked for each subscriber's first and last sighting.
Fix: Repeats are dropped where sightings are paired, in the same order, so one shuffle by subscriber and hour serves both. Within each hour only sightings that can begin or end a stop, or part two stops, are kept for pairing. What is left of an hour moves once more, by subscriber, where stops and trips are found. Other queries of hops use the same single shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 783 s, shuffle 8.95 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.52 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 6022 -> 3432 s, shuffle 55.49 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.98 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 621 -> 688 MB; with hot keys, at 1 GB of input CPU 1264 -> 696 s, shuffle 8.97 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.51 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellscope import schemas
@@ -30,6 +30,8 @@ from cellscope.sources.workspace import checkpointed
 SIGHTING_COLUMNS = ["imsi", "start_ms", "station_id", "lon", "lat"]
 HOP_COLUMNS = ["imsi", "src_ms", "src", "src_lon", "src_lat", "dst_ms", "dst", "dst_lon", "dst_lat"]
 DEFAULT_BUCKET_MS = 3_600_000
+#: Number of the time bucket that a sighting lies in.
+BUCKET = "bucket"
 
 
 def region_sightings(sessions: DataFrame, box=schemas.CITY_BOX, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -46,9 +48,25 @@ def region_sightings(sessions: DataFrame, box=schemas.CITY_BOX, keep: tuple[str,
     ).select(*keep, *SIGHTING_COLUMNS)
 
 
-def distinct_sightings(sightings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Sightings with exact repeats of (imsi, start, station, lon, lat) removed."""
-    return sightings.select(*keep, *SIGHTING_COLUMNS).distinct()
+def in_bucket(keep: tuple[str, ...] = ()) -> WindowSpec:
+    """A subscriber's sightings of one time bucket, in the order in which they are paired."""
+    return Window.partitionBy(*keep, "imsi", BUCKET).orderBy(*SIGHTING_COLUMNS[1:])
+
+
+def distinct_sightings(sightings: DataFrame, keep: tuple[str, ...] = (), bucket_ms: int | None = None) -> DataFrame:
+    """Sightings with exact repeats of (imsi, start, station, lon, lat) removed.
+
+    With ``bucket_ms`` they come sorted by subscriber and time bucket, whose
+    number is added as ``bucket``.  ``station_hops`` then pairs them where they
+    are, so that sightings are shuffled and sorted once, not twice.
+    """
+    seen = sightings.select(*keep, *SIGHTING_COLUMNS)
+    if bucket_ms is None:
+        return seen.distinct()
+    # An exact repeat has the rank of the first one, but a later row number.
+    order = in_bucket(keep)
+    numbered = seen.withColumn(BUCKET, floor_div("start_ms", bucket_ms)).withColumn("_first", F.row_number().over(order) == F.rank().over(order))
+    return numbered.where("_first").drop("_first")
 
 
 def _as_hops(paired: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -66,7 +84,8 @@ def station_hops(
 ) -> DataFrame:
     """Pair each distinct sighting with the subscriber's next one.
 
-    Input must already be de-duplicated (``distinct_sightings``).  The order
+    Input must already be de-duplicated (``distinct_sightings``); time buckets
+    that it comes with are used instead of ``bucket_ms``.  The order
     is (start_ms, station_id, lon, lat), so ties in time go by station.  There
     is no time-gap limit.  ``keep`` names extra key columns (such as
     ``log_set``) that partition the pairing as well.  With
@@ -75,12 +94,12 @@ def station_hops(
     which drop repeats and pair what is left, so sightings move only once.
     """
     keys = [*keep, "imsi"]
-    bucketed = sightings.withColumn("_bucket", floor_div("start_ms", bucket_ms))
+    bucketed = sightings if BUCKET in sightings.columns else sightings.withColumn(BUCKET, floor_div("start_ms", bucket_ms))
     if tasks is not None:
-        bucketed = bucketed.repartition(tasks, *keys, "_bucket").distinct()
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*SIGHTING_COLUMNS[1:])
+        bucketed = bucketed.repartition(tasks, *keys, BUCKET).distinct()
+    within = in_bucket(keep)
     whole_bucket = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across = Window.partitionBy(*keys).orderBy("_bucket")
+    across = Window.partitionBy(*keys).orderBy(BUCKET)
     # One sort per bucket gives each sighting its successor and the bucket's first sighting.
     # Each column is taken on its own: structs would be shuffled beside the columns they are made of,
     # and whole, even where a query needs only a part of a hop.

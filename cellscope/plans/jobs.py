@@ -294,6 +294,6 @@ def hourly_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_matrix(spark: SparkSession, data_dir: str, min_stop_ms: int = 900_000, max_trip_ms: int = 14_400_000) -> DataFrame:
     """Write how many trips lead from where subscribers stop to where they stop next, per hour; returns what was written."""
     target = workspace.new_generation(workspace.job_dir(spark, "trip_matrix", source=data_dir))
-    stopped = trips.stops(pm.distinct_sightings(spark, data_dir), min_stop_ms)
+    stopped = trips.stops(pm.distinct_sightings(spark, data_dir, bucket_ms=mob.DEFAULT_BUCKET_MS), min_stop_ms)
     sinks.write_trip_matrix(trips.trip_matrix(trips.trips(stopped, max_trip_ms)), target)
     return sinks.read_trip_matrix(spark, target)

@@ -142,7 +142,7 @@ def sightings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
 
 
 def hops(spark: SparkSession, data_dir: str, self_loops: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    distinct = mob.distinct_sightings(sightings(spark, data_dir, keep), keep)
+    distinct = distinct_sightings(spark, data_dir, keep, mob.DEFAULT_BUCKET_MS)
     return mob.station_hops(distinct, self_loops=self_loops, keep=keep)
 
 
@@ -151,9 +151,11 @@ def region_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings(spark, data_dir)
 
 
-def distinct_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_sightings(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), bucket_ms: int | None = None
+) -> DataFrame:
     """City-box sightings with exact repeats removed."""
-    return mob.distinct_sightings(sightings(spark, data_dir))
+    return mob.distinct_sightings(sightings(spark, data_dir, keep), keep, bucket_ms)
 
 
 def station_hops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +186,8 @@ def edge_weights_time_gap(spark: SparkSession, data_dir: str, max_gap_ms: int =
 
 def subscriber_day_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each subscriber moved in the city each local day, and at how many stations."""
-    return mob.subscriber_day_mobility(distinct_sightings(spark, data_dir), hop_distances(spark, data_dir))
+    seen = distinct_sightings(spark, data_dir, bucket_ms=mob.DEFAULT_BUCKET_MS)
+    return mob.subscriber_day_mobility(seen, hop_distances(spark, data_dir))
 
 
 def edge_weights_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

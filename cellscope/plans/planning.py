@@ -98,7 +98,8 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, year: int = 2012) -
 
 def station_neighbour_handover(spark: SparkSession, data_dir: str, max_km: float = 1.0, max_gap_ms: int = 60_000) -> DataFrame:
     """How often subscribers move between stations within a kilometre in at most a minute, to plan handovers."""
-    return neighbour_handover(mobility.distinct_sightings(spark, data_dir), mobility.hops(spark, data_dir), max_km, max_gap_ms)
+    seen = mobility.distinct_sightings(spark, data_dir, bucket_ms=mob.DEFAULT_BUCKET_MS)
+    return neighbour_handover(seen, mobility.hops(spark, data_dir), max_km, max_gap_ms)
 
 
 def kpi_at_connection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import datetime
 import os
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from cellscope.operators import channels, trips
-from cellscope.operators.mobility import SIGHTING_COLUMNS
+from cellscope.operators.mobility import DEFAULT_BUCKET_MS, SIGHTING_COLUMNS, distinct_sightings
 from cellscope.plans import jobs
 from oracle import assert_same, duck
 
@@ -52,6 +53,24 @@ def test_stations_passed_are_no_stops(spark):
     assert [tuple(r) for r in trips.trip_matrix(found).collect()] == [("home", "work", 13, 1, 1, 20.0 * MINUTE)]
 
 
+def test_stops_within_and_across_hours(spark):
+    """Made-up day at home: from one hour into the third, back for a minute, then for a quarter of an hour; a sighting has two positions."""
+    seen = [(50, "home"), (70, "home"), (130, "home"), (190, "home"), (191, "x"), (192, "home"), (193, "home"), (194, "x"), (200, "home"), (215, "home"), (216, "x")]
+    rows = [("u", NOON + m * MINUTE, s, 120.1, 30.2) for m, s in [*seen, *seen[:3]]] + [("u", NOON + 190 * MINUTE, "home", 120.2, 30.2)]
+    df = spark.createDataFrame(rows, SIGHTING_COLUMNS)
+    want = [("u", "home", NOON + begin * MINUTE, NOON + end * MINUTE) for begin, end in ((50, 190), (200, 215))]
+    for sightings in (distinct_sightings(df), distinct_sightings(df, bucket_ms=DEFAULT_BUCKET_MS)):
+        assert sorted(map(tuple, trips.stops(sightings).collect())) == want
+
+
+def test_sightings_are_shuffled_once_for_trips(spark):
+    """By subscriber and hour; after that only what is left of each hour moves, by subscriber."""
+    df = spark.createDataFrame([("u", NOON, "home", 120.1, 30.2)], SIGHTING_COLUMNS)
+    found = trips.trips(trips.stops(distinct_sightings(df, bucket_ms=DEFAULT_BUCKET_MS)))
+    plan = re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    assert set(re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan)) == {"imsi, bucket", "imsi"}
+
+
 def test_channels_of_known_loads(spark):
     """Loads from a published Erlang B table at 2% blocking, and very small and large ones."""
     known = {0.01: 1, 0.0204: 1, 0.0205: 2, 0.223: 2, 1.65: 5, 5.08: 10, 13.1: 20, 87.9: 100}
