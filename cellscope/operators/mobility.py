subscriber_day_mobility: days are summed up from hops alone

Symptom: The daily summary shuffled eight times as much as it read.
Evidence: On 4 million rows (0.06 GB) it wrote 502 MB and read 851 MB. Sightings moved twice, were read a third time beside their hops, and went into the sums per station as rows of their own.
Fix: A hop stands for the sighting that it starts from, and each subscriber's last sighting is now kept among the hops. So one row per sighting gives the number of sightings, the stations and the kilometres. Repeats are dropped and hops paired in the single shuffle that came with the change to trip_matrix.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 977 -> 640 s, shuffle 5.48 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4941 -> 2960 s, shuffle 34.99 -> 15.56 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 319 MB; with hot keys, at 1 GB of input CPU 997 -> 713 s, shuffle 5.45 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -81,6 +81,7 @@ def station_hops(
     bucket_ms: int = DEFAULT_BUCKET_MS,
     keep: tuple[str, ...] = (),
     tasks: int | None = None,
+    last: bool = False,
 ) -> DataFrame:
     """Pair each distinct sighting with the subscriber's next one.
 
@@ -92,7 +93,11 @@ def station_hops(
     ``self_loops=False`` hops from a station to itself are dropped.  With
     ``tasks`` the input may hold repeats: it is dealt out to so many tasks,
     which drop repeats and pair what is left, so sightings move only once.
+    With ``last`` each subscriber's last sighting is a row too, with NULL for
+    where it leads, so that there is one row for each sighting.
     """
+    if last and not self_loops:
+        raise ValueError("without self-loops there is no row for each sighting")
     keys = [*keep, "imsi"]
     bucketed = sightings if BUCKET in sightings.columns else sightings.withColumn(BUCKET, floor_div("start_ms", bucket_ms))
     if tasks is not None:
@@ -118,7 +123,7 @@ def station_hops(
         F.lead(F.lit(True)).over(across).alias("_more"),
         *(F.lead(f"_first_{c}").over(across).alias(f"_next_{c}") for c in SIGHTING_COLUMNS[1:]),
     )
-    boundary = _as_hops(ends.where("_more"), keep)
+    boundary = _as_hops(ends if last else ends.where("_more"), keep)
     hops = inner.unionByName(boundary)
     if not self_loops:
         hops = hops.where(F.col("src") != F.col("dst"))
@@ -228,17 +233,16 @@ def heavy_hitter_edges(hops: DataFrame, share: float = 0.001) -> DataFrame:
     return pairs.where(F.col("n_hops_approx") >= F.lit(share * total))
 
 
-def subscriber_day_mobility(sightings: DataFrame, hops: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
+def subscriber_day_mobility(hops: DataFrame, tz: str = schemas.DEFAULT_TZ) -> DataFrame:
     """Per subscriber and local day: sightings, distinct stations and kilometres travelled from them.
 
-    Takes distinct sightings and their hops with ``distance_km``; a hop counts
-    on the day it starts.  Both are summed per station first, which bounds
-    the rows of a busy subscriber and makes the distinct count a plain count.
+    Takes hops with ``distance_km`` and each subscriber's last sighting
+    (``station_hops`` with ``last``), which stand for all sightings; a hop
+    counts on the day it starts.  They are summed per station first, which
+    bounds the rows of a busy subscriber and makes the distinct count a plain count.
     """
-    seen = sightings.select("imsi", "start_ms", "station_id", F.lit(1).alias("n"), F.lit(0.0).alias("km"))
-    moved = hops.select("imsi", F.col("src_ms"), F.col("src"), F.lit(0), F.col("distance_km"))
-    day = local_wallclock("start_ms", tz).cast("date").alias("day")
-    per_station = seen.union(moved).groupBy("imsi", day, "station_id").agg(F.sum("n").alias("n"), F.sum("km").alias("km"))
+    day = local_wallclock("src_ms", tz).cast("date").alias("day")
+    per_station = hops.groupBy("imsi", day, "src").agg(F.count(F.lit(1)).alias("n"), F.sum("distance_km").alias("km"))
     return per_station.groupBy("imsi", "day").agg(
         F.sum("n").alias("n_sightings"), F.count(F.lit(1)).alias("n_stations"), F.round(F.sum("km"), 6).alias("distance_km")
     )

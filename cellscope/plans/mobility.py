@@ -141,9 +141,11 @@ def sightings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
     return mob.region_sightings(conn_log(spark, data_dir), schemas.CITY_BOX, keep)
 
 
-def hops(spark: SparkSession, data_dir: str, self_loops: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def hops(
+    spark: SparkSession, data_dir: str, self_loops: bool = True, keep: tuple[str, ...] = (), last: bool = False
+) -> DataFrame:
     distinct = distinct_sightings(spark, data_dir, keep, mob.DEFAULT_BUCKET_MS)
-    return mob.station_hops(distinct, self_loops=self_loops, keep=keep)
+    return mob.station_hops(distinct, self_loops=self_loops, keep=keep, last=last)
 
 
 def region_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +165,9 @@ def station_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return hops(spark, data_dir)
 
 
-def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def hop_distances(spark: SparkSession, data_dir: str, last: bool = False) -> DataFrame:
     """City-box hops with the great-circle distance between their stations."""
-    return mob.hop_distances(hops(spark, data_dir))
+    return mob.hop_distances(hops(spark, data_dir, last=last))
 
 
 def edge_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +188,7 @@ def edge_weights_time_gap(spark: SparkSession, data_dir: str, max_gap_ms: int =
 
 def subscriber_day_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each subscriber moved in the city each local day, and at how many stations."""
-    seen = distinct_sightings(spark, data_dir, bucket_ms=mob.DEFAULT_BUCKET_MS)
-    return mob.subscriber_day_mobility(seen, hop_distances(spark, data_dir))
+    return mob.subscriber_day_mobility(hop_distances(spark, data_dir, last=True))
 
 
 def edge_weights_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Hand-derived movement cases: repeats, self-loops, leaving the box, due-north moves, ties, unsorted input."""
 
+from datetime import date
+
 import pytest
 
 from cellscope.operators import mobility as mob
+from cellscope.plans import mobility
 
 A = (120.1, 30.2)
 B = (120.2, 30.3)
@@ -94,3 +97,19 @@ def test_edges_ignore_repeats_and_row_order(spark, data_root):
         return sorted(map(tuple, mob.edge_weights(mob.edge_traffic(mob.hop_distances(hops))).collect()), key=repr)
 
     assert edges(doubled) == edges(log)
+
+
+def test_days_of_subscribers(spark):
+    """Made-up: one subscriber moves on two days, with a repeated row; another is seen once."""
+    hour = 3_600_000
+    rows = [("u1", 0, "A", *A), ("u1", hour, "B", *B), ("u1", hour, "B", *B), ("u1", hour + 1, "B", *B), ("u1", 24 * hour, "A", *A), ("u2", 0, "A", *A)]
+    sightings = mob.distinct_sightings(spark.createDataFrame(rows, mob.SIGHTING_COLUMNS), bucket_ms=hour)
+    days = mob.subscriber_day_mobility(mob.hop_distances(mob.station_hops(sightings, last=True)))
+    first, second = date(1970, 1, 1), date(1970, 1, 2)
+    assert sorted(map(tuple, days.collect())) == [("u1", first, 3, 2, 29.38755), ("u1", second, 1, 1, 0.0), ("u2", first, 1, 1, 0.0)]
+
+
+def test_days_come_from_hops_alone(spark, data_root):
+    """The log is read for the hops inside the hours and for those across them, and not for sightings again."""
+    found = mobility.subscriber_day_mobility(spark, f"{data_root}/sf0.001")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
